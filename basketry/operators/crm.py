@@ -45,7 +45,7 @@ def iso_date(c: str | Column) -> Column:
     """ISO ``YYYY-MM-DD`` text to a midnight ``timestamp_ntz``; anything else gives null."""
     c = F.col(c) if isinstance(c, str) else c
     text = F.trim(c.cast("string"))
-    return F.when(text.rlike(ISO_DATE), F.try_cast(text, "date")).cast("timestamp_ntz")
+    return F.when(text.rlike(ISO_DATE), (text).try_cast("date")).cast("timestamp_ntz")
 
 
 def _date_failures(c: str) -> Column:
@@ -102,9 +102,9 @@ def prepare_accounts(raw: DataFrame, validate: bool = True) -> DataFrame:
     typed = raw.select(
         F.col("account").cast("string"),
         F.col("sector").cast("string"),
-        F.try_cast(nan_to_null(F.col("year_established").cast("double")), "bigint").alias("year_established"),
+        (nan_to_null(F.col("year_established").cast("double"))).try_cast("bigint").alias("year_established"),
         nan_to_null(F.col("revenue").cast("double")).alias("revenue"),
-        F.try_cast(nan_to_null(F.col("employees").cast("double")), "bigint").alias("employees"),
+        (nan_to_null(F.col("employees").cast("double"))).try_cast("bigint").alias("employees"),
         F.col("office_location").cast("string"),
         F.col("subsidiary_of").cast("string"),
     )

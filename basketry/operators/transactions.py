@@ -48,14 +48,14 @@ def _typed_columns(df: DataFrame) -> dict[str, tuple[Column, Column]]:
     def as_double(name: str) -> Column:
         c = F.col(name)
         if isinstance(_dtype(df, name), T.StringType):
-            return F.try_cast(F.trim(c), "double")
+            return (F.trim(c)).try_cast("double")
         return c.cast("double")
 
     q = F.col("quantity")
     if isinstance(_dtype(df, "quantity"), integral):
         q_typed = q.cast("bigint")
     else:
-        q_typed = F.try_cast(nan_to_null(as_double("quantity")), "bigint")
+        q_typed = (nan_to_null(as_double("quantity"))).try_cast("bigint")
     out["quantity"] = (q_typed, q_typed.isNull())
 
     d = F.col("invoice_date")
@@ -65,7 +65,7 @@ def _typed_columns(df: DataFrame) -> dict[str, tuple[Column, Column]]:
     elif isinstance(d_type, (T.TimestampType, T.DateType)):
         d_typed = d.cast("timestamp_ntz")
     else:
-        d_typed = F.try_cast(F.trim(d.cast("string")), "timestamp_ntz")
+        d_typed = (F.trim(d.cast("string"))).try_cast("timestamp_ntz")
     out["invoice_date"] = (d_typed, d.isNotNull() & d_typed.isNull())
 
     p_raw = as_double("unit_price")
@@ -149,5 +149,5 @@ def prepare_transactions(raw: DataFrame, validate: bool = True) -> DataFrame:
 def raw_purchase_filter() -> Column:
     """The valid-purchase rule applied to raw, unrenamed lines."""
     return valid_purchase_flag(
-        "customer_id", cancellation_flag("invoice"), "quantity", nan_to_null(F.col("price"))
+        nan_to_null("customer_id"), cancellation_flag("invoice"), "quantity", nan_to_null("price")
     )
