@@ -23,6 +23,7 @@ from basketry.schemas import (
 )
 
 TEXT_COLUMNS = ("invoice_id", "stock_code", "description", "country")
+FLAG_NAMES = ("is_cancellation", "line_total", "is_valid_purchase")
 
 
 def rename_retail_columns(raw: DataFrame, validate: bool = True) -> DataFrame:

@@ -13,20 +13,17 @@ def reference_sql() -> dict[str, str]:
         "retail_dedup": retail_sql.RETAIL_DEDUP_SQL,
         "build_retail_transactions": retail_sql.TRANSACTIONS_SQL,
         "parquet_roundtrip": retail_sql.TRANSACTIONS_SQL,
-        "stream_retail_transactions": retail_sql.TRANSACTIONS_SQL,
         "retail_build_summary": retail_sql.RETAIL_BUILD_SUMMARY_SQL,
         "net_returns": retail_sql.NET_RETURNS_SQL,
         "retail_sheet_profile": retail_sql.RETAIL_SHEET_PROFILE_SQL,
         "retail_null_profile": retail_sql.RETAIL_NULL_PROFILE_SQL,
         "retail_overview": retail_sql.RETAIL_OVERVIEW_SQL,
         "retail_quality": retail_sql.RETAIL_QUALITY_SQL,
-        "stream_retail_quality": retail_sql.RETAIL_QUALITY_SQL,
         "duplicate_summary": retail_sql.DUPLICATE_SUMMARY_SQL,
         "duplicate_histogram": retail_sql.DUPLICATE_HISTOGRAM_SQL,
         "customer_recurrence": retail_sql.CUSTOMER_RECURRENCE_SQL,
         "inactivity_labels": retail_sql.INACTIVITY_LABELS_SQL,
         "inactivity_rates": retail_sql.INACTIVITY_RATES_SQL,
-        "workbook_ingest": retail_sql.WORKBOOK_INGEST_SQL,
         "build_customer_features": customers_sql.BUILD_CUSTOMER_FEATURES_SQL,
         "build_customer_scoring": customers_sql.BUILD_CUSTOMER_SCORING_SQL,
         "retail_customer_refresh": customers_sql.BUILD_CUSTOMER_SCORING_SQL,

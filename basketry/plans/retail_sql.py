@@ -198,4 +198,3 @@ SELECT c.cutoff_date, count(l.customer_id) AS eligible_customers,
 FROM cutoffs c LEFT JOIN labels l ON c.cutoff_date = l.cutoff_date
 GROUP BY c.cutoff_date"""
 
-WORKBOOK_INGEST_SQL = "SELECT * FROM retail_lines"

@@ -38,3 +38,41 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size range-partitioned scans."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+_shipped: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable on executors, as ``--py-files`` would.
+
+    Python workers import the functions that ``mapInArrow`` and
+    ``applyInPandas`` run.  When the package is not installed on the
+    executors, a zip of it is added to the context once.  The zip is written
+    under the shared checkpoint folder when that folder is local; on a
+    cluster with a remote checkpoint folder the package must be installed.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = (id(sc), package.__name__)
+    if key in _shipped:
+        return
+    root = checkpoint_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local:
+        return
+    base = os.path.dirname(os.path.abspath(package.__file__))
+    folder = os.path.join(local, "basketry-packages", uuid.uuid4().hex[:12])
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, f"{package.__name__}.zip")
+    parent = os.path.dirname(base)
+    with zipfile.ZipFile(target, "w") as zf:
+        for dirpath, _, files in os.walk(base):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(target)
+    _shipped.add(key)
