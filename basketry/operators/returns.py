@@ -38,28 +38,26 @@ def net_returns(
 
     ``order_columns`` break ties between lines with the same timestamp; by
     default the source position.  Lines that neither buy nor return, and
-    returns whose line total is unknown, bypass the scan and get 0.
+    returns whose line total is unknown, keep 0.
     """
     purchase = F.coalesce(F.col("is_valid_purchase"), F.lit(False))
     is_return = F.col("customer_id").isNotNull() & (F.col("quantity") < 0) & F.col("line_total").isNotNull()
-    matched = purchase | is_return
     base_cols = lines.columns
 
-    scan_input = lines.filter(matched).withColumns({
+    # Every line goes through the scan, so the input is computed once; lines that
+    # neither buy nor return carry d = 0, which leaves the running values unchanged.
+    scan_input = lines.withColumns({
         "_price_key": price_key("line_total", "quantity"),
-        "_d": F.col("quantity"),
+        "_d": F.when(purchase | is_return, F.col("quantity")).otherwise(F.lit(0)).cast("bigint"),
     })
     order = [F.col("invoice_date").desc_nulls_first()] + [F.col(c).desc_nulls_last() for c in order_columns]
     scanned = ordered_scan(
         scan_input, MATCH_KEYS, order, "_d", "_run", "_peak", num_chunks=num_chunks
     )
     kept = F.when(
-        F.col("is_valid_purchase"), F.greatest(F.lit(0), F.col("_run") - F.col("_peak"))
+        purchase, F.greatest(F.lit(0), F.col("_run") - F.col("_peak"))
     ).otherwise(F.lit(0)).cast("bigint")
-    netted = scanned.select(*base_cols, kept.alias("effective_quantity"))
-
-    untouched = lines.filter(~matched).withColumn("effective_quantity", F.lit(0).cast("bigint"))
-    out = netted.unionByName(untouched)
+    out = scanned.select(*base_cols, kept.alias("effective_quantity"))
     eff_total = F.when(
         F.col("effective_quantity") > 0,
         F.col("line_total") * F.col("effective_quantity") / F.col("quantity"),

@@ -8,11 +8,11 @@ contiguous chunks, so a hot key is split across many tasks:
 1. ``repartitionByRange`` on the key and order, tag each row with its chunk,
    and checkpoint, so chunk membership is fixed even if tasks are retried.
 2. Scan each (chunk, key) slice with an ordinary window.
-3. A key can continue into the next chunk only at a chunk's first or last
-   key, so at most two keys per chunk need a carry from earlier chunks.  Their
-   slice totals form a table of at most ``2 * num_chunks`` rows, which is
-   broadcast (its size is bounded by the chunk count, not the data) and added
-   to the local results.
+3. Only a key found in two or more chunks needs a carry from earlier chunks,
+   and each chunk boundary cuts at most one key, so at most ``num_chunks - 1``
+   keys span chunks.  Their slice totals form a table of fewer than
+   ``2 * num_chunks`` rows, which is broadcast (its size is bounded by the
+   chunk count, not the data) and added to the local results.
 
 The scan tracks one measure ``m``: the inclusive running sum, and optionally
 the running peak of the exclusive running sum (starting at 0), which is what
@@ -77,16 +77,19 @@ def ordered_scan(
             d = d.withColumn(running_peak, F.max(F.col(running_sum) - m).over(frame))
         return d
 
-    # First and last key of every chunk: the only slices that may continue a key.
-    key_struct = F.struct(*[F.col(k) for k in key_cols])
-    edges = (
-        ranged.groupBy(CHUNK)
-        .agg(F.min(key_struct).alias("lo"), F.max(key_struct).alias("hi"))
-        .select(CHUNK, F.explode(F.array("lo", "hi")).alias("k"))
-        .select(F.col(CHUNK).alias(f"e{CHUNK}"), *[F.col(f"k.{k}").alias(f"e{k}") for k in key_cols])
-        .distinct()
+    # A key continues across a chunk boundary only if it appears in two chunks; at most
+    # num_chunks - 1 keys can, since each boundary cuts at most one key.  Both steps are
+    # hash aggregations over distinct (chunk, key) pairs, not over rows.
+    spanning = (
+        ranged.select(CHUNK, *key_cols).distinct()
+        .groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_chunks"))
+        .filter(F.col("_chunks") > 1)
+        .select(*[F.col(k).alias(f"e{k}") for k in key_cols])
     )
-    edge_rows = ranged.join(F.broadcast(edges), _null_safe_keys(ranged, edges, key_cols, "e"), "left_semi")
+    span_cond = F.lit(True)
+    for k in key_cols:
+        span_cond = span_cond & ranged[k].eqNullSafe(spanning[f"e{k}"])
+    edge_rows = ranged.join(F.broadcast(spanning), span_cond, "left_semi")
     slices = local(edge_rows).groupBy(CHUNK, *key_cols).agg(
         F.sum(m).alias("_slice_sum"),
         *([F.max(running_peak).alias("_slice_peak")] if running_peak else []),
