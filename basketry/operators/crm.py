@@ -318,3 +318,17 @@ def quarter_outcomes(raw_deals: DataFrame) -> DataFrame:
         F.count_if(F.col("deal_stage") == "Won").cast("bigint").alias("won"),
     ).orderBy("quarter")
 
+
+
+def agent_win_rates(enriched: DataFrame) -> DataFrame:
+    """Deals, closed and won counts, win rate and won value per sales agent and team."""
+    won = F.col("is_won") == F.lit(True)
+    per = enriched.groupBy("sales_agent", "manager", "regional_office").agg(
+        F.count(F.lit(1)).cast("bigint").alias("deals"),
+        F.count_if("is_closed").cast("bigint").alias("closed"),
+        F.count_if(won).cast("bigint").alias("won"),
+        F.coalesce(F.sum(F.when(won, F.col("close_value"))), F.lit(0.0)).alias("won_value"),
+    )
+    return per.withColumn(
+        "win_rate", F.try_divide(F.col("won").cast("double"), F.col("closed").cast("double"))
+    ).select("sales_agent", "manager", "regional_office", "deals", "closed", "won", "win_rate", "won_value")

@@ -184,3 +184,27 @@ def spend_concentration(features: DataFrame) -> DataFrame:
         "customers bigint, top_one_pct_count bigint, top_one_pct_share double, "
         "top_five_pct_count bigint, top_five_pct_share double",
     )
+
+
+def weekly_net_sales(netted: DataFrame) -> DataFrame:
+    """Gross, returned and net purchase value, orders and buyers per ISO week of purchase.
+
+    ``netted`` is the output of ``net_returns``.  Returned value is the part of
+    a week's purchases later cancelled by returns, so net = gross - returned.
+    """
+    purchases = netted.filter(F.col("is_valid_purchase")).withColumn(
+        "week_start", F.to_date(F.date_trunc("week", "invoice_date"))
+    ).filter(F.col("week_start").isNotNull())
+    per = purchases.groupBy("week_start").agg(
+        F.sum(F.col("line_total").cast("decimal(28,6)")).alias("_gross"),
+        F.sum(F.col("effective_line_total").cast("decimal(28,6)")).alias("_net"),
+        F.count_distinct("invoice_id").cast("bigint").alias("orders"),
+        F.count_distinct("customer_id").cast("bigint").alias("buyers"),
+    )
+    return per.select(
+        "week_start",
+        F.col("_gross").cast("double").alias("gross_sales"),
+        (F.col("_gross") - F.col("_net")).cast("double").alias("returned_sales"),
+        F.col("_net").cast("double").alias("net_sales"),
+        "orders", "buyers",
+    ).orderBy("week_start")

@@ -150,3 +150,10 @@ def crm_missing_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crm_quarter_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crm.quarter_outcomes(read_crm_table(spark, tables_dir, "deals"))
+
+
+def agent_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win rates per sales agent over the validated, enriched opportunities."""
+    typed = typed_crm(spark, tables_dir)
+    enriched = crm.enrich_opportunities(typed["deals"], typed["accounts"], typed["products"], typed["sales_agents"])
+    return crm.agent_win_rates(enriched)

@@ -172,3 +172,12 @@ SELECT CAST(year(close_ts) AS VARCHAR) || 'Q' || CAST(quarter(close_ts) AS VARCH
        count(*) FILTER (WHERE deal_stage = 'Lost') AS lost,
        count(*) FILTER (WHERE deal_stage = 'Won') AS won
 FROM closed WHERE close_ts IS NOT NULL GROUP BY 1"""
+
+AGENT_WIN_RATES_SQL = "WITH" + ENRICHED_CTE + """
+SELECT sales_agent, manager, regional_office, count(*) AS deals,
+       count(*) FILTER (WHERE is_closed) AS closed, count(*) FILTER (WHERE is_won) AS won,
+       CASE WHEN count(*) FILTER (WHERE is_closed) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE is_won) AS DOUBLE) / CAST(count(*) FILTER (WHERE is_closed) AS DOUBLE)
+       END AS win_rate,
+       coalesce(sum(close_value) FILTER (WHERE is_won), CAST(0 AS DOUBLE)) AS won_value
+FROM enriched GROUP BY sales_agent, manager, regional_office"""

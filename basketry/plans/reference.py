@@ -59,4 +59,6 @@ def reference_sql() -> dict[str, str]:
         "crm_value_by_stage": crm_sql.CRM_VALUE_BY_STAGE_SQL,
         "crm_missing_by_stage": crm_sql.CRM_MISSING_BY_STAGE_SQL,
         "crm_quarter_outcomes": crm_sql.CRM_QUARTER_OUTCOMES_SQL,
+        "weekly_net_sales": retail_sql.WEEKLY_NET_SALES_SQL,
+        "agent_win_rates": crm_sql.AGENT_WIN_RATES_SQL,
     }

@@ -135,3 +135,10 @@ def parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_table(prepared, target)
     write_table(prepared, target)
     return read_back(spark, target, prepared.columns)
+
+
+def weekly_net_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly gross, returned and net purchase value, orders and buyers."""
+    from basketry.operators.customer_reports import weekly_net_sales as _weekly
+
+    return _weekly(_net(prepared_transactions(spark, tables_dir)))

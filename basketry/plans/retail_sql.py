@@ -198,3 +198,13 @@ SELECT c.cutoff_date, count(l.customer_id) AS eligible_customers,
 FROM cutoffs c LEFT JOIN labels l ON c.cutoff_date = l.cutoff_date
 GROUP BY c.cutoff_date"""
 
+
+WEEKLY_NET_SALES_SQL = "WITH" + TRANSACTIONS_CTE + netted_cte("transactions", "netted") + """
+SELECT CAST(date_trunc('week', invoice_date) AS DATE) AS week_start,
+       CAST(sum(CAST(line_total AS DECIMAL(28, 6))) AS DOUBLE) AS gross_sales,
+       CAST(sum(CAST(line_total AS DECIMAL(28, 6))) - sum(CAST(effective_line_total AS DECIMAL(28, 6))) AS DOUBLE)
+         AS returned_sales,
+       CAST(sum(CAST(effective_line_total AS DECIMAL(28, 6))) AS DOUBLE) AS net_sales,
+       count(DISTINCT invoice_id) AS orders, count(DISTINCT customer_id) AS buyers
+FROM netted WHERE is_valid_purchase AND invoice_date IS NOT NULL
+GROUP BY 1"""
