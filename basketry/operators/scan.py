@@ -6,7 +6,8 @@ scan instead range-partitions rows on (key, order) into ``num_chunks``
 contiguous chunks, so a hot key is split across many tasks:
 
 1. ``repartitionByRange`` on the key and order, tag each row with its chunk,
-   and checkpoint, so chunk membership is fixed even if tasks are retried.
+   and write the rows as a table in the shared checkpoint folder, so chunk
+   membership is fixed for every later read, even if tasks are retried.
 2. Scan each (chunk, key) slice with an ordinary window.
 3. Only a key found in two or more chunks needs a carry from earlier chunks,
    and each chunk boundary cuts at most one key, so at most ``num_chunks - 1``
@@ -26,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.session import checkpoint_root, shuffle_partitions
+from basketry.session import run_folder
 
 CHUNK = "_scan_chunk"
 
@@ -51,18 +52,22 @@ def ordered_scan(
 
     ``order`` lists sort expressions (with direction and null placement) that
     order the rows within a key; it should make rows unique within a key so
-    the result does not depend on tie order.
+    the result does not depend on tie order.  ``num_chunks`` fixes the number
+    of range partitions; by default Spark sizes them.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_chunks or shuffle_partitions(spark)
     key_cols = list(keys)
     range_order = [F.col(k).asc_nulls_first() for k in key_cols] + list(order)
-    ranged = (
-        df.repartitionByRange(n, *range_order)
-        .withColumn(CHUNK, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    # Written once as a table in the shared checkpoint folder: chunk ids are then
+    # fixed for every later read, and branches that need only the keys read only
+    # those columns.
+    path = run_folder(spark, "scan")
+    # Without an explicit count the range exchange starts from the session's
+    # partition count and adaptive execution merges adjacent small ranges toward
+    # the advisory partition size; merged ranges stay contiguous, so chunks do too.
+    spread = df.repartitionByRange(num_chunks, *range_order) if num_chunks else df.repartitionByRange(*range_order)
+    spread.withColumn(CHUNK, F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
 
     frame = (
         Window.partitionBy(CHUNK, *key_cols)

@@ -126,3 +126,19 @@ def test_all_columns_kept(spark):
     rows = [("1", day("2021-01-01"), "P1", 5, 10.0)]
     out = net_returns(transactions(spark, rows))
     assert out.columns == TRANSACTIONS_SCHEMA.fieldNames() + ["effective_quantity", "effective_line_total"]
+
+
+def test_matches_model_when_adaptive_execution_merges_chunks(spark):
+    rng = random.Random(13)
+    rows, expected = random_lines(rng, keys=30, hot_rows=400)
+    df = transactions(spark, rows)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                             "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "40")
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4096")
+        out = net_returns(df).orderBy("sheet_row").collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert [r["effective_quantity"] for r in out] == expected
