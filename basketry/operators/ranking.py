@@ -3,7 +3,7 @@
 Values are first reduced to a histogram (one row per distinct value, with
 partial aggregation), then ``ordered_scan`` gives every value the number of
 rows before it.  Quintile scores, top-k shares and exact percentiles are
-read off that histogram.  What reaches the driver is bounded: at most five
+read off that histogram.  What reaches the Spark driver is bounded: at most five
 score thresholds per metric, and scalar totals.
 """
 

@@ -79,7 +79,10 @@ def lifo_model(events):
 
 
 def random_lines(rng, keys, hot_rows):
-    """Random purchases and returns over a few keys; key 0 is a hot key with many rows."""
+    """Random purchases and returns over a few keys; key 0 is a hot key with many rows.
+
+    Some keys have no product code; lines without one still match each other.
+    """
     rows, expected = [], []
     for k in range(keys):
         n = hot_rows if k == 0 else rng.randint(1, 12)
@@ -93,7 +96,8 @@ def random_lines(rng, keys, hot_rows):
         for q, minute, j in events:
             inv = ("C" if q < 0 else "") + f"{k}-{j}"
             when = day("2021-03-01", 0, 0).replace(hour=minute // 60 % 24, minute=minute % 60)
-            rows.append((inv, when, f"P{k % 5}", q, 1.5 * q, f"C{k // 5}", 1.5))
+            product = None if k % 7 == 3 else f"P{k % 5}"
+            rows.append((inv, when, product, q, 1.5 * q, f"C{k // 5}", 1.5))
     return rows, expected
 
 
