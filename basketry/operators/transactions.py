@@ -115,7 +115,13 @@ def remove_exact_copies(typed: DataFrame) -> DataFrame:
     if not provenance:
         return typed.dropDuplicates(business)
     first = F.min(F.struct(*[F.col(c) for c in provenance])).alias("_first")
-    grouped = typed.groupBy(*business).agg(first)
+    # A leading 64-bit hash of the line lets the sort behind this aggregation settle
+    # almost every comparison on a fixed-width prefix instead of on long text.  It is
+    # a function of the grouped columns (with -0.0 folded into 0.0, as grouping does),
+    # so the groups are unchanged.
+    hashed = [F.col(c) + F.lit(0.0) if isinstance(typed.schema[c].dataType, T.DoubleType) else F.col(c)
+              for c in business]
+    grouped = typed.groupBy(F.xxhash64(*hashed).alias("_line_hash"), *business).agg(first)
     return grouped.select(
         *[F.col(c) for c in business], *[F.col(f"_first.{c}").alias(c) for c in provenance]
     ).select(*typed.columns)
@@ -141,6 +147,7 @@ def prepare_transactions(raw: DataFrame, validate: bool = True) -> DataFrame:
     """Rename, cast, deduplicate and flag raw retail lines, in that order."""
     return (
         raw.transform(lambda d: rename_retail_columns(d, validate))
+
         .transform(lambda d: cast_retail_types(d, validate))
         .transform(remove_exact_copies)
         .transform(add_line_flags)
