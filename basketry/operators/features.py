@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from basketry.functions import midnight
 from basketry.operators.contracts import require_columns
-from basketry.operators.returns import net_returns
-from basketry.schemas import FEATURE_COLUMNS, FEATURE_INPUT_COLUMNS
+from basketry.operators.returns import net_returns, takes_part
+from basketry.schemas import FEATURE_COLUMNS, FEATURE_INPUT_COLUMNS, PROVENANCE_COLUMNS
 
 DEFAULT_SNAPSHOT = "2011-12-10"
 
@@ -34,7 +34,11 @@ def customer_features(
     """
     require_columns(transactions, FEATURE_INPUT_COLUMNS, "customer features")
     snap = midnight(snapshot)
-    netted = net_returns(history_before(transactions, snapshot), num_chunks=num_chunks)
+    # Netting materializes its input, so keep only the lines and columns it needs:
+    # other lines always end with nothing left, and long text would only widen the scan.
+    needed = [*FEATURE_INPUT_COLUMNS, *[c for c in PROVENANCE_COLUMNS if c in transactions.columns]]
+    history = history_before(transactions, snapshot).filter(takes_part()).select(*needed)
+    netted = net_returns(history, num_chunks=num_chunks)
     kept = netted.filter(F.col("effective_quantity") > 0)
     per_customer = kept.groupBy("customer_id").agg(
         F.min("invoice_date").alias("first_purchase_date"),

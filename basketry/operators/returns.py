@@ -29,6 +29,13 @@ from basketry.schemas import PROVENANCE_COLUMNS
 MATCH_KEYS = ("customer_id", "stock_code", "_price_key")
 
 
+def takes_part(customer_id: str = "customer_id") -> "F.Column":
+    """Lines that can change or keep an effective quantity: purchases and matchable returns."""
+    purchase = F.coalesce(F.col("is_valid_purchase"), F.lit(False))
+    is_return = F.col(customer_id).isNotNull() & (F.col("quantity") < 0) & F.col("line_total").isNotNull()
+    return purchase | is_return
+
+
 def net_returns(
     lines: DataFrame,
     order_columns: Sequence[str] = PROVENANCE_COLUMNS,

@@ -140,5 +140,9 @@ def parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_net_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly gross, returned and net purchase value, orders and buyers."""
     from basketry.operators.customer_reports import weekly_net_sales as _weekly
+    from basketry.operators.returns import takes_part
 
-    return _weekly(_net(prepared_transactions(spark, tables_dir)))
+    needed = ["customer_id", "invoice_id", "invoice_date", "stock_code", "quantity", "line_total",
+              "is_valid_purchase", "source_file", "sheet_name", "sheet_row"]
+    lines = prepared_transactions(spark, tables_dir).filter(takes_part()).select(*needed)
+    return _weekly(_net(lines))
