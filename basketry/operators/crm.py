@@ -167,7 +167,7 @@ def unmatched_report(deals: DataFrame, dims: Mapping[str, DataFrame]) -> DataFra
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.orderBy("column_name", "value")
 
 
 def foreign_key_report(deals: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
