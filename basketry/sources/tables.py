@@ -26,13 +26,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, declared, exempt=(), table="table") -> DataFrame:
     """Read with a declared schema after checking the stored column set.
 
-    The check reads only the file footer.  Reading with the declared schema
-    then fixes the types the rest of the flow relies on.
+    The check reads only the file footer.  When the stored types are the
+    declared ones the table is read with the declared schema; a column stored
+    with another type is read as stored, and the strict casts that follow
+    convert it or fail the job.
     """
     stored = spark.read.parquet(path)
     require_exact_columns(stored, declared, exempt, table)
     fields = [f for f in schema.fields if f.name in stored.columns]
-    return spark.read.schema(T.StructType(fields)).parquet(path)
+    stored_types = {f.name: f.dataType for f in stored.schema.fields}
+    if all(stored_types[f.name] == f.dataType for f in fields):
+        return spark.read.schema(T.StructType(fields)).parquet(path)
+    return stored.select(*[f.name for f in fields])
 
 
 def read_retail_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,3 +80,17 @@ def test_prepare_chain(spark):
     rows = [line(), line(row=3), line(invoice="C2", qty=-1, price=5.0, row=4)]
     df = tx.prepare_transactions(raw(spark, rows))
     assert sorted(r["line_total"] for r in df.collect()) == [-5.0, 20.0]
+
+
+def test_raw_lines_stored_as_text_are_cast_strictly(spark, scratch):
+    from basketry.sources.tables import read_retail_lines
+
+    # A made-up export whose numbers were stored as text.
+    df = spark.createDataFrame(
+        [("1", "P1", None, "3", "2021-01-01 10:00:00", "2.5", "77.0", "X", "f", "S", 2)],
+        "invoice string, stock_code string, description string, quantity string, invoice_date string, "
+        "price string, customer_id string, country string, source_file string, sheet_name string, sheet_row bigint",
+    )
+    df.write.parquet(f"{scratch}/retail_lines.parquet")
+    out = tx.prepare_transactions(read_retail_lines(spark, scratch)).first()
+    assert (out["quantity"], out["unit_price"], out["customer_id"], out["line_total"]) == (3, 2.5, "77", 7.5)
