@@ -22,18 +22,17 @@ from basketry.schemas import (
     SCORED_COLUMNS,
     SEGMENT_INPUT_COLUMNS,
 )
-from basketry.session import checkpoint_root, run_folder
+from basketry.session import materialize, run_folder
 from basketry.sources.parquet import read_back, write_table
 
 
 def features_at(spark: SparkSession, tables_dir: str, snapshot: str | dt.date = DEFAULT_SNAPSHOT) -> DataFrame:
-    """Customer features from the raw lines, checkpointed so later actions reuse them."""
-    checkpoint_root(spark)
-    return customer_features(prepared_transactions(spark, tables_dir), snapshot).checkpoint(eager=True)
+    """Customer features from the raw lines, written once so later actions reuse them."""
+    return materialize(customer_features(prepared_transactions(spark, tables_dir), snapshot), "features")
 
 
 def scored_at(spark: SparkSession, tables_dir: str, snapshot: str | dt.date = DEFAULT_SNAPSHOT) -> DataFrame:
-    return score_customers(features_at(spark, tables_dir, snapshot)).checkpoint(eager=True)
+    return materialize(score_customers(features_at(spark, tables_dir, snapshot)), "scored")
 
 
 def build_features_table(
@@ -139,7 +138,7 @@ def check_score_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Required columns absent from the feature, scoring and segment stage inputs."""
     transactions = prepared_transactions(spark, tables_dir)
-    features = customer_features(transactions).checkpoint(eager=True)
+    features = materialize(customer_features(transactions), "features")
     scored = score_customers(features)
     return contracts.required_column_report(spark, {
         "features": (transactions, FEATURE_INPUT_COLUMNS),

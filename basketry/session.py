@@ -76,3 +76,15 @@ def ship_package(spark: SparkSession, package) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(target)
     _shipped.add(key)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a table in a new folder under the shared checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but in one job, and later reads
+    prune columns and push filters down to the stored table.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, name)}/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
