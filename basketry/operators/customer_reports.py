@@ -208,3 +208,23 @@ def weekly_net_sales(netted: DataFrame) -> DataFrame:
         F.col("_net").cast("double").alias("net_sales"),
         "orders", "buyers",
     ).orderBy("week_start")
+
+
+def product_return_rates(netted: DataFrame) -> DataFrame:
+    """Per product: purchased units, units still kept after netting, returned units and their share.
+
+    ``netted`` is the output of ``net_returns``; only purchases count, so a
+    return beyond what was bought adds nothing.
+    """
+    purchases = netted.filter(F.col("is_valid_purchase"))
+    per = purchases.groupBy("stock_code").agg(
+        F.sum("quantity").cast("bigint").alias("purchased_units"),
+        F.sum("effective_quantity").cast("bigint").alias("kept_units"),
+        F.count_distinct("customer_id").cast("bigint").alias("buyers"),
+    )
+    returned = F.col("purchased_units") - F.col("kept_units")
+    return per.select(
+        "stock_code", "purchased_units", "kept_units", returned.alias("returned_units"),
+        F.try_divide(returned.cast("double"), F.col("purchased_units").cast("double")).alias("return_rate"),
+        "buyers",
+    )

@@ -145,3 +145,13 @@ def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
         "rfm": (features, RFM_INPUT_COLUMNS),
         "segments": (scored, SEGMENT_INPUT_COLUMNS),
     })
+
+
+def product_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of purchased units per product taken back by returns, over all dates."""
+    from basketry.operators.returns import net_returns, takes_part
+
+    needed = ["customer_id", "invoice_id", "invoice_date", "stock_code", "quantity", "line_total",
+              "is_valid_purchase", "source_file", "sheet_name", "sheet_row"]
+    lines = prepared_transactions(spark, tables_dir).filter(takes_part()).select(*needed)
+    return reports.product_return_rates(net_returns(lines))
