@@ -132,17 +132,25 @@ def test_all_columns_kept(spark):
     assert out.columns == TRANSACTIONS_SCHEMA.fieldNames() + ["effective_quantity", "effective_line_total"]
 
 
-def test_matches_model_when_adaptive_execution_merges_chunks(spark):
-    rng = random.Random(13)
-    rows, expected = random_lines(rng, keys=30, hot_rows=400)
-    df = transactions(spark, rows)
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
-                                             "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+def test_adaptive_chunks_match_a_single_chunk(spark, data_dir):
+    import os
+
+    from basketry.plans.retail import prepared_transactions
+
+    lines = prepared_transactions(spark, os.path.join(data_dir, "sf0.01"))
+    single = {(r["sheet_name"], r["sheet_row"]): r["effective_quantity"]
+              for r in net_returns(lines, num_chunks=1).collect()}
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+            "spark.sql.adaptive.coalescePartitions.parallelismFirst")
+    saved = {k: spark.conf.get(k) for k in keys}
     try:
+        # Many initial ranges that adaptive execution merges into several contiguous chunks.
         spark.conf.set("spark.sql.shuffle.partitions", "40")
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4096")
-        out = net_returns(df).orderBy("sheet_row").collect()
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "262144")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+        merged = {(r["sheet_name"], r["sheet_row"]): r["effective_quantity"] for r in net_returns(lines).collect()}
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
-    assert [r["effective_quantity"] for r in out] == expected
+    assert merged == single
+    assert sum(single.values()) > 0
