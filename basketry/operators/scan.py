@@ -66,8 +66,9 @@ def ordered_scan(
     # partition count and adaptive execution merges adjacent small ranges toward
     # the advisory partition size; merged ranges stay contiguous, so chunks do too.
     spread = df.repartitionByRange(num_chunks, *range_order) if num_chunks else df.repartitionByRange(*range_order)
-    spread.withColumn(CHUNK, F.spark_partition_id()).write.parquet(path)
-    ranged = spark.read.parquet(path)
+    tagged = spread.withColumn(CHUNK, F.spark_partition_id())
+    tagged.write.parquet(path)
+    ranged = spark.read.schema(tagged.schema).parquet(path)
 
     frame = (
         Window.partitionBy(CHUNK, *key_cols)

@@ -87,4 +87,4 @@ def materialize(df, name: str):
     spark = df.sparkSession
     path = f"{run_folder(spark, name)}/table"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
