@@ -35,11 +35,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/basketry-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count, used to size range-partitioned scans."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 _shipped: set[tuple[int, str]] = set()
 
 

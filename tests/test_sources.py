@@ -2,7 +2,6 @@ import datetime as dt
 import os
 import zipfile
 
-from pyspark.sql import functions as F
 
 from basketry.sources.csv_catalog import catalog_rows, load_catalog
 from basketry.sources.parquet import read_back, write_table
