@@ -22,15 +22,15 @@ def test_parquet_roundtrip_into_new_folder(spark, scratch):
 def test_csv_catalog_reads_each_file_with_its_schema(spark, scratch):
     # A made-up CRM export with commas, quotes and accents in text.
     with open(os.path.join(scratch, "products.csv"), "w", encoding="utf-8") as fh:
-        fh.write('product,series,sales_price\n"Nova, ""Basic""",Nóva,55.0\nGTX Pro,GTX,4821\n')
+        fh.write('series,product,sales_price\nNóva,"Nova, ""Basic""",55.0\nGTX,GTX Pro,4821\n')
     with open(os.path.join(scratch, "notes.csv"), "w", encoding="utf-8") as fh:
         fh.write("a,b\n1,\n")
     tables = load_catalog(spark, scratch)
     assert list(tables) == ["notes", "products"]
     assert dict(tables["products"].dtypes)["sales_price"] == "double"
     rows = sorted((r["table_name"], r["row_fields"], r["row_text"]) for r in catalog_rows(tables).collect())
-    assert rows == [("notes", 1, "1\t"), ("products", 3, 'GTX Pro\tGTX\t4821.0'),
-                    ("products", 3, 'Nova, "Basic"\tNóva\t55.0')]
+    assert rows == [("notes", 1, "1\t"), ("products", 3, 'GTX\tGTX Pro\t4821.0'),
+                    ("products", 3, 'Nóva\tNova, "Basic"\t55.0')]
 
 
 SHEET = """<?xml version="1.0" encoding="UTF-8"?>
