@@ -177,12 +177,11 @@ def metric_distributions_approx(
 
 def spend_concentration(features: DataFrame) -> DataFrame:
     """Share of total spend held by the top 1% and top 5% of customers."""
-    spark = features.sparkSession
-    n, ((k1, s1), (k5, s5)) = top_share(features, "total_spend", (0.01, 0.05))
-    return spark.createDataFrame(
-        [(n, k1, s1, k5, s5)],
-        "customers bigint, top_one_pct_count bigint, top_one_pct_share double, "
-        "top_five_pct_count bigint, top_five_pct_share double",
+    shares = top_share(features, "total_spend", (0.01, 0.05))
+    return shares.select(
+        "customers",
+        F.col("k_0").alias("top_one_pct_count"), F.col("share_0").alias("top_one_pct_share"),
+        F.col("k_1").alias("top_five_pct_count"), F.col("share_1").alias("top_five_pct_share"),
     )
 
 

@@ -98,27 +98,36 @@ def score_from_thresholds(value: str | Column, thresholds: Sequence[tuple[float,
     return F.when(v.isNotNull(), expr).cast("bigint")
 
 
-def top_share(df: DataFrame, value_col: str, fractions: Sequence[float]) -> tuple[int, list[tuple[int, float | None]]]:
-    """Share of the column's total held by the top ``max(1, round(N * p))`` rows.
+def top_share(df: DataFrame, value_col: str, fractions: Sequence[float]) -> DataFrame:
+    """Share of the column's total held by the top ``max(1, round(N * p))`` rows, per fraction.
 
-    Exactly k rows count, so ties at the cut do not change the sum.  Sums run
-    in ``decimal(28,6)`` and are exact in any order.
+    One row: ``customers`` (N), then ``k_<i>`` and ``share_<i>`` for each
+    fraction.  Exactly k rows count, so ties at the cut do not change the sum.
+    Sums run in ``decimal(28,6)`` and are exact in any order; k rounds half to
+    even.
     """
-    n = df.filter(_usable(F.col(value_col).cast("double"))).count()
-    ks = [max(1, round(n * p)) for p in fractions]
-    ranks = value_ranks(df, [], value_col, descending=True)
+    usable = df.filter(_usable(F.col(value_col).cast("double")))
+    n = usable.agg(F.count(F.lit(1)).alias("customers"))
+    ks = n.select("customers", *[
+        F.greatest(F.lit(1), F.bround(F.col("customers").cast("double") * F.lit(float(p)), 0).cast("bigint")).alias(f"k_{i}")
+        for i, p in enumerate(fractions)
+    ])
+    ranks = value_ranks(usable, [], value_col, descending=True)
     v = F.col(value_col).cast("decimal(28,6)")
+    with_k = ranks.withColumn("_one", F.lit(1)).join(F.broadcast(ks.withColumn("_one", F.lit(1))), "_one")
     aggs = [F.sum(v * F.col("_n")).alias("_total")]
-    for i, k in enumerate(ks):
-        take = F.greatest(F.lit(0), F.least(F.col("_n"), F.lit(k) - F.col("_before")))
+    for i, _ in enumerate(fractions):
+        take = F.greatest(F.lit(0), F.least(F.col("_n"), F.col(f"k_{i}") - F.col("_before")))
         aggs.append(F.sum(v * take).alias(f"_top{i}"))
-    row = ranks.agg(*aggs).first()
-    total = row["_total"]
-    shares = []
-    for i, k in enumerate(ks):
-        top = row[f"_top{i}"]
-        shares.append((k, None if not total else float(top) / float(total)))
-    return n, shares
+    sums = with_k.agg(*aggs)
+    out = side_by_side([ks, sums])
+    return out.select(
+        F.col("customers").cast("bigint"),
+        *[c for i, _ in enumerate(fractions) for c in (
+            F.col(f"k_{i}").cast("bigint").alias(f"k_{i}"),
+            F.try_divide(F.col(f"_top{i}").cast("double"), F.col("_total").cast("double")).alias(f"share_{i}"),
+        )],
+    )
 
 
 def exact_percentiles(

@@ -88,11 +88,13 @@ def test_exact_percentiles_match_numpy(spark):
 
 @pytest.mark.parametrize("n, k", [(10, 1), (150, 2), (250, 2), (350, 4)])
 def test_top_share_size(spark, n, k):
-    count, [(k1, share)] = top_share(frame(spark, range(1, n + 1)), "total_spend", [0.01])
+    row = top_share(frame(spark, range(1, n + 1)), "total_spend", [0.01]).first()
+    count, k1, share = row["customers"], row["k_0"], row["share_0"]
     assert count == n and k1 == k
     assert share == pytest.approx(sum(range(n - k + 1, n + 1)) / sum(range(1, n + 1)))
 
 
 def test_top_share_ignores_ties(spark):
-    _, [(k, share)] = top_share(frame(spark, [5, 5, 5, 1] + [1] * 96), "total_spend", [0.01])
+    row = top_share(frame(spark, [5, 5, 5, 1] + [1] * 96), "total_spend", [0.01]).first()
+    k, share = row["k_0"], row["share_0"]
     assert k == 1 and share == pytest.approx(5 / (15 + 97))
