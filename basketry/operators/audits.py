@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,12 +46,12 @@ def null_profile(df: DataFrame) -> DataFrame:
 def sheet_profile(raw: DataFrame) -> DataFrame:
     """Lines per file and sheet, with the table's total rows and business column count."""
     per = raw.groupBy("source_file", "sheet_name").agg(F.count(F.lit(1)).alias("rows"))
+    total = per.agg(F.sum("rows").alias("total_rows"), F.lit(1).alias("_one"))
     business = len([c for c in raw.columns if c not in PROVENANCE_COLUMNS])
-    everything = Window.partitionBy()  # over one row per sheet
-    return per.select(
+    return per.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").select(
         "source_file", "sheet_name",
         F.col("rows").cast("bigint"),
-        F.sum("rows").over(everything).cast("bigint").alias("total_rows"),
+        F.col("total_rows").cast("bigint"),
         F.lit(business).cast("bigint").alias("column_count"),
     )
 

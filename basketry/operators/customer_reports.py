@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.ranking import exact_percentiles, long_metrics, top_share
@@ -37,13 +37,13 @@ def segment_summary(scored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         F.sum(F.col("total_spend").cast("decimal(28,6)")).alias("_spend"),
     )
-    everything = Window.partitionBy()  # over at most one row per segment
-    shares = per.select(
+    totals = per.agg(F.sum("_rows").alias("_all_rows"), F.sum("_spend").alias("_all_spend"), F.lit(1).alias("_one"))
+    shares = per.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one").select(
         "segment",
         F.col("customers").cast("bigint").alias("customers"),
-        (F.lit(100.0) * F.col("_rows") / F.sum("_rows").over(everything)).alias("customer_share_pct"),
+        (F.lit(100.0) * F.col("_rows") / F.col("_all_rows")).alias("customer_share_pct"),
         F.col("_spend").cast("double").alias("total_spend"),
-        (F.lit(100.0) * F.col("_spend").cast("double") / F.sum("_spend").over(everything).cast("double")).alias(
+        (F.lit(100.0) * F.col("_spend").cast("double") / F.col("_all_spend").cast("double")).alias(
             "spend_share_pct"
         ),
     )

@@ -16,7 +16,9 @@ def executed(df) -> str:
 
 @pytest.mark.parametrize("job", [retail.net_returns, retail.build_retail_transactions, retail.retail_quality,
                                  retail.inactivity_labels, customers.quintile_score,
-                                 customers.metric_distributions, customers.build_customer_features])
+                                 customers.metric_distributions, customers.build_customer_features,
+                                 customers.segment_summary, customers.spend_concentration,
+                                 retail.retail_sheet_profile, retail.weekly_net_sales])
 def test_no_python_and_no_single_partition(spark, data_dir, job):
     plan = executed(job(spark, os.path.join(data_dir, "sf0.001")))
     assert "Python" not in plan and "ArrowEval" not in plan
