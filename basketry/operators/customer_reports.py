@@ -227,3 +227,29 @@ def product_return_rates(netted: DataFrame) -> DataFrame:
         F.try_divide(returned.cast("double"), F.col("purchased_units").cast("double")).alias("return_rate"),
         "buyers",
     )
+
+
+def cohort_retention(transactions: DataFrame) -> DataFrame:
+    """Customers of each first-purchase month who buy again k months later.
+
+    Valid purchases are first reduced to distinct (customer, month) pairs with
+    partial aggregation, so a customer holding many lines contributes at most
+    one row per month before the join with its cohort month.
+    """
+    months = transactions.filter(F.col("is_valid_purchase") & F.col("invoice_date").isNotNull()).select(
+        "customer_id", F.to_date(F.date_trunc("month", "invoice_date")).alias("month")
+    ).distinct()
+    cohorts = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    active = months.join(cohorts, "customer_id").withColumn(
+        "months_since", F.months_between("month", "cohort_month").cast("bigint")
+    )
+    counts = active.groupBy("cohort_month", "months_since").agg(
+        F.count(F.lit(1)).cast("bigint").alias("active_customers")
+    )
+    sizes = counts.filter(F.col("months_since") == 0).select(
+        "cohort_month", F.col("active_customers").alias("cohort_size")
+    )
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "active_customers", "cohort_size",
+        (F.lit(100.0) * F.col("active_customers") / F.col("cohort_size").cast("double")).alias("retention_pct"),
+    ).orderBy("cohort_month", "months_since")

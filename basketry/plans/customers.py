@@ -155,3 +155,8 @@ def product_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
               "is_valid_purchase", "source_file", "sheet_name", "sheet_row"]
     lines = prepared_transactions(spark, tables_dir).filter(takes_part()).select(*needed)
     return reports.product_return_rates(net_returns(lines))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cohort retention of buying customers over the transactions."""
+    return reports.cohort_retention(prepared_transactions(spark, tables_dir))

@@ -62,4 +62,5 @@ def reference_sql() -> dict[str, str]:
         "weekly_net_sales": retail_sql.WEEKLY_NET_SALES_SQL,
         "agent_win_rates": crm_sql.AGENT_WIN_RATES_SQL,
         "product_return_rates": customers_sql.PRODUCT_RETURN_RATES_SQL,
+        "cohort_retention": customers_sql.COHORT_RETENTION_SQL,
     }
