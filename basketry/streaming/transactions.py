@@ -16,8 +16,10 @@ Merge per batch ``n``:
 
 Keeping the earliest copy is idempotent, so replaying a batch after a
 failure gives the same table; a batch whose staging is complete is re-applied
-from staging instead of recomputed.  The stream's checkpoint records which
-input files were processed, so a restart resumes where it stopped.
+from staging instead of recomputed.  Structured Streaming replays only the
+last batch whose commit was not recorded, so staging is never older than the
+table.  The stream's checkpoint records which input files were processed, so
+a restart resumes where it stopped.
 """
 
 from __future__ import annotations

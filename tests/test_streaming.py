@@ -51,3 +51,24 @@ def test_quality_stream_counts_each_row_once(spark, scratch):
     expected = quality_counts(spark.createDataFrame([r for b in batches for r in b], RAW_COLUMNS)).first().asDict()
     assert got == expected
     assert got["excess_copies"] == 3
+
+
+def test_replayed_batches_change_nothing(spark, scratch):
+    from basketry.streaming.quality import _tagged, write_increments
+    from basketry.streaming.transactions import merge_batch
+
+    batches = [spark.createDataFrame(rows, RAW_COLUMNS) for rows in raw_rows()]
+    table = os.path.join(scratch, "table")
+    for n, b in enumerate(batches):
+        merge_batch(spark, b, n, table)
+    before = sorted(map(tuple, read_transactions(spark, table).collect()), key=str)
+    # A restart replays only the last batch whose commit was not recorded.
+    merge_batch(spark, batches[2], 2, table)
+    merge_batch(spark, batches[2], 2, table)
+    assert sorted(map(tuple, read_transactions(spark, table).collect()), key=str) == before
+
+    counters = os.path.join(scratch, "counters")
+    write_increments(_tagged(batches[0], "row"), 0, counters)
+    first = current_counters(spark, counters).first().asDict()
+    write_increments(_tagged(batches[0], "row"), 0, counters)
+    assert current_counters(spark, counters).first().asDict() == first
