@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.errors import ContractError
-from basketry.schemas import DEAL_STAGES
+from basketry.schemas import DEAL_STAGES, RFM_INPUT_COLUMNS, SEGMENT_INPUT_COLUMNS
 
 # How many offending values an error message quotes at most.
 MESSAGE_SAMPLE = 20
@@ -140,12 +140,11 @@ def _missing(c: Column, dtype: T.DataType) -> Column:
 
 def rfm_input_violations(features: DataFrame) -> DataFrame:
     """One row: customers, and missing values of the three scoring metrics."""
-    require_columns_for = ("recency_days", "order_count", "total_spend")
-    types = dict((f.name, f.dataType) for f in features.schema.fields)
-    aggs = [F.count(F.lit(1)).alias("customers")]
+    types = {f.name: f.dataType for f in features.schema.fields}
     names = {"recency_days": "missing_recency", "order_count": "missing_orders", "total_spend": "missing_spend"}
-    for c in require_columns_for:
-        aggs.append(F.count_if(_missing(F.col(c), types[c])).alias(names[c]))
+    aggs = [F.count(F.lit(1)).alias("customers")]
+    for c, alias in names.items():
+        aggs.append(F.count_if(_missing(F.col(c), types[c])).alias(alias))
     out = features.agg(*aggs)
     return out.withColumn(
         "passed",
@@ -154,8 +153,6 @@ def rfm_input_violations(features: DataFrame) -> DataFrame:
 
 
 def require_rfm_input(features: DataFrame) -> None:
-    from basketry.schemas import RFM_INPUT_COLUMNS
-
     require_columns(features, RFM_INPUT_COLUMNS, "RFM scoring")
     row = rfm_input_violations(features).first()
     if not row["passed"]:
@@ -184,8 +181,6 @@ def score_range_violations(scored: DataFrame) -> DataFrame:
 
 
 def require_score_range(scored: DataFrame) -> None:
-    from basketry.schemas import SEGMENT_INPUT_COLUMNS
-
     require_columns(scored, SEGMENT_INPUT_COLUMNS, "segments")
     row = score_range_violations(scored).first()
     if row["null_scores"]:
