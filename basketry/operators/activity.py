@@ -24,6 +24,7 @@ HORIZON_DAYS = 90
 
 
 def cutoff_frame(spark: SparkSession, cutoffs: Sequence[str | dt.date]) -> DataFrame:
+    """The cutoff dates as a small DataFrame of distinct dates."""
     days = [dt.date.fromisoformat(c) if isinstance(c, str) else c for c in cutoffs]
     return spark.createDataFrame([(d,) for d in sorted(set(days))], "cutoff_date date")
 

@@ -72,6 +72,7 @@ def exact_column_report(
 
 
 def missing_required(df: DataFrame, required: Sequence[str]) -> list[str]:
+    """Required columns absent from the frame, in the given order."""
     present = set(df.columns)
     return [c for c in required if c not in present]
 
@@ -106,6 +107,7 @@ def deal_stage_violations(deals: DataFrame, allowed: Sequence[str] = DEAL_STAGES
 
 
 def require_valid_stages(deals: DataFrame, allowed: Sequence[str] = DEAL_STAGES) -> None:
+    """Fail when a deal stage is null or not allowed."""
     found = deal_stage_violations(deals, allowed).limit(MESSAGE_SAMPLE + 1).collect()
     if any(r["deal_stage"] is None for r in found):
         raise ContractError("deal_stage cannot be missing")
@@ -124,6 +126,7 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
 
 
 def require_unique_key(df: DataFrame, key: str, table: str = "table") -> None:
+    """Fail when a key is null or held by more than one row."""
     found = key_violations(df, key).limit(MESSAGE_SAMPLE + 1).collect()
     if any(r["key_value"] is None for r in found):
         raise ContractError(f"{table}.{key} contains missing values")
@@ -153,6 +156,7 @@ def rfm_input_violations(features: DataFrame) -> DataFrame:
 
 
 def require_rfm_input(features: DataFrame) -> None:
+    """Fail when a scoring metric column is absent or has a missing value."""
     require_columns(features, RFM_INPUT_COLUMNS, "RFM scoring")
     row = rfm_input_violations(features).first()
     if not row["passed"]:
@@ -181,6 +185,7 @@ def score_range_violations(scored: DataFrame) -> DataFrame:
 
 
 def require_score_range(scored: DataFrame) -> None:
+    """Fail when a score column is absent, null or outside 1 to 5."""
     require_columns(scored, SEGMENT_INPUT_COLUMNS, "segments")
     row = score_range_violations(scored).first()
     if row["null_scores"]:
@@ -202,6 +207,7 @@ def unmatched_values(data: DataFrame, reference: DataFrame, column: str, ref_col
 
 
 def require_references(data: DataFrame, reference: DataFrame, column: str, ref_column: str | None = None) -> None:
+    """Fail when a non-null value is absent from the referenced column; quotes a bounded sample."""
     found = unmatched_values(data, reference, column, ref_column).limit(MESSAGE_SAMPLE).collect()
     if found:
         sample = sorted(r["value"] for r in found)

@@ -114,6 +114,7 @@ def prepare_accounts(raw: DataFrame, validate: bool = True) -> DataFrame:
 
 
 def prepare_products(raw: DataFrame, validate: bool = True) -> DataFrame:
+    """Product table with a checked key; price to double, the rest to text."""
     if validate:
         require_exact_columns(raw, PRODUCT_COLUMNS, (), "products")
         require_unique_key(raw, "product", "products")
@@ -125,6 +126,7 @@ def prepare_products(raw: DataFrame, validate: bool = True) -> DataFrame:
 
 
 def prepare_sales_teams(raw: DataFrame, validate: bool = True) -> DataFrame:
+    """Sales-agent table with a checked key; all columns to text."""
     if validate:
         require_exact_columns(raw, SALES_AGENT_COLUMNS, (), "sales_agents")
         require_unique_key(raw, "sales_agent", "sales_agents")
@@ -251,12 +253,14 @@ def duplicate_ids(raw_deals: DataFrame) -> DataFrame:
 
 
 def stage_counts(raw_deals: DataFrame) -> DataFrame:
+    """Rows per raw deal stage, null included, most frequent first."""
     return raw_deals.groupBy("deal_stage").agg(F.count(F.lit(1)).cast("bigint").alias("rows")).orderBy(
         F.col("rows").desc(), "deal_stage"
     )
 
 
 def win_rate(raw_deals: DataFrame) -> DataFrame:
+    """Closed, won and lost counts and won over closed."""
     stage = F.col("deal_stage")
     row = raw_deals.agg(
         F.count_if(stage.isin(*CLOSED_STAGES)).cast("bigint").alias("closed"),

@@ -74,6 +74,7 @@ def features_summary(features: DataFrame) -> DataFrame:
 
 
 def scoring_summary(scored: DataFrame) -> DataFrame:
+    """Rows and the lowest and highest combined score."""
     return scored.agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("rfm_score").cast("bigint").alias("min_rfm_score"),

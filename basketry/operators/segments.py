@@ -68,6 +68,7 @@ def metric_scores(features: DataFrame, metrics=METRICS) -> DataFrame:
 
 
 def segment_column(r: str = "recency_score", f: str = "frequency_score", m: str = "monetary_score"):
+    """The segment label of the first rule that holds for the three scores."""
     R, Fq, M = F.col(r), F.col(f), F.col(m)
     rules = [
         (R >= 4) & (Fq >= 4) & (M >= 4),

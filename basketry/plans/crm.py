@@ -29,6 +29,7 @@ def raw_crm(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def typed_crm(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The four CRM tables validated and typed; each check fails the job on a violation."""
     raw = raw_crm(spark, tables_dir)
     return {
         "deals": crm.prepare_deals(raw["deals"]),
@@ -56,45 +57,55 @@ def build_crm_tables_at(spark: SparkSession, tables_dir: str, out_dir: str) -> t
 
 
 def build_crm_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated, typed and enriched opportunities (one row per deal row), with all five tables written."""
     return build_crm_tables_at(spark, tables_dir, run_folder(spark, "crm"))[0]
 
 
 def crm_build_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deal rows, enriched rows, and closed, won and engaging counts of a CRM build."""
     return build_crm_tables_at(spark, tables_dir, run_folder(spark, "crm"))[1]
 
 
 def crm_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed deals with the product spelling fixed and closed and won flags."""
     return crm.prepare_deals(read_crm_table(spark, tables_dir, "deals"))
 
 
 def crm_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account table with a checked key and fixed types."""
     return crm.prepare_accounts(read_crm_table(spark, tables_dir, "accounts"))
 
 
 def crm_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product table with a checked key and fixed types."""
     return crm.prepare_products(read_crm_table(spark, tables_dir, "products"))
 
 
 def crm_sales_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales-agent table with a checked key, all columns as text."""
     return crm.prepare_sales_teams(read_crm_table(spark, tables_dir, "sales_agents"))
 
 
 def unmatched_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct product, agent and account values of typed deals missing from their tables."""
     typed = typed_crm(spark, tables_dir)
     return crm.unmatched_report(typed["deals"], typed)
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reference column: unmatched distinct values, deal rows carrying them, and whether it passes."""
     typed = typed_crm(spark, tables_dir)
     return crm.foreign_key_report(typed["deals"], typed)
 
 
 def crm_key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of raw deal rows whose product, agent and account resolve, before any fix."""
     raw = raw_crm(spark, tables_dir)
     return crm.key_coverage(raw["deals"], raw)
 
 
 def check_deal_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw deal stages that are null or not one of the four allowed stages, with row counts."""
     return contracts.deal_stage_violations(read_crm_table(spark, tables_dir, "deals"))
 
 
@@ -121,34 +132,42 @@ def check_exact_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crm_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, column count and nulls of every column of the four raw CRM tables."""
     return crm.table_profile(spark, {n: read_table(spark, tables_dir, n) for n in CRM_TABLES})
 
 
 def crm_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct opportunity ids and the repeats beyond the first."""
     return crm.duplicate_ids(read_crm_table(spark, tables_dir, "deals"))
 
 
 def crm_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw deal rows per stage, null stage included."""
     return crm.stage_counts(read_crm_table(spark, tables_dir, "deals"))
 
 
 def crm_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed, won and lost deals and the win rate among closed deals."""
     return crm.win_rate(read_crm_table(spark, tables_dir, "deals"))
 
 
 def crm_date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last engage and close dates, unparseable dates read as missing."""
     return crm.date_coverage(read_crm_table(spark, tables_dir, "deals"))
 
 
 def crm_value_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, minimum, exact median, maximum and sum of deal values per stage."""
     return crm.value_by_stage(read_crm_table(spark, tables_dir, "deals"))
 
 
 def crm_missing_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing account, dates and value per non-null deal stage."""
     return crm.missing_by_stage(read_crm_table(spark, tables_dir, "deals"))
 
 
 def crm_quarter_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lost and won deals per calendar quarter of the close date."""
     return crm.quarter_outcomes(read_crm_table(spark, tables_dir, "deals"))
 
 

@@ -32,6 +32,7 @@ def features_at(spark: SparkSession, tables_dir: str, snapshot: str | dt.date =
 
 
 def scored_at(spark: SparkSession, tables_dir: str, snapshot: str | dt.date = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Scored and segmented customers at the snapshot, written once for reuse."""
     return materialize(score_customers(features_at(spark, tables_dir, snapshot)), "scored")
 
 
@@ -83,6 +84,7 @@ def refresh_customers(
 
 
 def retail_customer_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole retail flow into a new folder; returns the scored customers."""
     return refresh_customers(spark, tables_dir, run_folder(spark, "refresh"))
 
 
@@ -92,46 +94,57 @@ def quintile_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, shares of customers and spend, and medians per segment."""
     return reports.segment_summary(scored_at(spark, tables_dir))
 
 
 def segment_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scored customer with the recommended action of its segment."""
     return _actions(scored_at(spark, tables_dir))
 
 
 def spend_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of total spend held by the top 1% and top 5% of customers."""
     return reports.spend_concentration(features_at(spark, tables_dir))
 
 
 def customer_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with one order and with recency over 90 and 180 days, with shares."""
     return reports.customer_behavior(features_at(spark, tables_dir))
 
 
 def metric_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact percentiles of each customer feature."""
     return reports.metric_distributions(features_at(spark, tables_dir))
 
 
 def metric_distributions_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As metric_distributions with approximate percentiles for very large inputs."""
     return reports.metric_distributions_approx(features_at(spark, tables_dir))
 
 
 def features_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, customers, total spend and median orders and recency of the features."""
     return reports.features_summary(features_at(spark, tables_dir))
 
 
 def scoring_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored customers and the lowest and highest combined score."""
     return reports.scoring_summary(scored_at(spark, tables_dir))
 
 
 def check_scoring_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks of the scored table: unique ids, column count, nulls, score range and sums, segments."""
     return reports.scoring_checks(scored_at(spark, tables_dir))
 
 
 def check_rfm_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values of the three scoring metrics in the feature table."""
     return contracts.rfm_input_violations(features_at(spark, tables_dir))
 
 
 def check_score_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null and out-of-range score cells of the scored table."""
     return contracts.score_range_violations(scored_at(spark, tables_dir))
 
 

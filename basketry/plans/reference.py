@@ -6,6 +6,7 @@ from basketry.plans import crm_sql, customers_sql, retail_sql
 
 
 def reference_sql() -> dict[str, str]:
+    """DuckDB SQL, over tables registered under their names, for each query it can state."""
     return {
         "retail_rename": retail_sql.RETAIL_RENAME_SQL,
         "retail_types": retail_sql.RETAIL_TYPES_SQL,

@@ -68,18 +68,22 @@ def retail_build_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retail_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines with the column set checked and the business columns renamed."""
     return tx.rename_retail_columns(read_retail_lines(spark, tables_dir))
 
 
 def retail_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renamed lines cast strictly to fixed types; customer ids as whole-number text."""
     return tx.cast_retail_types(retail_rename(spark, tables_dir))
 
 
 def retail_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed lines with cancellation and valid-purchase flags and the line total."""
     return tx.add_line_flags(retail_types(spark, tables_dir))
 
 
 def retail_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed lines without exact copies, keeping the first in source order."""
     return tx.remove_exact_copies(retail_types(spark, tables_dir))
 
 
@@ -89,42 +93,52 @@ def net_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retail_sheet_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines per file and sheet with the table's total and business column count."""
     return audits.sheet_profile(read_retail_lines(spark, tables_dir))
 
 
 def retail_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values in every raw retail column."""
     return audits.null_profile(read_retail_lines(spark, tables_dir))
 
 
 def retail_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time range and exact distinct invoices, customers, products and countries."""
     return audits.overview(read_retail_lines(spark, tables_dir))
 
 
 def retail_overview_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time range and sketch-based distinct counts for very large inputs."""
     return audits.overview_approx(read_retail_lines(spark, tables_dir))
 
 
 def retail_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Excess copies, cancellation lines and invoices, non-positive quantities and prices."""
     return audits.quality_counts(read_retail_lines(spark, tables_dir))
 
 
 def duplicate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, groups, excess copies, invoices, customers and largest group of repeated lines."""
     return audits.duplicate_summary(read_retail_lines(spark, tables_dir))
 
 
 def duplicate_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of repeated raw lines by group size."""
     return audits.duplicate_histogram(read_retail_lines(spark, tables_dir))
 
 
 def customer_recurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers with one and with several purchase invoices, and the repeat rate."""
     return audits.customer_recurrence(read_retail_lines(spark, tables_dir))
 
 
 def inactivity_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cutoff, each eligible customer labelled inactive or not, at the default cutoffs."""
     return _labels(read_retail_lines(spark, tables_dir))
 
 
 def inactivity_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible and inactive customers per default cutoff and their ratio."""
     return _rates(read_retail_lines(spark, tables_dir))
 
 

@@ -15,6 +15,7 @@ from basketry.schemas import (
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a named table in a folder of tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

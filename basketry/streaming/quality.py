@@ -35,6 +35,7 @@ def _tagged(df: DataFrame, kind: str) -> DataFrame:
 
 
 def write_increments(batch: DataFrame, batch_id: int, counters_path: str) -> None:
+    """Write one batch's counter increments, replacing that batch's folder on replay."""
     kind = F.col("kind")
     row = batch.agg(
         F.count_if(kind == "row").alias("rows"),

@@ -49,6 +49,7 @@ def read_transactions(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Merge one micro-batch of raw lines into the month-partitioned table (see module docstring)."""
     staged = f"{table_path}/_staging/batch={batch_id}"
     marker = f"{table_path}/_staging/done={batch_id}"
     data = f"{table_path}/data"
