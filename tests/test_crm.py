@@ -72,3 +72,33 @@ def test_value_by_stage_open_stage(spark):
     d = deals(spark, [("1", "Ann", "Nova", None, "Engaging", None, None, None)])
     row = crm.value_by_stage(d).first()
     assert (row["values"], row["total_value"], row["min_value"], row["median_value"]) == (0, 0.0, None, None)
+
+
+def test_date_coverage_is_lenient_and_quarters_are_strict(spark):
+    d = deals(spark, [("1", "Ann", "Nova", None, "Won", "2017-01-02", "2017-02-30", 5.0),
+                      ("2", "Ann", "Nova", None, "Lost", "not a date", "2017-04-01", 0.0)])
+    row = crm.date_coverage(d).first()
+    assert (row["first_engage_date"].date().isoformat(), row["last_close_date"].date().isoformat()) == (
+        "2017-01-02", "2017-04-01")
+    with pytest.raises(ContractError, match="Unparseable close dates"):
+        crm.quarter_outcomes(d)
+    ok = deals(spark, [("1", "Ann", "Nova", None, "Won", None, "2017-02-03", 5.0),
+                       ("2", "Ann", "Nova", None, "Lost", None, None, 0.0)])
+    assert [tuple(r) for r in crm.quarter_outcomes(ok).collect()] == [("2017Q1", 0, 1)]
+
+
+def test_failed_build_writes_nothing(spark, scratch):
+    import os
+
+    from basketry.plans.crm import build_crm_tables_at
+
+    accounts, products, teams = dims(spark)
+    folder = os.path.join(scratch, "raw")
+    deals(spark, [("1", "Ann", "Zed", None, "Won", None, None, 1.0)]).write.parquet(f"{folder}/deals.parquet")
+    accounts.write.parquet(f"{folder}/accounts.parquet")
+    products.write.parquet(f"{folder}/products.parquet")
+    teams.write.parquet(f"{folder}/sales_agents.parquet")
+    out = os.path.join(scratch, "out")
+    with pytest.raises(ContractError, match="product"):
+        build_crm_tables_at(spark, folder, out)
+    assert not os.path.exists(out)

@@ -75,3 +75,13 @@ def test_workbook_reader_keeps_positions_and_types(spark, scratch):
     assert first["invoice_date"] == dt.datetime(2009, 12, 1, 7, 30)
     assert first["source_file"] == "book.xlsx"
     assert (out[1]["invoice"], out[1]["price"], out[1]["description"]) == ("C536379", None, None)
+
+
+def test_csv_value_that_does_not_fit_its_type_fails(spark, scratch):
+    import pytest
+
+    # A made-up product export with text where a price belongs.
+    with open(os.path.join(scratch, "products.csv"), "w", encoding="utf-8") as fh:
+        fh.write("product,series,sales_price\nNova,N,cheap\n")
+    with pytest.raises(Exception):
+        load_catalog(spark, scratch)["products"].collect()
