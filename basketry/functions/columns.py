@@ -70,12 +70,16 @@ def whole_number_text(c: str | Column) -> Column:
 
 
 def midnight(day: str | dt.date | dt.datetime) -> Column:
-    """The start of a calendar day as a ``timestamp_ntz`` literal."""
+    """The start of a calendar day as a ``timestamp_ntz`` literal.
+
+    Built from the ISO date text, so neither the session nor the process
+    time zone can shift it.
+    """
     if isinstance(day, str):
         day = dt.date.fromisoformat(day[:10])
     if isinstance(day, dt.datetime):
         day = day.date()
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    return F.lit(day.isoformat()).cast("date").cast("timestamp_ntz")
 
 
 def quarter_label(ts: str | Column) -> Column:
