@@ -45,3 +45,14 @@ def test_missing_column_fails(spark):
     df = transactions(spark, [("1", day("2021-01-01"), "P1", 1, 1.0)]).drop("line_total")
     with pytest.raises(ContractError, match="Missing required columns"):
         customer_features(df, "2021-02-01")
+
+
+def test_session_time_zone_does_not_move_the_snapshot(spark):
+    rows = [("1", day("2021-01-31", 23, 59), "P1", 1, 3.0), ("2", day("2021-02-01", 0, 0), "P1", 1, 4.0)]
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        f = feats(spark, rows, "2021-02-01")["C1"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+    assert (f["total_spend"], f["recency_days"], str(f["snapshot_date"])) == (3.0, 1, "2021-02-01 00:00:00")
