@@ -85,3 +85,30 @@ def test_csv_value_that_does_not_fit_its_type_fails(spark, scratch):
         fh.write("product,series,sales_price\nNova,N,cheap\n")
     with pytest.raises(Exception):
         load_catalog(spark, scratch)["products"].collect()
+
+
+def test_sheets_union_in_sheet_then_row_order(spark, scratch):
+    from pyspark.sql import types as T
+
+    def sheet(values):
+        rows = "".join(f'<row r="{i + 2}"><c r="A{i + 2}"><v>{v}</v></c></row>' for i, v in enumerate(values))
+        return ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+                f'<row r="1"><c r="A1" t="inlineStr"><is><t>value</t></is></c></row>{rows}</sheetData></worksheet>')
+
+    with zipfile.ZipFile(os.path.join(scratch, "numbers.xlsx"), "w") as zf:
+        zf.writestr("xl/workbook.xml",
+                    '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+                    'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>'
+                    '<sheet name="First" sheetId="1" r:id="rId1"/><sheet name="Second" sheetId="2" r:id="rId2"/>'
+                    '</sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels",
+                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                    '<Relationship Id="rId1" Target="worksheets/a.xml" Type="ws"/>'
+                    '<Relationship Id="rId2" Target="worksheets/b.xml" Type="ws"/></Relationships>')
+        zf.writestr("xl/worksheets/a.xml", sheet([1, 2]))
+        zf.writestr("xl/worksheets/b.xml", sheet([3]))
+    schema = T.StructType([T.StructField("value", T.LongType()), T.StructField("source_file", T.StringType()),
+                           T.StructField("sheet_name", T.StringType()), T.StructField("sheet_row", T.LongType())])
+    out = read_workbooks(spark, scratch, schema).orderBy("sheet_name", "sheet_row").collect()
+    assert [r["value"] for r in out] == [1, 2, 3]
+    assert [r["sheet_name"] for r in out] == ["First", "First", "Second"]
