@@ -1,7 +1,8 @@
 """Customer jobs: features at a snapshot, RFM scores and segments, and their reports.
 
-The feature table is written (or checkpointed) once and then read by every
-later stage, so the netting scan behind it runs once per job.
+The feature table is written once, as a table in the shared checkpoint
+folder, and read by every later stage, so the netting scan behind it runs
+once per job.
 """
 
 from __future__ import annotations
