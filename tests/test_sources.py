@@ -112,3 +112,26 @@ def test_sheets_union_in_sheet_then_row_order(spark, scratch):
     out = read_workbooks(spark, scratch, schema).orderBy("sheet_name", "sheet_row").collect()
     assert [r["value"] for r in out] == [1, 2, 3]
     assert [r["sheet_name"] for r in out] == ["First", "First", "Second"]
+
+
+def test_cells_and_rows_without_references_follow_position(spark, scratch):
+    from pyspark.sql import types as T
+
+    body = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+            '<row><c t="inlineStr"><is><t>a</t></is></c><c t="inlineStr"><is><t>b</t></is></c></row>'
+            '<row><c><v>1</v></c><c><v>2</v></c></row><row r="5"><c r="B5"><v>7</v></c></row>'
+            '</sheetData></worksheet>')
+    with zipfile.ZipFile(os.path.join(scratch, "plain.xlsx"), "w") as zf:
+        zf.writestr("xl/workbook.xml",
+                    '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+                    'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>'
+                    '<sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels",
+                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                    '<Relationship Id="rId1" Target="worksheets/s.xml" Type="ws"/></Relationships>')
+        zf.writestr("xl/worksheets/s.xml", body)
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType()),
+                           T.StructField("source_file", T.StringType()), T.StructField("sheet_name", T.StringType()),
+                           T.StructField("sheet_row", T.LongType())])
+    out = [(r["a"], r["b"], r["sheet_row"]) for r in read_workbooks(spark, scratch, schema).orderBy("sheet_row").collect()]
+    assert out == [(1, 2, 2), (None, 7, 5)]
