@@ -244,7 +244,9 @@ def duplicate_ids(raw_deals: DataFrame) -> DataFrame:
     """Rows, distinct ids (null counting as one value) and the repeats beyond the first."""
     row = raw_deals.agg(
         F.count(F.lit(1)).alias("rows"),
-        (F.count_distinct("opportunity_id") + F.max(F.col("opportunity_id").isNull().cast("int"))).alias("distinct_ids"),
+        (
+            F.count_distinct("opportunity_id") + F.max(F.col("opportunity_id").isNull().cast("int"))
+        ).alias("distinct_ids"),
     )
     return row.select(
         F.col("rows").cast("bigint"), F.col("distinct_ids").cast("bigint"),

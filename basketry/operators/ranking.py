@@ -109,7 +109,9 @@ def top_share(df: DataFrame, value_col: str, fractions: Sequence[float]) -> Data
     usable = df.filter(_usable(F.col(value_col).cast("double")))
     n = usable.agg(F.count(F.lit(1)).alias("customers"))
     ks = n.select("customers", *[
-        F.greatest(F.lit(1), F.bround(F.col("customers").cast("double") * F.lit(float(p)), 0).cast("bigint")).alias(f"k_{i}")
+        F.greatest(
+            F.lit(1), F.bround(F.col("customers").cast("double") * F.lit(float(p)), 0).cast("bigint")
+        ).alias(f"k_{i}")
         for i, p in enumerate(fractions)
     ])
     ranks = value_ranks(usable, [], value_col, descending=True)

@@ -24,7 +24,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType, declared, exempt=(), table="table") -> DataFrame:
+def read_declared(
+    spark: SparkSession, path: str, schema: T.StructType, declared, exempt=(), table="table"
+) -> DataFrame:
     """Read with a declared schema after checking the stored column set.
 
     The check reads only the file footer.  When the stored types are the
