@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.encoding import tokenizer_path
 from basketry.llm.packing import pack_documents
+from basketry.llm.simhash import near_copy_groups
 from basketry.llm.token_counts import count_tokens
 from basketry.llm.token_files import ids_crc32, read_token_index, write_token_file
 from basketry.session import run_folder
@@ -45,3 +46,10 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     pieces = pack_documents(docs, tokenizer_path("word_bpe_49k.json"), END_ID, length=2048)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id among its near-copies' near-copies."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    groups = near_copy_groups(docs, shingle=3, max_bits=2)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
