@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.encoding import tokenizer_path
 from basketry.llm.packing import pack_documents
+from basketry.llm.repetition import judge_repetition
 from basketry.llm.simhash import near_copy_groups
 from basketry.llm.token_counts import count_tokens
 from basketry.llm.token_files import ids_crc32, read_token_index, write_token_file
@@ -53,3 +54,8 @@ def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     groups = near_copy_groups(docs, shingle=3, max_bits=2)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repetition measures of every document, and whether the quality rules keep it."""
+    return judge_repetition(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
