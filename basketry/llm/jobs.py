@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.encoding import tokenizer_path
+from basketry.llm.license_scan import scan_licenses
 from basketry.llm.packing import pack_documents
+from basketry.llm.quality_model import learn_quality, score_quality
 from basketry.llm.repetition import judge_repetition
 from basketry.llm.simhash import near_copy_groups
 from basketry.llm.token_counts import count_tokens
 from basketry.llm.token_files import ids_crc32, read_token_index, write_token_file
+from basketry.llm.url_rules import judge_urls
 from basketry.session import run_folder
 
 #: The id that ends each document in token files and training sequences.
@@ -59,3 +62,28 @@ def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repetition measures of every document, and whether the quality rules keep it."""
     return judge_repetition(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, by a model that a quarter of the ids (``held_out``) took no part in."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = learn_quality(docs, labels.filter(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+#: Hosts and paths that pages may or may not come from.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's address."""
+    rows = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(v).alias("verdict")) for r, v in URL_RULES.items()])
+    rules = spark.range(1).select(F.inline(rows))
+    return judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licenses(_table(spark, tables_dir, "documents").select("doc_id", "text"))

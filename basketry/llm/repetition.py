@@ -100,7 +100,7 @@ def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
     share = lambda part: part / np.maximum(word_chars, 1)
     excess = np.zeros(n)
     for size, most in MAX_NGRAM_SHARE.items():
-        excess = np.maximum(excess, share(total(owner, np.diff(before) * repeated(size))) / most)
+        excess = np.maximum(excess, share(total(owner, np.diff(before) * repeated(size, False))) / most)
     return {
         "n_words": total(owner), "word_chars": word_chars, "n_symbols": total(owner_of(np.flatnonzero(_SYMBOL[data]))),
         "n_dup_lines": total(line_owner[later]), "n_repeat_words": total(owner[repeated(3, True)]),
