@@ -7,9 +7,10 @@ and ``pages`` (page_id, url, html).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.decontamination import add_leaks
 from basketry.llm.encoding import tokenizer_path
 from basketry.llm.license_scan import scan_licenses
 from basketry.llm.packing import pack_documents
@@ -29,6 +30,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document's label is kept apart for testing: a quarter of the ids, by their checksum."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and byte-level BPE tokens of every document, and whether it exceeds 1024 tokens."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -68,9 +74,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, by a model that a quarter of the ids (``held_out``) took no part in."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    model = learn_quality(docs, labels.filter(~held_out))
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    model = learn_quality(docs, labels.filter(~held_out()))
+    return score_quality(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 #: Hosts and paths that pages may or may not come from.
@@ -87,3 +92,10 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return scan_licenses(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, with the place and the edits between them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    leaks = add_leaks(docs, _table(spark, tables_dir, "benchmark"))
+    return leaks.select("doc_id", F.inline("leaks")).withColumnsRenamed({"start": "first_word"})

@@ -15,31 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.rolling import FACTOR, HashedWords, byte_flags, mixed, text_groups
+
 #: Largest share of a document's word characters inside word n-grams that it has had before, by n.
 MAX_NGRAM_SHARE = {5: 0.15, 7: 0.13, 10: 0.10}
 #: Largest share inside lines equal to an earlier line.
 MAX_LINE_SHARE = 0.20
 MIN_WORDS = 50
 SYMBOLS = b"#*$%&|<>"
-GROUP_BYTES = 2_000_000
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _TYPE = "struct<" + ",".join(f"{c}:bigint" for c in _COUNTS) + ",line_share:double,ngram_excess:double>"
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _flags(characters: bytes) -> np.ndarray:
-    flags = np.zeros(256, bool)
-    flags[list(characters)] = True
-    return flags
-
-
-_BLANK, _SYMBOL = _flags(b" \t\n\x0b\x0c\r"), _flags(SYMBOLS)
-_VALUES = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 256, dtype=np.uint64)
-
-
-def _mixed(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return h ^ (h >> np.uint64(29))
+_BLANK, _SYMBOL = byte_flags(b" \t\n\x0b\x0c\r"), byte_flags(SYMBOLS)
 
 
 def _found_again(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,21 +42,10 @@ def _found_again(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
     """The counts and shares of each UTF-8 text; all are 0 for a text without words."""
     n = len(texts)
-    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
-    gaps = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    owner_of = lambda at: np.searchsorted(gaps, at, side="right") - 1
+    found = HashedWords(texts, _BLANK)
+    data, start, end, owner, words = found.data, found.start, found.end, found.owner, found.hash
     total = lambda owner, what=None: np.bincount(owner, what, n).astype(np.int64)
-
-    edges = np.flatnonzero(np.diff(_BLANK[data], prepend=True, append=True))
-    start, end = edges[::2], edges[1::2]
-    owner = owner_of(start)
-    powers = np.full(len(data), _FACTOR)
-    inverse = np.full(len(data), np.uint64(pow(int(_FACTOR), -1, 1 << 64)))
-    powers[:1] = inverse[:1] = 1
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * np.cumprod(powers))))
-    inverse = np.cumprod(inverse)
     chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-    words = _mixed((sums[end] - sums[start]) * inverse[start])
     before = np.concatenate(([0], np.cumsum(chars[end] - chars[start])))
     word_chars = total(owner, np.diff(before))
 
@@ -78,9 +53,9 @@ def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
     begins = np.concatenate(([0], ends[:-1] + 1))[:len(ends)]
     first_word, next_word = np.searchsorted(start, begins), np.searchsorted(start, ends)
     real = next_word > first_word
-    line_owner = owner_of(begins[real])
-    lines = (sums[ends[real]] - sums[begins[real]]) * inverse[begins[real]]
-    _, later = _found_again(_mixed(lines) + _mixed(line_owner.astype(np.uint64) * _FACTOR))
+    line_owner = found.owner_of(begins[real])
+    lines = found.span_hash(begins[real], ends[real])
+    _, later = _found_again(lines + mixed(line_owner.astype(np.uint64) * FACTOR))
     line_chars = (before[next_word] - before[first_word])[real]
 
     def repeated(size: int, first_too: bool) -> np.ndarray:
@@ -89,12 +64,12 @@ def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
         if len(words) >= size:
             keys = np.zeros(len(words) - size + 1, np.uint64)
             for i in range(size):
-                keys = keys * _FACTOR + words[i:len(words) - size + 1 + i]
+                keys = keys * FACTOR + words[i:len(words) - size + 1 + i]
             inside = np.flatnonzero(owner[:len(keys)] == owner[size - 1:])
-            twice, later = _found_again(_mixed(keys[inside]) + _mixed(owner[inside].astype(np.uint64) * _FACTOR))
-            found = inside[twice if first_too else later]
-            covered[found] += 1
-            covered[found + size] -= 1
+            twice, later = _found_again(mixed(keys[inside]) + mixed(owner[inside].astype(np.uint64) * FACTOR))
+            again = inside[twice if first_too else later]
+            covered[again] += 1
+            covered[again + size] -= 1
         return np.cumsum(covered)[:-1] > 0
 
     share = lambda part: part / np.maximum(word_chars, 1)
@@ -102,24 +77,12 @@ def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
     for size, most in MAX_NGRAM_SHARE.items():
         excess = np.maximum(excess, share(total(owner, np.diff(before) * repeated(size, False))) / most)
     return {
-        "n_words": total(owner), "word_chars": word_chars, "n_symbols": total(owner_of(np.flatnonzero(_SYMBOL[data]))),
+        "n_words": total(owner), "word_chars": word_chars, "n_symbols": total(found.owner_of(np.flatnonzero(_SYMBOL[data]))),
         "n_dup_lines": total(line_owner[later]), "n_repeat_words": total(owner[repeated(3, True)]),
         "line_share": share(total(line_owner[later], line_chars[later])), "ngram_excess": excess,
     }
 
 
-def _groups(texts: list[bytes]) -> Iterator[list[bytes]]:
-    group, size = [], 0
-    for t in texts:
-        if group and size + len(t) > GROUP_BYTES:
-            yield group
-            group, size = [], 0
-        group.append(t)
-        size += len(t)
-    if group:
-        yield group
-
-
 def judge_repetition(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add repetition measures and the verdict ``kept`` to documents.
 
@@ -136,7 +99,7 @@ def judge_repetition(docs: DataFrame, text: str = "text") -> DataFrame:
     @F.arrow_udf(_TYPE)
     def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = [measure(group) for group in _groups(batch.cast(pa.binary()).to_pylist())]
+            found = [measure(group) for group in text_groups(batch.cast(pa.binary()).to_pylist())]
             yield pa.StructArray.from_arrays([pa.array(np.concatenate([f[k] for f in found])) for k in found[0]], list(found[0]))
 
     names = [*_COUNTS, "line_share", "ngram_excess"]
