@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.scan import ordered_scan
+from basketry.session import materialize
 
 #: Headers that describe the stored content or one connection; a 304 answer may not replace them.
 KEPT_HEADERS = ("connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive",
@@ -73,10 +74,14 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         "record_id", F.when(~differs, F.col("response_id")).alias("response_id"), F.when(differs, "changed").otherwise("resolved").alias("outcome")
     )
     revisits = captures.filter("kind = 'revisit'").select("record_id", "url", "captured_at", headers.alias("new")).dropDuplicates(["record_id"])
-    content = captures.filter(full).select(
-        F.col("record_id").alias("response_id"), "status", headers.alias("stored"), "payload"
-    ).dropDuplicates(["response_id"])
-    return revisits.join(matches, "record_id", "left").join(content, "response_id", "left").select(
+    content = materialize(captures.filter(full).select(
+        F.col("record_id").alias("source"), F.lit(True).alias("found"), "status", headers.alias("stored"), "payload"
+    ).dropDuplicates(["source"]), "archived-responses")
+    # Revisits without a response get keys of their own, so that they don't all meet in one task.
+    sought = revisits.join(matches, "record_id", "left").withColumns({
+        "source": F.coalesce("response_id", "record_id"), "found": F.col("response_id").isNotNull(),
+    })
+    return sought.join(content, ["source", "found"], "left").select(
         "record_id", "url", "captured_at", F.coalesce("outcome", F.lit("missing")).alias("outcome"), "response_id", "status",
-        F.when(F.col("response_id").isNotNull(), merge_headers(F.col("stored"), F.col("new"))).alias("headers"), "payload",
+        F.when(F.col("found"), merge_headers(F.col("stored"), F.col("new"))).alias("headers"), "payload",
     )
