@@ -9,6 +9,7 @@ from basketry.functions.columns import (
     quintile_from_rank,
     round_half_even_6,
     valid_purchase_flag,
+    whole_number,
     whole_number_text,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "quintile_from_rank",
     "round_half_even_6",
     "valid_purchase_flag",
+    "whole_number",
     "whole_number_text",
 ]

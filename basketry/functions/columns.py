@@ -99,3 +99,8 @@ def quintile_from_rank(below: str | Column, equal: str | Column, total: str | Co
     b, n, t = _col(below), _col(equal), _col(total)
     num = F.lit(5) * (F.lit(2) * b + n + F.lit(1)) + F.lit(2) * t - F.lit(1)
     return F.floor(num / (F.lit(2) * t)).cast("bigint")
+
+
+def whole_number(value: Column) -> Column:
+    """A double as a long; null if it is missing, has a fraction or doesn't fit."""
+    return F.when(value % 1 == 0, value.try_cast("bigint"))

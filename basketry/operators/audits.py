@@ -78,7 +78,9 @@ def overview_approx(raw: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     not grow with the number of distinct values.
     """
     def est(c: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("bigint")
+        # Sketches pass over empty text, which is a value like any other.
+        empty = F.coalesce(F.max((c == "").cast("int")), F.lit(0))
+        return (F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)) + empty).cast("bigint")
 
     return raw.agg(
         F.min("invoice_date").alias("first_invoice_date"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.errors import ContractError
-from basketry.functions import nan_to_null, quarter_label
+from basketry.functions import nan_to_null, quarter_label, whole_number
 from basketry.operators.contracts import (
     require_exact_columns,
     require_references,
@@ -102,9 +102,9 @@ def prepare_accounts(raw: DataFrame, validate: bool = True) -> DataFrame:
     typed = raw.select(
         F.col("account").cast("string"),
         F.col("sector").cast("string"),
-        (nan_to_null(F.col("year_established").cast("double"))).try_cast("bigint").alias("year_established"),
+        whole_number(F.col("year_established").cast("double")).alias("year_established"),
         nan_to_null(F.col("revenue").cast("double")).alias("revenue"),
-        (nan_to_null(F.col("employees").cast("double"))).try_cast("bigint").alias("employees"),
+        whole_number(F.col("employees").cast("double")).alias("employees"),
         F.col("office_location").cast("string"),
         F.col("subsidiary_of").cast("string"),
     )
@@ -245,7 +245,8 @@ def duplicate_ids(raw_deals: DataFrame) -> DataFrame:
     row = raw_deals.agg(
         F.count(F.lit(1)).alias("rows"),
         (
-            F.count_distinct("opportunity_id") + F.max(F.col("opportunity_id").isNull().cast("int"))
+            F.count_distinct("opportunity_id")
+            + F.coalesce(F.max(F.col("opportunity_id").isNull().cast("int")), F.lit(0))
         ).alias("distinct_ids"),
     )
     return row.select(
@@ -326,15 +327,19 @@ def quarter_outcomes(raw_deals: DataFrame) -> DataFrame:
 
 
 
-def agent_win_rates(enriched: DataFrame) -> DataFrame:
-    """Deals, closed and won counts, win rate and won value per sales agent and team."""
+def agent_win_rates(deals: DataFrame, sales_teams: DataFrame) -> DataFrame:
+    """Deals, closed and won counts, win rate and won value per sales agent, with the agent's team.
+
+    Deals are summed up per agent before the join.  The team columns of an agent
+    that the team table doesn't name are null.
+    """
     won = F.col("is_won") == F.lit(True)
-    per = enriched.groupBy("sales_agent", "manager", "regional_office").agg(
+    per = deals.groupBy("sales_agent").agg(
         F.count(F.lit(1)).cast("bigint").alias("deals"),
         F.count_if("is_closed").cast("bigint").alias("closed"),
         F.count_if(won).cast("bigint").alias("won"),
         F.coalesce(F.sum(F.when(won, F.col("close_value"))), F.lit(0.0)).alias("won_value"),
     )
-    return per.withColumn(
+    return per.join(sales_teams, "sales_agent", "left").withColumn(
         "win_rate", F.try_divide(F.col("won").cast("double"), F.col("closed").cast("double"))
     ).select("sales_agent", "manager", "regional_office", "deals", "closed", "won", "win_rate", "won_value")

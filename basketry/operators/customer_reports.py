@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.ranking import exact_percentiles, long_metrics, top_share
@@ -233,24 +233,19 @@ def product_return_rates(netted: DataFrame) -> DataFrame:
 def cohort_retention(transactions: DataFrame) -> DataFrame:
     """Customers of each first-purchase month who buy again k months later.
 
-    Valid purchases are first reduced to distinct (customer, month) pairs with
-    partial aggregation, so a customer holding many lines contributes at most
-    one row per month before the join with its cohort month.
+    One aggregation collects each customer's distinct purchase months, at most
+    one per month of history; all else follows from these.
     """
-    months = transactions.filter(F.col("is_valid_purchase") & F.col("invoice_date").isNotNull()).select(
-        "customer_id", F.to_date(F.date_trunc("month", "invoice_date")).alias("month")
-    ).distinct()
-    cohorts = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    active = months.join(cohorts, "customer_id").withColumn(
-        "months_since", F.months_between("month", "cohort_month").cast("bigint")
+    month = F.to_date(F.date_trunc("month", "invoice_date"))
+    months = transactions.filter(F.col("is_valid_purchase") & F.col("invoice_date").isNotNull()).groupBy("customer_id").agg(
+        F.collect_set(month).alias("months")
     )
-    counts = active.groupBy("cohort_month", "months_since").agg(
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    counts = active.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("bigint").alias("months_since")).agg(
         F.count(F.lit(1)).cast("bigint").alias("active_customers")
     )
-    sizes = counts.filter(F.col("months_since") == 0).select(
-        "cohort_month", F.col("active_customers").alias("cohort_size")
-    )
-    return counts.join(sizes, "cohort_month").select(
+    first = F.when(F.col("months_since") == 0, F.col("active_customers"))
+    return counts.withColumn("cohort_size", F.max(first).over(Window.partitionBy("cohort_month"))).select(
         "cohort_month", "months_since", "active_customers", "cohort_size",
         (F.lit(100.0) * F.col("active_customers") / F.col("cohort_size").cast("double")).alias("retention_pct"),
     ).orderBy("cohort_month", "months_since")

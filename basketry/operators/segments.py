@@ -23,14 +23,14 @@ SEGMENT_LABELS = (
 
 # One recommended commercial action per segment, in the same order.
 SEGMENT_ACTIONS = (
-    "Retain with premium service, early access and account management",
-    "Onboard with a welcome journey that leads to a second order",
-    "Reward loyalty with a points programme and personal thanks",
-    "Raise purchase frequency with tailored bundles and reminders",
-    "Develop with cross-sell offers matched to past purchases",
-    "Win back with a time-limited offer before the customer lapses",
-    "Reactivate with a low-cost campaign or let go from paid channels",
-    "Nurture with the regular newsletter and seasonal promotions",
+    "Ask for product reviews and send samples of the coming range",
+    "Write two weeks after the latest invoice on how to reorder",
+    "Suggest a standing order for the products bought most often",
+    "Let a sales representative call before the next large order is due",
+    "Show what buyers of the same products put in their baskets",
+    "Phone within a week to ask why orders have stopped",
+    "Post one more catalogue, then take off the mailing list",
+    "Wait for the next snapshot and spend nothing extra until then",
 )
 
 METRICS = ("recency_days", "order_count", "total_spend")

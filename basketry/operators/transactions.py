@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.errors import ContractError
-from basketry.functions import cancellation_flag, nan_to_null, valid_purchase_flag
+from basketry.functions import cancellation_flag, nan_to_null, valid_purchase_flag, whole_number
 from basketry.operators.contracts import require_exact_columns
 from basketry.schemas import (
     PROVENANCE_COLUMNS,
@@ -56,7 +56,7 @@ def _typed_columns(df: DataFrame) -> dict[str, tuple[Column, Column]]:
     if isinstance(_dtype(df, "quantity"), integral):
         q_typed = q.cast("bigint")
     else:
-        q_typed = (nan_to_null(as_double("quantity"))).try_cast("bigint")
+        q_typed = whole_number(as_double("quantity"))
     out["quantity"] = (q_typed, q_typed.isNull())
 
     d = F.col("invoice_date")
@@ -74,18 +74,17 @@ def _typed_columns(df: DataFrame) -> dict[str, tuple[Column, Column]]:
 
     c_raw = as_double("customer_id")
     c_num = nan_to_null(c_raw)
-    c_bad = (F.col("customer_id").isNotNull() & c_raw.isNull()) | (
-        c_num.isNotNull() & ((c_num != F.floor(c_num)) | (F.abs(c_num) > F.lit(9.0e15)))
-    )
-    out["customer_id"] = (F.when(~c_bad, c_num.cast("bigint").cast("string")), F.coalesce(c_bad, F.lit(False)))
+    whole = F.when(c_num % 1 == 0, c_num.try_cast("decimal(38,0)"))
+    c_bad = (F.col("customer_id").isNotNull() & c_raw.isNull()) | (c_num.isNotNull() & whole.isNull())
+    out["customer_id"] = (whole.cast("string"), F.coalesce(c_bad, F.lit(False)))
     return out
 
 
 def cast_retail_types(renamed: DataFrame, validate: bool = True) -> DataFrame:
     """Cast renamed lines to fixed types; customer ids become whole-number text.
 
-    With ``validate`` one aggregation counts failed casts, null quantities and
-    fractional customer ids, and any count above zero fails the job.
+    With ``validate`` one aggregation counts failed casts, quantities that are null or
+    have a fraction, and fractional customer ids, and any count above zero fails the job.
     """
     typed = _typed_columns(renamed)
     if validate:

@@ -88,14 +88,14 @@ def crm_sales_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct product, agent and account values of typed deals missing from their tables."""
-    typed = typed_crm(spark, tables_dir)
-    return crm.unmatched_report(typed["deals"], typed)
+    raw = raw_crm(spark, tables_dir)
+    return crm.unmatched_report(crm.prepare_deals(raw["deals"]), raw)
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reference column: unmatched distinct values, deal rows carrying them, and whether it passes."""
-    typed = typed_crm(spark, tables_dir)
-    return crm.foreign_key_report(typed["deals"], typed)
+    raw = raw_crm(spark, tables_dir)
+    return crm.foreign_key_report(crm.prepare_deals(raw["deals"]), raw)
 
 
 def crm_key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +172,6 @@ def crm_quarter_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agent_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Win rates per sales agent over the validated, enriched opportunities."""
-    typed = typed_crm(spark, tables_dir)
-    enriched = crm.enrich_opportunities(typed["deals"], typed["accounts"], typed["products"], typed["sales_agents"])
-    return crm.agent_win_rates(enriched)
+    """Win rates per sales agent over the typed deals, with each agent's manager and office."""
+    raw = raw_crm(spark, tables_dir)
+    return crm.agent_win_rates(crm.prepare_deals(raw["deals"]), crm.prepare_sales_teams(raw["sales_agents"]))

@@ -1,80 +1,45 @@
 """Streaming ingestion of raw retail lines into the transactions table.
 
-Lines arrive as Parquet files in any order and batch split.  Each micro-batch
-is typed and deduplicated, then merged into the transactions table, which is
-partitioned by invoice month.  Copies share every business column, so a copy
-always lands in the same month: a batch only rewrites the months it touches.
-
-Merge per batch ``n``:
-
-1. Take the months present in the batch, read those partitions of the table,
-   union the batch lines and keep, per distinct line, the copy first in
-   source order.  Write the result to a staging folder for batch ``n`` and
-   then a marker.
-2. Overwrite the touched month partitions from the staged result (dynamic
-   partition overwrite).
-
-Keeping the earliest copy is idempotent, so replaying a batch after a
-failure gives the same table; a batch whose staging is complete is re-applied
-from staging instead of recomputed.  Structured Streaming replays only the
-last batch whose commit was not recorded, so staging is never older than the
-table.  The stream's checkpoint records which input files were processed, so
-a restart resumes where it stopped.
+Lines arrive as Parquet files in any order and batch split.  Each micro-batch is
+typed, reduced to distinct lines and appended; nothing stored is rewritten, so
+a batch writes as much as it brings.  ``read_transactions`` keeps, per distinct
+line, the copy first in source order.  That makes the table the same however
+often a line was appended: by copies in several batches, by a batch replayed after
+a failure, or by a stream started anew on the same folder.
+
+``compact_transactions`` writes the kept lines to a new table folder, from which a
+restarted stream can go on when many appended copies make reading slow.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from basketry.operators import transactions as tx
 from basketry.schemas import RETAIL_RAW_SCHEMA, TRANSACTIONS_SCHEMA
 
-MONTH = "invoice_month"
+LINE_COLUMNS = [c for c in TRANSACTIONS_SCHEMA.fieldNames() if c not in tx.FLAG_NAMES]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
+def _stored_lines(spark: SparkSession, table_path: str) -> DataFrame:
+    return tx.remove_exact_copies(spark.read.parquet(f"{table_path}/lines").select(*LINE_COLUMNS))
 
 
 def read_transactions(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged transactions table, without its partition column."""
-    return spark.read.parquet(f"{table_path}/data").select(*TRANSACTIONS_SCHEMA.fieldNames())
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Merge one micro-batch of raw lines into the month-partitioned table (see module docstring)."""
-    staged = f"{table_path}/_staging/batch={batch_id}"
-    marker = f"{table_path}/_staging/done={batch_id}"
-    data = f"{table_path}/data"
-    if not _exists(spark, marker):
-        typed = tx.cast_retail_types(tx.rename_retail_columns(batch))
-        lines = tx.remove_exact_copies(typed).withColumn(MONTH, F.date_trunc("month", "invoice_date"))
-        months = [r[MONTH] for r in lines.select(MONTH).distinct().collect()]
-        candidates = lines
-        if _exists(spark, data):
-            known = [m for m in months if m is not None]
-            touched = F.col(MONTH).isin(known) if known else F.lit(False)
-            if any(m is None for m in months):
-                touched = touched | F.col(MONTH).isNull()
-            current = spark.read.parquet(data).filter(touched).select(*TRANSACTIONS_SCHEMA.fieldNames()[:8],
-                                                                     "source_file", "sheet_name", "sheet_row")
-            candidates = current.unionByName(lines.drop(MONTH))
-        merged = tx.add_line_flags(tx.remove_exact_copies(candidates.select(
-            *[c for c in TRANSACTIONS_SCHEMA.fieldNames() if c not in tx.FLAG_NAMES]
-        )))
-        merged.withColumn(MONTH, F.date_trunc("month", "invoice_date")).write.mode("overwrite").parquet(staged)
-        spark.range(1).write.mode("overwrite").parquet(marker)
-    (
-        spark.read.parquet(staged).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(data)
-    )
+    """The transactions table: distinct lines with their flags."""
+    return tx.add_line_flags(_stored_lines(spark, table_path)).select(*TRANSACTIONS_SCHEMA.fieldNames())
+
+
+def compact_transactions(spark: SparkSession, table_path: str, new_table_path: str) -> None:
+    """Write the distinct lines of a table to a new one; the old table stays as it is."""
+    _stored_lines(spark, table_path).write.parquet(f"{new_table_path}/lines")
+
+
+def append_batch(batch: DataFrame, table_path: str) -> None:
+    """Type one micro-batch of raw lines and append its distinct lines."""
+    lines = tx.remove_exact_copies(tx.cast_retail_types(tx.rename_retail_columns(batch)))
+    lines.select(*LINE_COLUMNS).write.mode("append").parquet(f"{table_path}/lines")
 
 
 def start_transactions_stream(
@@ -93,9 +58,8 @@ def start_transactions_stream(
     reader = spark.readStream.schema(RETAIL_RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source_dir)
     writer = (
-        lines.writeStream.foreachBatch(lambda df, n: merge_batch(spark, df, n, table_path))
+        reader.parquet(source_dir).writeStream.foreachBatch(lambda df, _: append_batch(df, table_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from basketry.operators.audits import quality_counts
 from basketry.operators.transactions import prepare_transactions
 from basketry.streaming.quality import current_counters, start_quality_stream
-from basketry.streaming.transactions import read_transactions, start_transactions_stream
+from basketry.streaming.transactions import compact_transactions, read_transactions, start_transactions_stream
 from lines import RAW_COLUMNS
 from frames import rows_match
 import datetime as dt
@@ -53,22 +53,16 @@ def test_quality_stream_counts_each_row_once(spark, scratch):
     assert got["excess_copies"] == 3
 
 
-def test_replayed_batches_change_nothing(spark, scratch):
-    from basketry.streaming.quality import _tagged, write_increments
-    from basketry.streaming.transactions import merge_batch
-
-    batches = [spark.createDataFrame(rows, RAW_COLUMNS) for rows in raw_rows()]
-    table = os.path.join(scratch, "table")
-    for n, b in enumerate(batches):
-        merge_batch(spark, b, n, table)
-    before = sorted(map(tuple, read_transactions(spark, table).collect()), key=str)
-    # A restart replays only the last batch whose commit was not recorded.
-    merge_batch(spark, batches[2], 2, table)
-    merge_batch(spark, batches[2], 2, table)
-    assert sorted(map(tuple, read_transactions(spark, table).collect()), key=str) == before
-
-    counters = os.path.join(scratch, "counters")
-    write_increments(_tagged(batches[0], "row"), 0, counters)
-    first = current_counters(spark, counters).first().asDict()
-    write_increments(_tagged(batches[0], "row"), 0, counters)
-    assert current_counters(spark, counters).first().asDict() == first
+def test_new_checkpoint_on_existing_output_changes_nothing(spark, scratch):
+    src, table, counters = (os.path.join(scratch, p) for p in ("src", "table", "counters"))
+    _feed(spark, raw_rows(), src)
+    everything = spark.createDataFrame([r for b in raw_rows() for r in b], RAW_COLUMNS)
+    for run in ("first", "second"):
+        start_transactions_stream(spark, src, table, f"{scratch}/t-{run}", max_files_per_trigger=1).awaitTermination()
+        start_quality_stream(spark, src, counters, f"{scratch}/q-{run}", max_files_per_trigger=2).awaitTermination()
+        expected = [tuple(r) for r in prepare_transactions(everything).collect()]
+        assert rows_match([tuple(r) for r in read_transactions(spark, table).collect()], expected) is None
+        assert current_counters(spark, counters).first() == quality_counts(everything).first()
+    compact_transactions(spark, table, f"{scratch}/compact")
+    assert rows_match([tuple(r) for r in read_transactions(spark, f"{scratch}/compact").collect()], expected) is None
+    assert spark.read.parquet(f"{scratch}/compact/lines").count() == len(expected)
