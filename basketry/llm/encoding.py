@@ -15,7 +15,9 @@ from basketry.llm.pieces import Pieces, cut_long, is_plain, scan_pieces
 
 #: Characters scanned at once, and pieces a worker remembers; both bound memory.
 GROUP_CHARS = 1_000_000
-MAX_CACHED = 400_000
+MAX_CACHED = 600_000
+#: Pieces handed to the library as one text.
+TOGETHER = 200
 
 
 def tokenizer_path(name: str) -> str:
@@ -46,6 +48,11 @@ class PieceEncoder:
         if kind not in ("ByteLevel", "Sequence"):
             raise ValueError(f"no split rules for tokenizers with a {kind} pre-tokenizer")
         self.spaced = kind == "ByteLevel"
+        # With a suffix on every piece's last token, pieces can be encoded together and told apart.
+        suffix = described["model"]["end_of_word_suffix"]
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -58,15 +65,24 @@ class PieceEncoder:
     def encode_whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all these pieces in a row, and how many each has."""
+        together = not self.spaced and self.is_last.any()
+        texts = [" ".join(pieces[a:a + TOGETHER]) for a in range(0, len(pieces), TOGETHER)] if together else pieces
+        encoded = self.encode_whole(texts)
+        ids = np.array([i for e in encoded for i in e], np.uint32)
+        if together:
+            return ids, np.diff(np.flatnonzero(self.is_last[ids]), prepend=-1)
+        return ids, np.fromiter(map(len, encoded), np.int64, len(encoded))
+
     def _learn(self, hashes: list[int], pieces: list[str]) -> None:
-        encoded = self.encode_whole(pieces)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        first, total = len(self.rows), int(lengths.sum())
+        ids, lengths = self._encode_pieces(pieces)
+        first, total = len(self.rows), len(ids)
         while first + len(pieces) > len(self.start):
             self.start, self.length = (np.concatenate((a, np.zeros_like(a))) for a in (self.start, self.length))
         while self.used + total > len(self.ids):
             self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        self.ids[self.used:self.used + total] = [i for e in encoded for i in e]
+        self.ids[self.used:self.used + total] = ids
         self.length[first:first + len(pieces)] = lengths
         self.start[first:first + len(pieces)] = self.used + np.cumsum(lengths) - lengths
         self.used += total
@@ -81,7 +97,7 @@ class PieceEncoder:
         keys = hashes.tolist()
         unknown = [i for i, h in enumerate(keys) if h not in self.rows]
         if unknown:
-            self._learn([keys[i] for i in unknown], [pieces.text(numbers[first[i]]) for i in unknown])
+            self._learn([keys[i] for i in unknown], pieces.texts(numbers[first[unknown]]))
         return np.fromiter(map(self.rows.__getitem__, keys), np.int64, len(keys))[inverse]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:

@@ -84,8 +84,10 @@ class Pieces:
     def __init__(self, codes, start, end, hashes, owner):
         self.codes, self.start, self.end, self.hash, self.owner = codes, start, end, hashes, owner
 
-    def text(self, i: int) -> str:
-        return self.codes[self.start[i]:self.end[i]].tobytes().decode("utf-32-le")
+    def texts(self, which: np.ndarray) -> list[str]:
+        """The pieces with these numbers, as text."""
+        whole = self.codes.tobytes().decode("utf-32-le") if len(which) else ""
+        return [whole[a:b] for a, b in zip(self.start[which].tolist(), self.end[which].tolist(), strict=True)]
 
 
 def scan_pieces(texts: list[str], spaced: bool) -> Pieces:

@@ -36,7 +36,7 @@ def frequent_pieces(docs: DataFrame, text: str, tokenizer, limit: int) -> list[s
                 pieces = scan_pieces(parts, encoder.spaced)
                 _, first, counts = np.unique(pieces.hash, return_index=True, return_counts=True)
                 often = counts >= OFTEN
-                found = [pieces.text(i) for i in first[often]]
+                found = pieces.texts(first[often])
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(counts[often])], ["piece", "n"])
 
     counted = docs.select(F.coalesce(text, F.lit(""))).mapInArrow(count, "piece string, n bigint")

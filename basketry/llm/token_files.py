@@ -41,20 +41,28 @@ def _place(out: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
     out[at[:, None] + np.arange(rows.shape[1])] = rows
 
 
-def pack_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The blocks of these ids and the byte at which each starts."""
+def pack_blocks(texts: list[np.ndarray]) -> tuple[list[bytes], list[np.ndarray]]:
+    """For the ids of each text its blocks, and the bytes at which they start."""
+    counts = np.array([-(-len(ids) // BLOCK) for ids in texts], np.int64)
+    values = np.concatenate([np.empty(0, np.uint32), *(
+        np.pad(ids, (0, n * BLOCK - len(ids)), mode="edge") for ids, n in zip(texts, counts, strict=True) if n
+    )]).reshape(-1, BLOCK)
     packed, starts, size = [], [np.empty(0, np.int64)], 0
-    for a in range(0, len(ids), BLOCK * _BATCH_BLOCKS):
-        data, own = _pack(ids[a:a + BLOCK * _BATCH_BLOCKS])
+    for a in range(0, len(values), _BATCH_BLOCKS):
+        data, own = _pack(values[a:a + _BATCH_BLOCKS])
         packed.append(data.tobytes())
         starts.append(own + size)
         size += len(data)
-    return b"".join(packed), np.concatenate(starts)
+    data, edges = b"".join(packed), np.concatenate((*starts, [size]))
+    last = np.cumsum(counts)
+    return (
+        [data[edges[b - n]:edges[b]] for b, n in zip(last, counts, strict=True)],
+        [edges[b - n:b] - edges[b - n] for b, n in zip(last, counts, strict=True)],
+    )
 
 
-def _pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    n = -(-len(ids) // BLOCK)
-    values = np.pad(ids.astype(np.uint32), (0, n * BLOCK - len(ids)), mode="edge").reshape(n, BLOCK)
+def _pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    n = len(values)
     low = values.min(1)
     values = values - low[:, None]
     bits = np.frexp(values.astype(np.float64))[1].astype(np.uint8)
@@ -78,11 +86,16 @@ def _pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, starts
 
 
-def unpack_blocks(blocks: bytes, starts: np.ndarray, n_tokens: int) -> np.ndarray:
-    """The ids that ``pack_blocks`` packed."""
-    return np.concatenate([np.empty(0, np.uint32), *(
-        _unpack(np.frombuffer(blocks, np.uint8), starts[a:a + _BATCH_BLOCKS]) for a in range(0, len(starts), _BATCH_BLOCKS)
-    )])[:n_tokens]
+def unpack_blocks(blocks: list[bytes], starts: list[np.ndarray], counts: list[int]) -> list[np.ndarray]:
+    """The ids of each text that ``pack_blocks`` packed; ``counts``: how many."""
+    offsets = np.cumsum([0, *map(len, blocks)])
+    data = np.frombuffer(b"".join(blocks), np.uint8)
+    places = np.concatenate([np.empty(0, np.int64), *(s + a for s, a in zip(starts, offsets, strict=False))])
+    ids = np.concatenate([np.empty(0, np.uint32), *(
+        _unpack(data, places[a:a + _BATCH_BLOCKS]) for a in range(0, len(places), _BATCH_BLOCKS)
+    )])
+    first = BLOCK * np.cumsum([0, *map(len, starts)])
+    return [ids[a:a + n] for a, n in zip(first, counts, strict=False)]
 
 
 def _unpack(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -121,12 +134,12 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
         for whole in batches:
             for batch in (whole.slice(a, 1000) for a in range(0, whole.num_rows, 1000)):
                 ids = [np.concatenate((x, tail)) for x in encoder.encode(batch.column(1).to_pylist())]
-                packed = [pack_blocks(x) for x in ids]
+                blocks, starts = pack_blocks(ids)
                 counts = np.fromiter(map(len, ids), np.int64, len(ids))
                 ends = before + np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), pa.array([part] * len(ids), pa.int32()), pa.array(ends - counts), pa.array(counts),
-                    pa.array([p[0] for p in packed], pa.binary()), pa.array([p[1] for p in packed], pa.list_(pa.int32())),
+                    pa.array(blocks, pa.binary()), pa.array(starts, pa.list_(pa.int32())),
                 ], ["doc_id", "part", "start_in_part", "n_tokens", "blocks", "block_starts"])
                 before = int(ends[-1])
 
@@ -150,5 +163,9 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
 @F.arrow_udf(LongType())
 def ids_crc32(blocks: pa.Array, starts: pa.Array, counts: pa.Array) -> pa.Array:
     """The unsigned crc32 of a document's ids as little-endian 32-bit integers, decoded from its blocks."""
-    rows = zip(blocks.to_pylist(), starts, counts.to_pylist(), strict=True)
-    return pa.array([zlib.crc32(unpack_blocks(b, np.array(s.values), n).astype("<u4").tobytes()) for b, s, n in rows], pa.int64())
+    found: list[int] = []
+    for a in range(0, len(blocks), 1000):
+        own = [np.array(s.values) for s in starts[a:a + 1000]]
+        texts = unpack_blocks(blocks[a:a + 1000].to_pylist(), own, counts[a:a + 1000].to_pylist())
+        found += [zlib.crc32(ids.astype("<u4").tobytes()) for ids in texts]
+    return pa.array(found, pa.int64())

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from basketry.llm.encoding import PieceEncoder, tokenizer_path
+from basketry.llm.encoding import tokenizer_path, worker_encoder
 from basketry.llm.packing import pack_documents
 from basketry.llm.token_counts import count_tokens
 from basketry.llm.token_files import BLOCK, ids_crc32, pack_blocks, read_token_index, unpack_blocks, write_token_file
@@ -33,7 +33,7 @@ def library_ids(name):
 @given(texts=st.lists(st.text(st.sampled_from("aZ'sStrevmdl 1\n\t.!\u00e9\u00df\u0416\u4e2d\u0300"), max_size=40), max_size=4))
 def test_pieces_encode_as_whole_texts(name, texts):
     with open(tokenizer_path(name), encoding="utf-8") as f:
-        encoder = PieceEncoder(f.read())
+        encoder = worker_encoder(f.read())
     assert [x.tolist() for x in encoder.encode(texts)] == encoder.encode_whole(texts)
 
 
@@ -43,14 +43,15 @@ def test_counts(spark):
                    for i, (t, ids) in enumerate(zip(TEXTS, library_ids(BYTES), strict=True))}
 
 
-@pytest.mark.parametrize("n", [0, 1, BLOCK - 1, BLOCK, BLOCK + 1, 5000])
 @pytest.mark.parametrize("largest", [0, 1, 300, 2**32 - 1])
-def test_blocks_round_trip(n, largest):
-    ids = np.random.default_rng(n).integers(0, largest, n, dtype=np.uint32, endpoint=True)
-    ids[::50] = largest
-    blocks, starts = pack_blocks(ids)
-    assert len(starts) == -(-n // BLOCK)
-    assert (unpack_blocks(blocks, starts, n) == ids).all()
+def test_blocks_round_trip(largest):
+    counts = [0, 1, BLOCK - 1, BLOCK, BLOCK + 1, 0, 5000]
+    texts = [np.random.default_rng(n).integers(0, largest, n, dtype=np.uint32, endpoint=True) for n in counts]
+    for ids in texts:
+        ids[::50] = largest
+    blocks, starts = pack_blocks(texts)
+    assert [len(s) for s in starts] == [-(-n // BLOCK) for n in counts]
+    assert [x.tolist() for x in unpack_blocks(blocks, starts, counts)] == [x.tolist() for x in texts]
 
 
 def crc(ids):
