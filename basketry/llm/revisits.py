@@ -16,6 +16,8 @@ from basketry.session import materialize
 #: Headers that describe the stored content or one connection; a 304 answer may not replace them.
 KEPT_HEADERS = ("connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive",
                 "proxy-authenticate", "te", "trailer", "transfer-encoding", "upgrade")
+#: Revisits of one response that one task joins; so at most one response in this many captures is split.
+REVISITS_PER_TASK = 100_000
 HEADERS_TYPE = "array<struct<name:string,value:string>>"
 
 
@@ -70,18 +72,25 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         "page", "version", F.col("record_id").alias("response_id"), F.col("etag").alias("old_etag"), F.col("modified").alias("old_modified")
     )
     differs = F.coalesce(F.col("etag") != F.col("old_etag"), F.col("modified") != F.col("old_modified"), F.lit(False))
-    matches = numbered.filter("full = 0").join(responses, ["page", "version"]).select(
+    matches = materialize(numbered.filter("full = 0").join(responses, ["page", "version"]).select(
         "record_id", F.when(~differs, F.col("response_id")).alias("response_id"), F.when(differs, "changed").otherwise("resolved").alias("outcome")
-    )
+    ), "revisit-matches")
     revisits = captures.filter("kind = 'revisit'").select("record_id", "url", "captured_at", headers.alias("new")).dropDuplicates(["record_id"])
-    content = materialize(captures.filter(full).select(
-        F.col("record_id").alias("source"), F.lit(True).alias("found"), "status", headers.alias("stored"), "payload"
-    ).dropDuplicates(["source"]), "archived-responses")
+    # A response with very many revisits is joined in parts, on several tasks; there are few such responses.
+    parts = matches.groupBy("response_id").agg((F.count("record_id") / REVISITS_PER_TASK).cast("int").alias("more"))
+    parts = F.broadcast(parts.filter("more > 0 and response_id is not null").withColumnRenamed("response_id", "source"))
+    more = F.coalesce("more", F.lit(0))
+    content = captures.filter(full).select(
+        F.col("record_id").alias("source"), "status", headers.alias("stored"), "payload"
+    ).join(parts, "source", "left").withColumn("part", F.explode(F.sequence(F.lit(0), more))).drop("more")
+    content = content.dropDuplicates(["source", "part"])
     # Revisits without a response get keys of their own, so that they don't all meet in one task.
-    sought = revisits.join(matches, "record_id", "left").withColumns({
-        "source": F.coalesce("response_id", "record_id"), "found": F.col("response_id").isNotNull(),
-    })
-    return sought.join(content, ["source", "found"], "left").select(
-        "record_id", "url", "captured_at", F.coalesce("outcome", F.lit("missing")).alias("outcome"), "response_id", "status",
-        F.when(F.col("found"), merge_headers(F.col("stored"), F.col("new"))).alias("headers"), "payload",
+    sought = revisits.join(matches, "record_id", "left").withColumn("source", F.coalesce("response_id", "record_id"))
+    sought = sought.join(parts, "source", "left").withColumn("part", F.pmod(F.hash("record_id"), more + 1)).drop("more")
+    found = F.col("response_id").isNotNull()
+    return sought.join(content, ["source", "part"], "left").select(
+        "record_id", "url", "captured_at", F.coalesce("outcome", F.lit("missing")).alias("outcome"), "response_id",
+        F.when(found, F.col("status")).alias("status"),
+        F.when(found, merge_headers(F.col("stored"), F.col("new"))).alias("headers"),
+        F.when(found, F.col("payload")).alias("payload"),
     )
