@@ -249,3 +249,22 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
         "cohort_month", "months_since", "active_customers", "cohort_size",
         (F.lit(100.0) * F.col("active_customers") / F.col("cohort_size").cast("double")).alias("retention_pct"),
     ).orderBy("cohort_month", "months_since")
+
+
+def segment_migration(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """How many scored customers moved from one segment to another between two snapshots, with their spend at both.
+
+    A customer without a row at one snapshot counts under ``none`` there, with a spend of 0.
+    """
+    def side(scored: DataFrame, segment: str, spend: str) -> DataFrame:
+        # Exact decimals, so that sums don't depend on the order of rows.
+        return scored.select("customer_id", F.col("segment").alias(segment), F.col("total_spend").cast("decimal(28,6)").alias(spend))
+
+    both = side(earlier, "from_segment", "earlier_spend").join(side(later, "to_segment", "later_spend"), "customer_id", "full")
+    moves = both.groupBy(*[F.coalesce(c, F.lit("none")).alias(c) for c in ("from_segment", "to_segment")]).agg(
+        F.count(F.lit(1)).alias("customers"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in ("earlier_spend", "later_spend")],
+    )
+    total = F.sum("customers").over(Window.partitionBy("from_segment"))
+    return moves.select("from_segment", "to_segment", "customers", (F.lit(100.0) * F.col("customers") / total).alias("from_share_pct"),
+                        "earlier_spend", "later_spend")

@@ -174,3 +174,8 @@ def product_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly cohort retention of buying customers over the transactions."""
     return reports.cohort_retention(prepared_transactions(spark, tables_dir))
+
+
+def segment_migration(spark: SparkSession, tables_dir: str, earlier: str = "2011-09-10", later: str = "2011-12-10") -> DataFrame:
+    """Customers who moved between segments from one snapshot to a later one, with their spend at both."""
+    return reports.segment_migration(scored_at(spark, tables_dir, earlier), scored_at(spark, tables_dir, later))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import crm as crm_operators
 from basketry.operators.audits import overview_approx
-from basketry.operators.customer_reports import cohort_retention
+from basketry.operators.customer_reports import cohort_retention, segment_migration
 from basketry.operators.segments import SEGMENT_ACTIONS
 from basketry.operators.transactions import cast_retail_types
 from basketry.plans import crm
@@ -84,6 +84,14 @@ def test_cohorts(spark):
         (jan, 0, 2, 2, 100.0), (jan, 2, 1, 2, 50.0), (feb, 0, 1, 1, 100.0), (feb, 1, 1, 1, 100.0)]
 
 
+def test_segment_migration(spark):
+    scored = "customer_id string, segment string, total_spend double"
+    earlier = spark.createDataFrame([("a", "S", 1.0), ("b", "S", 2.0), ("c", "T", 4.0)], scored)
+    later = spark.createDataFrame([("a", "S", 1.5), ("b", "T", 2.5), ("d", "T", 8.0)], scored)
+    assert rows(segment_migration(earlier, later)) == [
+        ("S", "S", 1, 50.0, 1.0, 1.5), ("S", "T", 1, 50.0, 2.0, 2.5), ("T", "none", 1, 100.0, 4.0, 0.0), ("none", "T", 1, 100.0, 0.0, 8.0)]
+
+
 def test_large_ids_and_fractions(spark):
     line = spark.sql("SELECT '1' invoice_id, 'P' stock_code, 'x' description, 2.0D quantity, timestamp_ntz'2020-01-01' invoice_date, "
                      "1D unit_price, 2e16D customer_id, 'X' country")
