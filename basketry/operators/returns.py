@@ -17,14 +17,17 @@ tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from basketry.functions import price_key
 from basketry.operators.scan import ordered_scan
 from basketry.schemas import PROVENANCE_COLUMNS
+from basketry.session import materialize
 
 MATCH_KEYS = ("customer_id", "stock_code", "_price_key")
 
@@ -70,3 +73,70 @@ def net_returns(
         F.col("line_total") * F.col("effective_quantity") / F.col("quantity"),
     ).otherwise(F.lit(0.0))
     return out.withColumn("effective_line_total", eff_total)
+
+
+def _matcher(line_type: pa.DataType):
+    """Pair the returns of sorted ``(units, line)`` rows, negative for returns, with the newest purchases still open."""
+    kind = pa.struct([("returned", line_type), ("purchased", line_type), ("units", pa.int64())])
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        purchases: list[list] = []
+        for batch in batches:
+            pairs = []
+            for units, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                if units > 0:
+                    purchases.append([units, line])
+                while units < 0:
+                    taken = min(-units, purchases[-1][0])
+                    pairs.append({"returned": line, "purchased": purchases[-1][1], "units": taken})
+                    units += taken
+                    purchases[-1][0] -= taken
+                    if not purchases[-1][0]:
+                        purchases.pop()
+            yield pa.RecordBatch.from_struct_array(pa.array(pairs, kind))
+
+    return match
+
+
+def match_returns(lines: DataFrame, num_chunks: int | None = None) -> DataFrame:
+    """Which purchase lines every return takes its units from, by the rule of ``net_returns``.
+
+    One row per return and purchase with the ``units`` taken, their ``matched_value`` and the
+    ``days_to_return``; units that match no purchase make one more row per return, its purchase columns null.
+
+    Running sums, which split hot keys, first tell how many units each purchase
+    loses and each return finds.  Lines without any drop out, and what is left of a key falls
+    into blocks in which all purchased units are returned.  Blocks are independent,
+    so a hot key spreads over tasks, and a task holds only the purchases open at one time.
+    """
+    details = ["customer_id", "stock_code", "invoice_id", *PROVENANCE_COLUMNS, "invoice_date", "line_total", "quantity"]
+    keyed = lines.filter(takes_part()).select(*details, "is_valid_purchase", price_key("line_total", "quantity").alias("_price_key"))
+    returned = keyed.filter("quantity < 0").select(*[F.col(k).alias(f"r{k}") for k in MATCH_KEYS]).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"r{k}")) for k in MATCH_KEYS]
+    netted = net_returns(keyed.join(returned, same, "left_semi"), num_chunks=num_chunks)
+
+    order = [F.col("invoice_date").asc_nulls_last(), *[F.col(c).asc_nulls_first() for c in PROVENANCE_COLUMNS]]
+    lost = F.when(F.col("quantity") > 0, F.col("quantity") - F.col("effective_quantity"))
+    scanned = ordered_scan(netted.withColumn("_d", -F.col("quantity")), MATCH_KEYS, order, "_d", "_run", "_peak", num_chunks)
+    unmatched = F.when(F.col("quantity") < 0, F.greatest(F.lit(0), F.col("_run") - F.col("_peak"))).otherwise(0)
+    line = F.struct(*details).alias("line")
+    found = materialize(scanned.select(
+        *MATCH_KEYS, *[c for c in ("invoice_date", *PROVENANCE_COLUMNS)], line, unmatched.cast("bigint").alias("unmatched"),
+        F.coalesce(lost, F.col("quantity") + unmatched).cast("bigint").alias("units"),
+    ).filter("units <> 0 or unmatched > 0"), "returned-units")
+
+    opened = ordered_scan(found.filter("units <> 0").drop("unmatched"), MATCH_KEYS, order, "units", "_open", num_chunks=num_chunks)
+    first = opened.withColumn("_first", (F.col("_open") == F.col("units")).cast("int")).drop("_open")
+    blocks = ordered_scan(first, MATCH_KEYS, order, "_first", "_block", num_chunks=num_chunks)
+    spread = blocks.repartition(*MATCH_KEYS, "_block").sortWithinPartitions(*MATCH_KEYS, "_block", *order).select("units", "line")
+    kind = found.schema["line"].dataType
+    pairs = spread.mapInArrow(_matcher(to_arrow_type(kind)), f"returned {kind.simpleString()}, purchased {kind.simpleString()}, units bigint")
+    alone = found.filter("unmatched > 0").select(
+        F.col("line").alias("returned"), F.lit(None).cast(kind).alias("purchased"), F.col("unmatched").alias("units")
+    )
+    sides = [F.col(f"{side}ed.{c}").alias(f"{side}_{c}") for side in ("return", "purchas") for c in ("invoice_id", *PROVENANCE_COLUMNS)]
+    return pairs.unionByName(alone).select(
+        "returned.customer_id", "returned.stock_code", *sides, "units",
+        (F.col("purchased.line_total") * F.col("units") / F.col("purchased.quantity")).alias("matched_value"),
+        F.datediff("returned.invoice_date", "purchased.invoice_date").cast("bigint").alias("days_to_return"),
+    ).withColumnsRenamed({f"purchas_{c}": f"purchase_{c}" for c in ("invoice_id", *PROVENANCE_COLUMNS)})

@@ -6,20 +6,23 @@ Each function takes the session and the folder holding ``deals``,
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import contracts, crm
+from basketry.operators import contracts, crm, ownership, predictions
 from basketry.schemas import (
     CRM_KEYS,
     CRM_SCHEMAS,
     PROVENANCE_COLUMNS,
     RETAIL_RAW_COLUMNS,
 )
-from basketry.session import run_folder
+from basketry.session import materialize, run_folder
 from basketry.sources.parquet import read_back, write_table
 from basketry.sources.tables import read_crm_table, read_table
 
+log = logging.getLogger(__name__)
 CRM_TABLES = ("deals", "accounts", "products", "sales_agents")
 
 
@@ -175,3 +178,21 @@ def agent_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Win rates per sales agent over the typed deals, with each agent's manager and office."""
     raw = raw_crm(spark, tables_dir)
     return crm.agent_win_rates(crm.prepare_deals(raw["deals"]), crm.prepare_sales_teams(raw["sales_agents"]))
+
+
+def account_group_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed and won deals per company group, rolled up to the top of each account's chain of owners."""
+    return ownership.account_group_sales(read_crm_table(spark, tables_dir, "accounts"), read_crm_table(spark, tables_dir, "deals"))
+
+
+def predicted_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engaging deals, and those closed since the split date, with chances and values learned from earlier ones."""
+    raw = raw_crm(spark, tables_dir)
+    return predictions.predict_deals(crm.prepare_deals(raw["deals"]), raw["products"], raw["sales_agents"])
+
+
+def expected_deal_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance, value if won and expected value of every open deal, with closed ones to compare; logs how good they are."""
+    predicted = materialize(predicted_deals(spark, tables_dir), "predicted-deals")
+    log.info("deal predictions: %s", predictions.deal_prediction_quality(predicted).first().asDict())
+    return predicted.select("opportunity_id", "sales_agent", "product", "deal_stage", "win_probability", "value_if_won", "expected_value")

@@ -181,3 +181,26 @@ SELECT sales_agent, manager, regional_office, count(*) AS deals,
        END AS win_rate,
        coalesce(sum(close_value) FILTER (WHERE is_won), CAST(0 AS DOUBLE)) AS won_value
 FROM enriched GROUP BY sales_agent, manager, regional_office"""
+
+# Walks up from every account until there is no parent or a name comes twice.
+ACCOUNT_GROUP_SALES_SQL = """
+WITH RECURSIVE parents AS (SELECT account, min(subsidiary_of) AS parent FROM accounts WHERE account IS NOT NULL GROUP BY account),
+walk AS (
+  SELECT account, account AS at, [account] AS path, false AS circle FROM parents
+  UNION ALL
+  SELECT w.account, p.parent, list_append(w.path, p.parent), list_contains(w.path, p.parent)
+  FROM walk w JOIN parents p ON p.account = w.at WHERE NOT w.circle AND p.parent IS NOT NULL
+),
+ends AS (SELECT account, max_by(walk, len(path)) AS w FROM walk GROUP BY account),
+heads AS (
+  SELECT account, CASE WHEN w.circle THEN list_min(w.path[list_position(w.path, w.at):]) ELSE w.at END AS group_head FROM ends
+),
+sales AS (
+  SELECT account, count(*) AS closed, count(*) FILTER (deal_stage = 'Won') AS won,
+         sum(close_value) FILTER (deal_stage = 'Won' AND NOT isnan(close_value)) AS value
+  FROM deals WHERE deal_stage IN ('Won', 'Lost') GROUP BY account
+),
+companies AS (SELECT account, count(*) AS n FROM accounts GROUP BY account)
+SELECT group_head, sum(n)::BIGINT AS companies, coalesce(sum(closed), 0)::BIGINT AS closed_deals,
+       coalesce(sum(won), 0)::BIGINT AS won_deals, coalesce(sum(value), 0) AS won_value
+FROM companies LEFT JOIN heads USING (account) LEFT JOIN sales USING (account) GROUP BY group_head"""

@@ -61,6 +61,9 @@ def reference_sql() -> dict[str, str]:
         "crm_missing_by_stage": crm_sql.CRM_MISSING_BY_STAGE_SQL,
         "crm_quarter_outcomes": crm_sql.CRM_QUARTER_OUTCOMES_SQL,
         "weekly_net_sales": retail_sql.WEEKLY_NET_SALES_SQL,
+        "return_matches": retail_sql.RETURN_MATCHES_SQL,
+        "cross_sell_pairs": retail_sql.CROSS_SELL_PAIRS_SQL,
+        "account_group_sales": crm_sql.ACCOUNT_GROUP_SALES_SQL,
         "agent_win_rates": crm_sql.AGENT_WIN_RATES_SQL,
         "product_return_rates": customers_sql.PRODUCT_RETURN_RATES_SQL,
         "cohort_retention": customers_sql.COHORT_RETENTION_SQL,

@@ -7,19 +7,24 @@ The build job writes its table under the session's shared checkpoint folder
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import audits, transactions as tx
+from basketry.operators import audits, baskets, predictions, transactions as tx
 from basketry.operators.activity import inactivity_labels as _labels
 from basketry.operators.activity import inactivity_rates as _rates
 from basketry.operators.ranking import side_by_side
+from basketry.operators.returns import match_returns
 from basketry.operators.returns import net_returns as _net
 from basketry.schemas import TRANSACTIONS_SCHEMA
-from basketry.session import run_folder
+from basketry.session import materialize, run_folder
 from basketry.sources.parquet import read_back, write_table
 from basketry.sources.tables import read_retail_lines
 
+log = logging.getLogger(__name__)
+
 
 def transactions_summary(raw: DataFrame, prepared: DataFrame) -> DataFrame:
     """Raw rows, kept rows, removed copies, valid purchases and cancellations after dedup."""
@@ -160,3 +165,25 @@ def weekly_net_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
               "is_valid_purchase", "source_file", "sheet_name", "sheet_row"]
     lines = prepared_transactions(spark, tables_dir).filter(takes_part()).select(*needed)
     return _weekly(_net(lines))
+
+
+def return_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every returned unit with the purchase it cancels, its value and the days between them."""
+    return match_returns(prepared_transactions(spark, tables_dir))
+
+
+def cross_sell_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products often bought in the same order, and how strongly one suggests the other."""
+    return baskets.cross_sell_pairs(prepared_transactions(spark, tables_dir))
+
+
+def weekly_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast net sales of the next eight weeks, and what would have been forecast for the last eight."""
+    return predictions.weekly_sales_forecast(prepared_transactions(spark, tables_dir))
+
+
+def inactivity_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance of each recently active customer to buy nothing in 90 days; logs how good the chances are."""
+    risks = materialize(predictions.inactivity_risk(read_retail_lines(spark, tables_dir)), "inactivity-risks")
+    log.info("inactivity risks: %s", predictions.inactivity_risk_quality(risks).first().asDict())
+    return risks

@@ -208,3 +208,49 @@ SELECT CAST(date_trunc('week', invoice_date) AS DATE) AS week_start,
        count(DISTINCT invoice_id) AS orders, count(DISTINCT customer_id) AS buyers
 FROM netted WHERE is_valid_purchase AND invoice_date IS NOT NULL
 GROUP BY 1"""
+
+# Unit by unit: on the running stock of a key, a returned unit takes the level that the
+# last purchase before it had put there.
+RETURN_MATCHES_SQL = "WITH" + TRANSACTIONS_CTE + """,
+keyed AS (
+  SELECT *, CASE WHEN quantity = 0 THEN CAST(0 AS DOUBLE) ELSE round_even(line_total / quantity * 1000000.0::DOUBLE, 0) / 1000000.0::DOUBLE END AS pk
+  FROM transactions
+  WHERE is_valid_purchase OR (customer_id IS NOT NULL AND quantity < 0 AND line_total IS NOT NULL)
+),
+ordered AS (
+  SELECT *, row_number() OVER w AS n, sum(quantity) OVER w AS stock FROM keyed
+  WHERE (customer_id, stock_code, pk) IN (SELECT (customer_id, stock_code, pk) FROM keyed WHERE quantity < 0)
+  WINDOW w AS (PARTITION BY customer_id, stock_code, pk
+               ORDER BY invoice_date NULLS LAST, source_file NULLS FIRST, sheet_name NULLS FIRST, sheet_row NULLS FIRST)
+),
+units AS (
+  SELECT customer_id, stock_code, pk, n, quantity,
+         unnest(range(least(stock, stock - quantity)::BIGINT, greatest(stock, stock - quantity)::BIGINT)) AS level
+  FROM ordered
+),
+taken AS (
+  SELECT *, lag(n) OVER (PARTITION BY customer_id, stock_code, pk, level ORDER BY n) AS bought FROM units
+),
+pairs AS (
+  SELECT customer_id, stock_code, pk, n, bought, count(*) AS units FROM taken WHERE quantity < 0 GROUP BY ALL
+)
+SELECT r.customer_id, r.stock_code, r.invoice_id AS return_invoice_id, r.source_file AS return_source_file,
+       r.sheet_name AS return_sheet_name, r.sheet_row AS return_sheet_row, b.invoice_id AS purchase_invoice_id,
+       b.source_file AS purchase_source_file, b.sheet_name AS purchase_sheet_name, b.sheet_row AS purchase_sheet_row,
+       p.units, b.line_total * p.units / b.quantity AS matched_value,
+       date_diff('day', b.invoice_date::DATE, r.invoice_date::DATE) AS days_to_return
+FROM pairs p JOIN ordered r ON (p.customer_id, p.stock_code, p.pk, p.n) = (r.customer_id, r.stock_code, r.pk, r.n)
+LEFT JOIN ordered b ON (p.customer_id, p.stock_code, p.pk, p.bought) = (b.customer_id, b.stock_code, b.pk, b.n)"""
+
+CROSS_SELL_PAIRS_SQL = "WITH" + TRANSACTIONS_CTE + """,
+held AS (SELECT DISTINCT invoice_id, stock_code FROM transactions WHERE is_valid_purchase),
+total AS (SELECT count(DISTINCT invoice_id) AS n FROM held),
+products AS (SELECT stock_code, count(*) AS n FROM held GROUP BY stock_code),
+pairs AS (
+  SELECT a.stock_code AS product, b.stock_code AS companion, count(*) AS orders_together
+  FROM held a JOIN held b ON a.invoice_id = b.invoice_id AND a.stock_code <> b.stock_code GROUP BY ALL
+)
+SELECT product, companion, orders_together, orders_together / total.n AS support, orders_together / p.n AS confidence,
+       orders_together / p.n * total.n / c.n AS lift
+FROM pairs JOIN products p ON p.stock_code = product JOIN products c ON c.stock_code = companion, total
+WHERE orders_together / total.n >= 0.01"""
