@@ -116,3 +116,14 @@ CRM_SCHEMAS = {
 }
 # The key column of each CRM dimension table.
 CRM_KEYS = {"accounts": "account", "products": "product", "sales_agents": "sales_agent"}
+
+# Headers that retail workbooks use, and the column each one means.
+RETAIL_HEADERS = {
+    "Invoice": "invoice_id", "InvoiceNo": "invoice_id", "StockCode": "stock_code", "Description": "description",
+    "Quantity": "quantity", "InvoiceDate": "invoice_date", "Price": "unit_price", "UnitPrice": "unit_price",
+    "Customer ID": "customer_id", "CustomerID": "customer_id", "Country": "country",
+}
+# Raw retail lines under their standard column names.
+RETAIL_DELIVERY_SCHEMA = T.StructType([
+    T.StructField(RETAIL_RENAMES.get(f.name, f.name), f.dataType) for f in RETAIL_RAW_SCHEMA.fields
+])

@@ -2,9 +2,12 @@ import datetime as dt
 import os
 import zipfile
 
+import pytest
 
+from basketry import ContractError
 from basketry.sources.csv_catalog import catalog_rows, load_catalog
 from basketry.sources.parquet import read_back, write_table
+from basketry.sources.retail_csv import read_retail_csv
 from basketry.sources.workbook import read_workbooks
 from lines import day, transactions
 
@@ -25,8 +28,11 @@ def test_csv_catalog_reads_each_file_with_its_schema(spark, scratch):
         fh.write('series,product,sales_price\nNóva,"Nova, ""Basic""",55.0\nGTX,GTX Pro,4821\n')
     with open(os.path.join(scratch, "notes.csv"), "w", encoding="utf-8") as fh:
         fh.write("a,b\n1,\n")
+    with open(os.path.join(scratch, "remarks.csv"), "w", encoding="utf-8") as fh:
+        fh.write('a,b\n" two\nlines ",x\n')
     tables = load_catalog(spark, scratch)
-    assert list(tables) == ["notes", "products"]
+    assert list(tables) == ["notes", "products", "remarks"]
+    assert tables.pop("remarks").first().a == " two\nlines "
     assert dict(tables["products"].dtypes)["sales_price"] == "double"
     rows = sorted((r["table_name"], r["row_fields"], r["row_text"]) for r in catalog_rows(tables).collect())
     assert rows == [("notes", 1, "1\t"), ("products", 3, 'GTX\tGTX Pro\t4821.0'),
@@ -37,7 +43,8 @@ SHEET = """<?xml version="1.0" encoding="UTF-8"?>
 <worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>
 <row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="inlineStr"><is><t>quantity</t></is></c>
 <c r="D1" t="inlineStr"><is><t>invoice_date</t></is></c><c r="E1" t="inlineStr"><is><t>price</t></is></c>
-<c r="F1" t="inlineStr"><is><t>customer_id</t></is></c></row>
+<c r="F1" t="inlineStr"><is><t>customer_id</t></is></c><c r="G1" t="inlineStr"><is><t>description</t></is></c>
+<c r="H1" t="inlineStr"><is><t>country</t></is></c></row>
 {rows}
 </sheetData></worksheet>"""
 
@@ -78,8 +85,6 @@ def test_workbook_reader_keeps_positions_and_types(spark, scratch):
 
 
 def test_csv_value_that_does_not_fit_its_type_fails(spark, scratch):
-    import pytest
-
     # A made-up product export with text where a price belongs.
     with open(os.path.join(scratch, "products.csv"), "w", encoding="utf-8") as fh:
         fh.write("product,series,sales_price\nNova,N,cheap\n")
@@ -135,3 +140,67 @@ def test_cells_and_rows_without_references_follow_position(spark, scratch):
                            T.StructField("sheet_row", T.LongType())])
     out = [(r["a"], r["b"], r["sheet_row"]) for r in read_workbooks(spark, scratch, schema).orderBy("sheet_row").collect()]
     assert out == [(1, 2, 2), (None, 7, 5)]
+
+
+def _headed(path, *sheets):
+    """A made-up workbook; each sheet has these headers and one row of the numbers 0, 1, 2 and so on."""
+    cell = lambda v: f'<c t="inlineStr"><is><t>{v}</t></is></c>'
+    _workbook(path, {f"S{i}": "" for i in range(len(sheets))})
+    with zipfile.ZipFile(path) as old:
+        parts = {n: old.read(n) for n in old.namelist()}
+    for i, headers in enumerate(sheets, 1):
+        rows = f"<row>{''.join(map(cell, headers))}</row><row>{''.join(f'<c><v>{n}</v></c>' for n in range(len(headers)))}</row>"
+        parts[f"xl/worksheets/s{i}.xml"] = (
+            f'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>{rows}</sheetData></worksheet>'
+        ).encode()
+    with zipfile.ZipFile(path, "w") as new:
+        for n, data in parts.items():
+            new.writestr(n, data)
+
+
+def test_workbook_headers_are_mapped_and_checked(spark, scratch):
+    schema = "number long, price double, source_file string, sheet_name string, sheet_row long"
+    schema = spark.createDataFrame([], schema).schema
+    accepted = {"No": "number", "Number": "number", "Price": "price"}
+    read = lambda folder: read_workbooks(spark, folder, schema, headers=accepted)
+    good = os.path.join(scratch, "good")
+    os.makedirs(good)
+    _headed(os.path.join(good, "a.xlsx"), ["No", "Price"], ["Price", "Number"])
+    assert sorted((r.sheet_name, r.number, r.price) for r in read(good).collect()) == [("S0", 0, 1.0), ("S1", 1, 0.0)]
+    for i, (headers, fault) in enumerate({
+        ("No",): "missing columns: .'price'", ("No", "Price", "Colour"): "unknown headers: .'Colour'",
+        ("No", "Number", "Price"): "headers for one column: .'No', 'Number'", ("no", "Price"): "unknown headers: .'no'",
+    }.items()):
+        bad = os.path.join(scratch, f"bad{i}")
+        os.makedirs(bad)
+        _headed(os.path.join(bad, "b.xlsx"), ["No", "Price"], headers)
+        with pytest.raises(ContractError, match=f"b.xlsx, sheet S1: .*{fault}"):
+            read(bad)
+
+
+def test_workbook_fraction_in_a_whole_number_column_fails(spark, scratch):
+    _workbook(os.path.join(scratch, "book.xlsx"), {"S": '<row r="2"><c r="C2"><v>2.5</v></c></row>'})
+    with pytest.raises(Exception, match="2.5 is not a whole number"):
+        read_workbooks(spark, scratch).collect()
+
+
+def test_retail_csv_reads_line_breaks_dates_and_missing_words(spark, scratch):
+    schema = spark.createDataFrame([], "code string, n long, t timestamp_ntz, price double").schema
+
+    def read(text, **options):
+        folder = os.path.join(scratch, str(len(os.listdir(scratch))))
+        os.makedirs(folder)
+        with open(os.path.join(folder, "lines.csv"), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+        return [tuple(r) for r in read_retail_csv(spark, folder, "M/d/yyyy H:mm", ["NA"], schema).collect()]
+
+    # Made-up lines with quotes, a backslash, outer spaces and near misses of the missing-value word.
+    text = 'code,n,t,price\n"a ""b""\n\\, ",6,12/1/2009 7:45,2.5\n NA,NA,NA,""\n"NA",-1,1/31/2010 23:05,1e3\nna,,,\n'
+    assert read(text) == [
+        ('a "b"\n\\, ', 6, dt.datetime(2009, 12, 1, 7, 45), 2.5), (" NA", None, None, None),
+        (None, -1, dt.datetime(2010, 1, 31, 23, 5), 1000.0), ("na", None, None, None),
+    ]
+    for bad in ("code,n,t,price\na,2.5,,\n", "code,n,t,price\na,1,2009-12-01,\n", "code,n,t,price\na,1,,cheap\n",
+                "code,n,t\na,1,\n", "code,n,t,cost\na,1,,1\n", "code,n,t,price,more\na,1,,1,1\n"):
+        with pytest.raises(Exception):
+            read(bad)
