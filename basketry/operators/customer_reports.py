@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.ranking import exact_percentiles, long_metrics, top_share
@@ -135,13 +135,15 @@ def customer_behavior(features: DataFrame) -> DataFrame:
     )
 
 
-def _moments(long: DataFrame) -> DataFrame:
+def _moments(long: DataFrame, *more: Column) -> DataFrame:
+    """Count, mean, deviation and extremes per metric, and ``more`` aggregates in the same pass."""
     return long.filter(F.col("value").isNotNull() & ~F.isnan("value")).groupBy("metric").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
+        *more,
     )
 
 
@@ -167,12 +169,9 @@ def metric_distributions_approx(
     is an actual value whose rank is within ``count / accuracy`` of the target.
     """
     long = long_metrics(features, metrics)
-    approx = long.filter(F.col("value").isNotNull() & ~F.isnan("value")).groupBy("metric").agg(
-        F.percentile_approx("value", list(PERCENTILES), accuracy).alias("_p")
-    )
-    wide = approx.select("metric", *[F.col("_p")[i].alias(n) for i, n in enumerate(PERCENTILE_NAMES)])
-    return _moments(long).join(wide, "metric", "left").select(
-        "metric", F.col("count").cast("bigint"), "mean", "std", "min", *PERCENTILE_NAMES, "max"
+    percentiles = [F.col("_p")[i].alias(n) for i, n in enumerate(PERCENTILE_NAMES)]
+    return _moments(long, F.percentile_approx("value", list(PERCENTILES), accuracy).alias("_p")).select(
+        "metric", F.col("count").cast("bigint"), "mean", "std", "min", *percentiles, "max"
     )
 
 

@@ -61,7 +61,7 @@ def inactivity_risk(raw: DataFrame, learned: Sequence[str] = LEARNED_CUTOFFS, ev
     if late := [c for c in learned if dt.date.fromisoformat(c) > last]:
         raise ValueError(f"labels of these cutoffs are not known yet at {evaluated}: {late}")
     labels = inactivity_labels(raw, [*learned, evaluated, snapshot])
-    habits = _habits(raw, [*learned, evaluated, snapshot]).join(labels, ["cutoff_date", "customer_id"])
+    habits = materialize(_habits(raw, [*learned, evaluated, snapshot]).join(labels, ["cutoff_date", "customer_id"]), "habits")
     scored = F.col("cutoff_date").isin(dt.date.fromisoformat(evaluated), dt.date.fromisoformat(snapshot))
     # Past customers counted by their habits: a few hundred rows at most.
     past = habits.filter(~scored).groupBy("loyalty", "recent").agg(F.count(F.lit(1)).alias("n"), F.count_if("inactive").alias("hits"))

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from basketry.functions import quintile_from_rank
 from basketry.operators.scan import ordered_scan
 
-# Target rows (groups x probabilities) up to which percentile lookups are broadcast.
-BROADCAST_TARGET_LIMIT = 100_000
-
 
 def _usable(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
@@ -155,8 +152,8 @@ def exact_percentiles(
         .withColumn("_frac", F.col("_pos") - F.col("_lo"))
         .select(*[F.col(g).alias(f"t_{g}") for g in groups], "prob", "_lo", "_hi", "_frac")
     )
-    if len(groups) == 0 or totals.count() * len(probs) <= BROADCAST_TARGET_LIMIT:
-        targets = F.broadcast(targets)
+    if not groups:
+        targets = F.broadcast(targets)  # one row per probability
     cond = F.lit(True)
     for g in groups:
         cond = cond & ranks[g].eqNullSafe(targets[f"t_{g}"])

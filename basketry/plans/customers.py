@@ -15,6 +15,7 @@ from basketry.operators import contracts, customer_reports as reports
 from basketry.operators.features import DEFAULT_SNAPSHOT, customer_features
 from basketry.operators.segments import score_customers
 from basketry.operators.segments import metric_scores, segment_actions as _actions
+from basketry.operators.transactions import prepare_transactions
 from basketry.plans.retail import build_transactions_table, prepared_transactions
 from basketry.schemas import (
     FEATURE_COLUMNS,
@@ -25,6 +26,7 @@ from basketry.schemas import (
 )
 from basketry.session import materialize, run_folder
 from basketry.sources.parquet import read_back, write_table
+from basketry.sources.tables import read_retail_lines
 
 
 def features_at(spark: SparkSession, tables_dir: str, snapshot: str | dt.date = DEFAULT_SNAPSHOT) -> DataFrame:
@@ -150,9 +152,13 @@ def check_score_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Required columns absent from the feature, scoring and segment stage inputs."""
-    transactions = prepared_transactions(spark, tables_dir)
-    features = materialize(customer_features(transactions), "features")
+    """Required columns absent from the feature, scoring and segment stage inputs.
+
+    Columns don't depend on rows, so the stages run on an empty table with the stored columns.
+    """
+    stored = spark.createDataFrame([], read_retail_lines(spark, tables_dir).schema)
+    transactions = prepare_transactions(stored)
+    features = customer_features(transactions)
     scored = score_customers(features)
     return contracts.required_column_report(spark, {
         "features": (transactions, FEATURE_INPUT_COLUMNS),
