@@ -113,8 +113,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     """Learn from ``labels`` (``doc_id``, ``quality`` 1 or 0) and the texts of ``docs`` (``doc_id``, ``text``).
 
     At most ``max_rows`` labels are used, those whose ids hash lowest; labels
-    without an id or a quality are not.  Their features, about a thousand
-    numbers each, are fit in one place.
+    without an id or a quality are not.  Of documents that share an id, the one
+    with the smallest features counts, so however often ids repeat, at most
+    ``max_rows`` feature lists, about a thousand numbers each, are fit in one place.
     """
     chosen = labels.filter("doc_id is not null and quality is not null").select("doc_id", "quality").distinct()
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "quality").limit(max_rows)
@@ -126,8 +127,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
 
     # The broadcast side holds at most max_rows ids, so no text is shuffled.
     texts = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", F.coalesce("text", F.lit("")).alias("text"))
-    rows = texts.select("doc_id", "quality", features("text").alias("features")).toArrow().to_pylist()
-    rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["features"]))
+    found = texts.select("doc_id", "quality", features("text").alias("features"))
+    rows = found.groupBy("doc_id", "quality").agg(F.min("features").alias("features")).toArrow().to_pylist()
+    rows.sort(key=lambda r: (r["doc_id"], r["quality"]))
     order = np.random.Generator(np.random.PCG64(5)).permutation(len(rows))
     good = np.array([rows[i]["quality"] == 1 for i in order], bool)
     return fit_quality_model([np.frombuffer(rows[i]["features"], np.int32) for i in order], good)

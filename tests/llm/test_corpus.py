@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from basketry.llm.decontamination import add_leaks, edits
 from basketry.llm.jobs import quality_scores
-from basketry.llm.quality_model import fit_quality_model
+from basketry.llm.quality_model import fit_quality_model, learn_quality
 from basketry.llm.revisits import canonical_url, resolve_revisits
 
 
@@ -29,6 +29,14 @@ def test_model_without_two_classes():
     assert fit_quality_model([np.array([1], np.int32)] * 20, np.ones(20, bool)).score(b"") > 0.9
 
 
+def test_repeated_documents_teach_once(spark):
+    rows = [(i, f"{'good' if i % 2 else 'poor'} text {i}") for i in range(40)]
+    labels = spark.createDataFrame([*((i, i % 2) for i in range(40)), (None, 1), (3, None)], "doc_id long, quality int")
+    once, often = (learn_quality(spark.createDataFrame(r, "doc_id long, text string"), labels)
+                   for r in (rows, rows + [rows[0]] * 500 + [(None, "good")]))
+    assert np.array_equal(once.weights, often.weights) and once.score(b"good text") == often.score(b"good text") > 0.5
+
+
 def plain_edits(item, words):
     row = list(range(len(words) + 1))
     for i, x in enumerate(item, 1):
