@@ -131,9 +131,10 @@ def drop_near_copies(docs: DataFrame, shingle: int, max_bits: int, doc_id: str =
     """Keep one whole document of each group: that with the smallest id (null last), then the smallest text hash."""
     groups = near_copy_groups(docs, shingle, max_bits, doc_id, text)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
+    # Structs with a null inside are equal, so ids need no null-safe comparison, and both steps share one shuffle of the texts.
+    row = ["_near_copy_hash", "_near_copy_id"]
     kept = groups.groupBy("root").agg(first.alias("kept")).select(
-        F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash")
+        F.col("kept.text_hash").alias(row[0]), F.struct(F.col("kept.doc_id").alias("id")).alias(row[1])
     )
-    hashed = docs.withColumn("_hash", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
-    same = (F.col("_hash") == F.col("_kept_hash")) & F.col(doc_id).eqNullSafe(F.col("_kept_id"))
-    return hashed.join(kept, same, "left_semi").dropDuplicates(["_hash", doc_id]).drop("_hash")
+    hashed = docs.withColumns({row[0]: F.xxhash64(F.coalesce(F.col(text), F.lit(""))), row[1]: F.struct(F.col(doc_id).alias("id"))})
+    return hashed.dropDuplicates(row).join(kept, row, "left_semi").drop(*row)
