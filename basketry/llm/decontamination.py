@@ -4,15 +4,12 @@ Texts are sequences of lower-cased words.  A document holds an item when, from
 some word on, at most ``MAX_EDITS`` of the item's length in words must be
 inserted, deleted or replaced to turn one into the other.
 
-1. Any such place has few words that no item of similar length holds.  A running
-   count of words outside their vocabulary leaves the starts that can match at all.
-2. From each remaining start a random walk (the CGK embedding) reads the words:
-   each step notes the current word, and a random function of step and word
-   says whether to go on.  Two walks over similar sequences fall into step again
-   after an edit, so edit distance becomes Hamming distance.
-3. A few sampled steps of a walk make a key.  Starts that share one of
-   ``REPETITIONS`` keys with an item are candidates.  An exact copy shares all.
-4. The exact edit distance of each candidate decides.
+1. An item that may have n edits is cut into n + 1 pieces, of two to five words for
+   items of five words or more.  However the edits fall, one piece stays whole, so
+   looking up the pieces finds every place that can match.
+2. Each word there that the item doesn't have costs an edit.  Counting those words
+   leaves few places.
+3. The exact edit distance from each start around such a place decides.
 
 Items are broadcast in blocks of bounded size, each compared with all documents.
 """
@@ -20,7 +17,6 @@ Items are broadcast in blocks of bounded size, each compared with all documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +27,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from basketry.llm.rolling import FACTOR, HashedWords, byte_flags, mixed, text_groups
 
 MAX_EDITS = 0.2
-SAMPLED, REPETITIONS = 3, 24
 #: Characters of benchmark text compared, and broadcast, at once.
 BLOCK_CHARS = 20_000_000
 _SEPARATORS = byte_flags(bytes(c for c in range(128) if not chr(c).isalnum()))
-_VOCABULARY_BITS = np.uint64(44)
+#: Words of possible places that are looked at together.
+_PLACE_WORDS = 4_000_000
 
 
 def hashed_words(texts: list[bytes]) -> HashedWords:
@@ -61,89 +57,123 @@ def edits(masks: dict[int, int], length: int, words: list[int]) -> int:
     return best
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, steps: int, repetition: int) -> np.ndarray:
-    """Keys of the random walks from ``starts``, which read nothing from ``ends`` on."""
-    random = np.random.Generator(np.random.PCG64([steps, repetition]))
-    sampled = set(random.choice(steps, min(SAMPLED, steps), replace=False).tolist())
-    at, keys = starts.copy(), np.zeros(len(starts), np.uint64)
-    for step in range(max(sampled) + 1):
-        word = np.where(at < ends, words[np.minimum(at, len(words) - 1)], np.uint64(0))
-        if step in sampled:
-            keys = mixed(keys * FACTOR + word)
-        at += (word * random.integers(1 << 63, dtype=np.uint64) >> np.uint64(63)).astype(np.int64)
-    return keys
+def runs(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers ``first``, ``first + 1``, ... of each run, ``size`` of them, one run after the other."""
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
-@dataclass
-class ItemClass:
-    """Items of similar length: their words, at least ``shortest`` each, with at most ``most_edits`` edits."""
+def piece_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Keys of the ``size`` words from each start."""
+    keys = np.full(len(starts), size, np.uint64)
+    for i in range(size):
+        keys = keys * FACTOR + words[starts + i]
+    return mixed(keys)
 
-    vocabulary: np.ndarray
-    shortest: int
-    most_edits: int
-    steps: int
-    keys: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+
+class KeyFilter:
+    """Tells fast which keys can't be among the given ones; lets few others pass."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = (8 * len(keys) + 1).bit_length()
+        self.shift = np.uint64(64 - bits)
+        self.flags = np.zeros(1 << bits, bool)
+        self.flags[keys >> self.shift] = True
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        return self.flags[keys >> self.shift]
 
 
 class ItemIndex:
-    """What documents are compared with: the items' words and walk keys, by similar length."""
+    """What documents are compared with: the items' words, and their pieces by size."""
 
     def __init__(self, texts: list[str]):
         found = hashed_words([t.encode() for t in texts])
         first = np.searchsorted(found.owner, np.arange(len(texts) + 1))
         self.lengths = np.diff(first)
+        self.most = (self.lengths * MAX_EDITS).astype(np.int64)
         self.masks: list[dict[int, int]] = []
         for a, b in zip(first, first[1:], strict=False):
             masks: dict[int, int] = {}
             for i, w in enumerate(found.hash[a:b].tolist()):
                 masks[w] = masks.get(w, 0) | 1 << i
             self.masks.append(masks)
-        self.classes = []
-        band = np.floor(np.log(np.maximum(self.lengths, 1)) / np.log(1.25)).astype(int)
-        for c in np.unique(band[self.lengths > 0]):
-            own = np.flatnonzero((band == c) & (self.lengths > 0))
-            shortest = int(self.lengths[own].min())
-            vocabulary = np.zeros(1 << 20, bool)
-            vocabulary[found.hash[np.isin(found.owner, own)] >> _VOCABULARY_BITS] = True
-            kind = ItemClass(vocabulary, shortest, int(self.lengths[own].max() * MAX_EDITS), max(1, int(1.5 * shortest)))
-            for r in range(REPETITIONS):
-                keys = walk_keys(found.hash, first[own], first[own + 1], kind.steps, r)
-                order = np.argsort(keys, kind="stable")
-                kind.keys.append((keys[order], own[order]))
-            self.classes.append(kind)
-
-    def candidates(self, words: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs of a start and an item that share a key; ``ends``: for each word, where its text ends."""
-        pairs: set[tuple[int, int]] = set()
-        places = np.arange(len(words))
-        for kind in self.classes:
-            outside = np.concatenate(([0], np.cumsum(~kind.vocabulary[words >> _VOCABULARY_BITS])))
-            until = np.minimum(places + kind.shortest, ends)
-            missing = outside[until] - outside[:-1] + kind.shortest - (until - places)
-            starts = np.flatnonzero(missing <= kind.most_edits)
-            for r, (keys, items) in enumerate(kind.keys if len(starts) else []):
-                own = walk_keys(words, starts, ends[starts], kind.steps, r)
-                low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, side="right")
-                for i in np.flatnonzero(high > low):
-                    pairs.update((int(starts[i]), int(k)) for k in items[low[i]:high[i]])
-        return pairs
+        self.vocabulary = KeyFilter(self._own(found.hash, found.owner))
+        number = np.where(self.lengths > 0, self.most + 1, 0)
+        item = np.repeat(np.arange(len(texts)), number)
+        piece = runs(np.zeros(len(texts), np.int64), number)
+        offset = piece * self.lengths[item] // number[item]
+        sizes = (piece + 1) * self.lengths[item] // number[item] - offset
+        #: For each size of pieces: a filter of their keys, and in the order of the keys those, their items and offsets.
+        self.pieces = {}
+        for size in np.unique(sizes).tolist():
+            own = np.flatnonzero(sizes == size)
+            keys = piece_keys(found.hash, first[item[own]] + offset[own], size)
+            order = np.argsort(keys, kind="stable")
+            self.pieces[size] = KeyFilter(keys), keys[order], item[own][order], offset[own][order]
+
+    @staticmethod
+    def _own(words: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Keys of words as parts of an item."""
+        return mixed(words + items.astype(np.uint64) * FACTOR)
+
+    def _possible(self, words: np.ndarray, begin: np.ndarray, end: np.ndarray, start: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Whether few enough words from ``start`` on are foreign to the item or outside the text (``begin`` to ``end``)."""
+        length = self.lengths[item]
+        low, high = np.maximum(start, begin), np.minimum(start + length, end)
+        size = high - low
+        known = self.vocabulary.passes(self._own(words[runs(low, size)], np.repeat(item, size)))
+        inside = np.concatenate(([0], np.cumsum(known)))
+        until = np.cumsum(size)
+        return length - (inside[until] - inside[until - size]) <= self.most[item]
+
+    def candidates(self, words: np.ndarray, owner: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], list[int]]:
+        """For each text and item that share a piece at a possible place, where the item would start without edits."""
+        places: dict[tuple[int, int], list[int]] = {}
+        for size, (known, keys, items, offsets) in self.pieces.items():
+            at = np.arange(max(0, len(words) - size + 1))
+            own = piece_keys(words, at, size)
+            at = at[known.passes(own) & (owner[at] == owner[at + size - 1])]
+            low, high = np.searchsorted(keys, own[at]), np.searchsorted(keys, own[at], side="right")
+            count, before = high - low, np.concatenate(([0], np.cumsum(self.lengths[items])))
+            # Pieces that very many items share are taken in parts, so that memory stays bounded.
+            part = np.cumsum(before[high] - before[low]) // _PLACE_WORDS
+            for own in np.split(np.arange(len(at)), np.flatnonzero(np.diff(part)) + 1):
+                piece = runs(low[own], count[own])
+                item, start = items[piece], np.repeat(at[own], count[own]) - offsets[piece]
+                text = owner[np.repeat(at[own], count[own])]
+                fits = self._possible(words, first[text], first[text + 1], start, item)
+                for t, i, s in zip(text[fits].tolist(), item[fits].tolist(), start[fits].tolist(), strict=True):
+                    places.setdefault((t, i), []).append(s)
+        return places
+
+    def best_place(self, words: np.ndarray, begin: int, end: int, item: int, starts: list[int]) -> tuple[int, int]:
+        """The fewest edits, and the first start that needs no more, as far from ``starts`` as edits can move it."""
+        length, most = int(self.lengths[item]), int(self.most[item])
+        count = lambda at: edits(self.masks[item], length, words[at:min(end, at + 2 * length)].tolist())
+        best, until = (most + 1, end), begin
+        for start in sorted(set(starts)):
+            at = max(until, start - most)
+            until = max(until, min(end, start + most + 1))
+            if at <= start < end:
+                best = min(best, (count(start), start))
+            while at < until and (best[0] or at < best[1]):
+                n = count(at)
+                best = min(best, (n, at))
+                # One start further on, the edits differ by one at most.
+                at += max(1, n - best[0])
+            if not best[0]:
+                break
+        return best
 
     def leaks(self, texts: list[bytes]) -> list[list[tuple[int, int, int]]]:
         """For each text the items it holds, with first word and edits, at the place with fewest edits, then first."""
         found = hashed_words(texts)
         first = np.searchsorted(found.owner, np.arange(len(texts) + 1))
-        ends = first[found.owner + 1]
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        for start, item in self.candidates(found.hash, ends) if len(found.hash) else ():
-            length = int(self.lengths[item])
-            most = int(length * MAX_EDITS)
-            words = found.hash[start:min(ends[start], start + length + most)].tolist()
-            if (n := edits(self.masks[item], length, words)) <= most:
-                text = int(found.owner[start])
-                best[text, item] = min(best.get((text, item), (n, start)), (n, start))
         out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-        for (text, item), (n, start) in sorted(best.items()):
-            out[text].append((item, start - int(first[text]), n))
+        for (text, item), starts in sorted(self.candidates(found.hash, found.owner, first).items()):
+            n, start = self.best_place(found.hash, int(first[text]), int(first[text + 1]), item, starts)
+            if n <= self.most[item]:
+                out[text].append((item, start - int(first[text]), n))
         return out
 
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from basketry.llm.decontamination import add_leaks, edits
+from basketry.llm.decontamination import ItemIndex, add_leaks, edits
 from basketry.llm.jobs import quality_scores
 from basketry.llm.quality_model import fit_quality_model, learn_quality
 from basketry.llm.revisits import canonical_url, resolve_revisits
@@ -75,6 +75,37 @@ def test_edited_items_are_found(spark):
     assert add_leaks(frame.limit(0), benchmark).count() == 0
 
 
+def edited(rng, words, number, kind, word):
+    """A copy with ``number`` words replaced, left out or added, or some of each."""
+    copy = list(words)
+    for _ in range(number):
+        how, at = rng.choice(["replaced", "left out", "added"]) if kind == "mixed" else kind, rng.randrange(len(copy))
+        copy[at:at + (how != "added")] = [] if how == "left out" else [word()]
+    return copy
+
+
+def test_no_copy_within_the_limit_is_lost():
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    items = [[word() for _ in range(n)] for n in (1, 4, 5, 9, 10, 14, 15, 59, 100, 120, 200, 300) for _ in range(4)]
+    index = ItemIndex([" ".join(w) for w in items])
+    for kind in ("mixed", "replaced", "left out", "added"):
+        texts = [[word() for _ in range(7)] + edited(rng, w, len(w) // 5, kind, word) + [word()] for w in items]
+        found = index.leaks([" ".join(t).encode() for t in texts])
+        assert [i for i, leaks in enumerate(found) if i not in [item for item, _, _ in leaks]] == []
+
+
+def test_best_place_of_each_item():
+    rng = random.Random(6)
+    items = [[rng.choice("abcdef") for _ in range(rng.randint(1, 24))] for _ in range(60)]
+    texts = [[rng.choice("abcdef") for _ in range(rng.randint(0, 40))] for _ in range(60)]
+    texts += [t[:9] + edited(rng, w, len(w) // 6, "mixed", lambda: "g") + t[9:] for t, w in zip(texts, items, strict=True)]
+    found = ItemIndex([" ".join(w) for w in items]).leaks([" ".join(t).encode() for t in texts])
+    for text, leaks in zip(texts, found, strict=True):
+        places = [(i, *min((plain_edits(w, text[s:s + 2 * len(w)]), s) for s in range(len(text)))) for i, w in enumerate(items) if text]
+        assert leaks == [(i, s, n) for i, n, s in places if n <= len(items[i]) // 5]
+
+
 def test_revisits(spark):
     at = lambda day: datetime(2024, 1, day)
     tag = lambda value: [("ETag", value)]
