@@ -11,20 +11,23 @@ inserted, deleted or replaced to turn one into the other.
    leaves few places.
 3. The exact edit distance from each start around such a place decides.
 
-Items are broadcast in blocks of bounded size, each compared with all documents.
+Items are broadcast in blocks of bounded size, each compared with all documents.  Of several
+blocks, each is released before the next one is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from basketry.llm.rolling import FACTOR, HashedWords, byte_flags, mixed, text_groups
+from basketry.session import materialize
 
 MAX_EDITS = 0.2
 #: Characters of benchmark text compared, and broadcast, at once.
@@ -177,10 +180,10 @@ class ItemIndex:
         return out
 
 
-def _leaks_of(docs: DataFrame, items: DataFrame, text: Column) -> Column:
-    """The leaks of one block of items, as a column of ``docs``."""
+def _finder(items: DataFrame) -> tuple[Callable[[Column], Column], Broadcast]:
+    """A function that finds the leaks of one block of items in texts, and the broadcast that it reads."""
     rows = items.orderBy("item_id", "text").collect()
-    index = docs.sparkSession.sparkContext.broadcast((ItemIndex([r.text for r in rows]), [r.item_id for r in rows]))
+    index = items.sparkSession.sparkContext.broadcast((ItemIndex([r.text for r in rows]), [r.item_id for r in rows]))
     id_type = items.schema["item_id"].dataType
     kind = pa.list_(pa.struct({"item_id": to_arrow_type(id_type), "start": pa.int32(), "edits": pa.int32()}))
 
@@ -191,7 +194,7 @@ def _leaks_of(docs: DataFrame, items: DataFrame, text: Column) -> Column:
             rows = (row for group in text_groups(batch.cast(pa.binary()).to_pylist()) for row in found.leaks(group))
             yield pa.array([[{"item_id": ids[i], "start": s, "edits": n} for i, s, n in row] for row in rows], kind)
 
-    return leaks(text)
+    return leaks, index
 
 
 def add_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
@@ -200,9 +203,25 @@ def add_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Data
     ``benchmark`` has ``item_id`` and ``text``.  Items without a word match nothing; a null text
     holds nothing; repeated rows, of either side, are treated each.  A column named
     ``leaks`` is replaced, all others stay.
+
+    With more than ``BLOCK_CHARS`` of benchmark text, what each block finds is stored by the
+    checksum of the document's text, and joined to the documents at the end.
     """
     items = benchmark.filter("text is not null").select("item_id", "text")
     blocks = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // BLOCK_CHARS + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     whole = F.coalesce(F.col(text), F.lit(""))
-    return docs.withColumn("leaks", F.concat(*[_leaks_of(docs, items.filter(block == b), whole) for b in range(blocks)]))
+    if blocks == 1:
+        return docs.withColumn("leaks", _finder(items)[0](whole))
+    checksum, found = F.sha2(whole.cast("binary"), 256), None
+    for b in range(blocks):
+        leaks, index = _finder(items.filter(block == b))
+        # Called deterministic, the function would run once for the filter and once for the result.
+        held = docs.select(checksum.alias("_text"), leaks.asNondeterministic()(whole).alias("_leaks")).filter("size(_leaks) > 0")
+        part = materialize(held.dropDuplicates(["_text"]), "leaks")
+        index.destroy()
+        found = part if found is None else found.unionByName(part)
+    found = found.groupBy("_text").agg(F.array_sort(F.flatten(F.collect_list("_leaks"))).alias("_leaks"))
+    none = F.array().cast(found.schema["_leaks"].dataType)
+    joined = docs.withColumn("_text", checksum).join(found, "_text", "left")
+    return joined.withColumn("leaks", F.coalesce("_leaks", none)).drop("_text", "_leaks")

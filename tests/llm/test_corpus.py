@@ -5,9 +5,11 @@ import random
 from datetime import datetime
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from basketry.llm import decontamination
 from basketry.llm.decontamination import ItemIndex, add_leaks, edits
 from basketry.llm.jobs import quality_scores
 from basketry.llm.quality_model import fit_quality_model, learn_quality
@@ -106,6 +108,26 @@ def test_best_place_of_each_item():
         assert leaks == [(i, s, n) for i, n, s in places if n <= len(items[i]) // 5]
 
 
+def test_one_block_of_items_at_a_time(spark, monkeypatch):
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(12))) for i in range(30)]
+    benchmark = spark.createDataFrame([*items, items[4]], "item_id long, text string")
+    texts = [None, "", items[3][1], items[3][1], *(f"a {a[1]} b {b[1]}" for a, b in zip(items, items[5:], strict=False))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = add_leaks(docs, benchmark).orderBy("doc_id").collect()
+    made, broadcast = [], SparkContext.broadcast
+
+    def only_one(context, value):
+        assert not any(os.path.exists(b._path) for b in made)
+        made.append(broadcast(context, value))
+        return made[-1]
+
+    monkeypatch.setattr(SparkContext, "broadcast", only_one)
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 500)
+    found = add_leaks(docs, benchmark)
+    assert len(made) > 2 and not os.path.exists(made[-1]._path)
+    assert found.columns == ["doc_id", "text", "leaks"] and found.orderBy("doc_id").collect() == want
+
+
 def test_revisits(spark):
     at = lambda day: datetime(2024, 1, day)
     tag = lambda value: [("ETag", value)]
