@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from basketry.llm.rolling import FACTOR, HashedWords, byte_flags, mixed, text_groups
 
 #: Largest share of a document's word characters inside word n-grams that it has had before, by n.
-MAX_NGRAM_SHARE = {5: 0.15, 7: 0.13, 10: 0.10}
+MAX_NGRAM_SHARE = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 #: Largest share inside lines equal to an earlier line.
 MAX_LINE_SHARE = 0.20
 MIN_WORDS = 50

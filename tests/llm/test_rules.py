@@ -79,3 +79,15 @@ def test_repetition(spark):
         assert r.base_failed == (want[0] < 50 or 2 * want[4] > want[0])
     assert [i for i in got if got[i].kept] == [6, 9]
     assert judge_repetition(docs.limit(0)).count() == 0
+
+
+def test_repeated_passages_of_every_length(spark):
+    """Twenty passages come twice, with a few more or a few less characters than their length allows."""
+    rows = []
+    for size, most in {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}.items():
+        for more in (-2, 2):
+            words = [f"w{i:04}" for i in range(int(20 * size / most) - more - 20 * size - 20)]
+            again = [w for k in range(20) for w in [f"x{k:04}", *words[k * size:(k + 1) * size]]]
+            rows.append((size, more > 0, " ".join(words + again)))
+    docs = spark.createDataFrame(rows, "size int, too_much boolean, text string")
+    assert [(r.size, r.too_much) for r in judge_repetition(docs).collect() if r.kept == r.too_much] == []
