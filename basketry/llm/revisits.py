@@ -54,8 +54,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     ``resolved``, ``response_id``, ``status``, the merged ``headers`` and ``payload``.  Other
     outcomes: ``changed`` (the ETag, or without one on both sides the Last-Modified date, differs) and
     ``missing`` (no earlier full response).  At equal times responses come first, then the order of
-    record ids decides.  Revisits without an address or time are ``missing``; a repeated
-    record id counts once.
+    record ids decides.  Revisits without an address, time or record id are ``missing``; a
+    repeated record id counts once, and each revisit without one counts.
 
     The full responses of an address are numbered by a scan that splits addresses with very many
     captures, so that the latest earlier response is found by an equality join.
@@ -75,7 +75,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     matches = materialize(numbered.filter("full = 0").join(responses, ["page", "version"]).select(
         "record_id", F.when(~differs, F.col("response_id")).alias("response_id"), F.when(differs, "changed").otherwise("resolved").alias("outcome")
     ), "revisit-matches")
-    revisits = captures.filter("kind = 'revisit'").select("record_id", "url", "captured_at", headers.alias("new")).dropDuplicates(["record_id"])
+    revisits = captures.filter("kind = 'revisit'").select("record_id", "url", "captured_at", headers.alias("new"))
+    unnamed = revisits.filter("record_id is null").select("record_id", "url", "captured_at", F.lit("missing").alias("outcome"))
+    revisits = revisits.filter("record_id is not null").dropDuplicates(["record_id"])
     # A response with very many revisits is joined in parts, on several tasks; there are few such responses.
     parts = matches.groupBy("response_id").agg((F.count("record_id") / REVISITS_PER_TASK).cast("int").alias("more"))
     parts = F.broadcast(parts.filter("more > 0 and response_id is not null").withColumnRenamed("response_id", "source"))
@@ -88,9 +90,10 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     sought = revisits.join(matches, "record_id", "left").withColumn("source", F.coalesce("response_id", "record_id"))
     sought = sought.join(parts, "source", "left").withColumn("part", F.pmod(F.hash("record_id"), more + 1)).drop("more")
     found = F.col("response_id").isNotNull()
-    return sought.join(content, ["source", "part"], "left").select(
+    resolved = sought.join(content, ["source", "part"], "left").select(
         "record_id", "url", "captured_at", F.coalesce("outcome", F.lit("missing")).alias("outcome"), "response_id",
         F.when(found, F.col("status")).alias("status"),
         F.when(found, merge_headers(F.col("stored"), F.col("new"))).alias("headers"),
         F.when(found, F.col("payload")).alias("payload"),
     )
+    return resolved.unionByName(unnamed, allowMissingColumns=True)

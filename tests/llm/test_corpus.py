@@ -153,6 +153,10 @@ def test_revisits(spark):
     }
     assert {h.name: h.value for h in got["a2"].headers} == {"etag": "W/1", "date": "d2", "Content-Length": "3"}
     assert resolve_revisits(captures.limit(0)).count() == 0
+    unnamed = captures.filter("record_id in ('a2', 'a5', 'b1')").withColumn("record_id", F.lit(None).cast("string"))
+    rows = resolve_revisits(captures.union(unnamed)).collect()
+    assert len(rows) == len(got) + 3
+    assert sorted((r.url, r.outcome, r.payload) for r in rows if r.record_id is None) == sorted((got[k].url, "missing", None) for k in ("a2", "a5", "b1"))
     urls = spark.createDataFrame([("mailto:x",), ("HTTP://A.b:80?",)], "u string").select(canonical_url(F.col("u")))
     assert [r[0] for r in urls.collect()] == ["mailto:x", "a.b/"]
 
