@@ -5,7 +5,7 @@ a text are the tokens of its pieces in order, and a piece met before need not
 be encoded again.  ``scan_pieces`` finds the pieces of many texts with numpy:
 each character gets a class (letter, number, space, other), pieces start where
 the class changes, and a rolling polynomial over the characters gives each
-piece a 64-bit hash.
+piece a 64-bit hash; pieces too long for a safe polynomial get another.
 
 The split rules are those of the two tokenizer files' own patterns.  A text with
 a character outside ``PLAIN`` (scripts whose normal form or lower case depends
@@ -21,6 +21,8 @@ from functools import lru_cache
 import numpy as np
 import regex
 
+from basketry.llm.rolling import hash_long
+
 LETTER, NUMBER, SPACE, OTHER, END = range(5)
 #: Code points whose class, lower case and normal form don't depend on their neighbours:
 #: Latin without the dotted capital I, Cyrillic, general punctuation, kana and Han.
@@ -128,6 +130,7 @@ def scan_pieces(texts: list[str], spaced: bool) -> Pieces:
     np.cumsum(values[codes] * power[:len(codes)], out=sums[1:])
     hashes = (sums[end] - sums[start]) * inverse[start]
     hashes ^= hashes >> np.uint64(29)
+    hash_long(hashes, codes, start, end)
     return Pieces(codes, start, end, hashes, np.searchsorted(gaps, start, side="right") - 1)
 
 

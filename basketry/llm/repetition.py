@@ -1,7 +1,7 @@
 """Quality rules on how much of a document repeats itself, measured for whole batches with numpy.
 
-Words end at ASCII white space.  Every word gets a 64-bit hash from a rolling
-polynomial over its bytes, and word n-grams roll over the hashes of their words.
+Words end at ASCII white space.  Every word gets a 64-bit hash, and word n-grams
+roll over the hashes of their words.
 The verdict rejects a document when duplicated n-grams of some length, or
 duplicated lines, hold too many of its characters.
 """
@@ -45,7 +45,8 @@ def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
     found = HashedWords(texts, _BLANK)
     data, start, end, owner, words = found.data, found.start, found.end, found.owner, found.hash
     total = lambda owner, what=None: np.bincount(owner, what, n).astype(np.int64)
-    chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    chars = np.zeros(len(data) + 1, np.int32 if len(data) < 1 << 31 else np.int64)
+    np.cumsum((data & 0xC0) != 0x80, out=chars[1:])
     before = np.concatenate(([0], np.cumsum(chars[end] - chars[start])))
     word_chars = total(owner, np.diff(before))
 
@@ -92,7 +93,7 @@ def judge_repetition(docs: DataFrame, text: str = "text") -> DataFrame:
     ``line_share`` (characters in duplicate lines); ``ngram_excess`` (the largest share
     of characters in duplicated n-grams, over what its length allows);
     ``base_failed`` (fewer than ``MIN_WORDS`` words, or over half of them in
-    repeated windows).  A null text has no words, so it isn't kept.  Columns
+    repeated windows).  A very long text needs about twenty times its size in one worker.  A null text has no words, so it isn't kept.  Columns
     with these names are replaced, all others stay.
     """
 

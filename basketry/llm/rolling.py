@@ -1,13 +1,24 @@
-"""Words of many texts at once, each with a 64-bit hash, by a rolling polynomial over the bytes."""
+"""Words of many texts at once, each with a 64-bit hash.
+
+Short words get a rolling polynomial over their bytes, which numpy computes for all of them together.
+Modulo 2**64 a polynomial can't tell some long strings of a regular pattern apart, whatever its factor,
+so anything longer than ``ROLLED`` gets its XXH64 instead.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
+import xxhash
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 GROUP_BYTES = 2_000_000
+#: The longest string, in bytes or characters, whose hash is the polynomial.
+ROLLED = 64
+#: Bytes whose polynomial is computed at once, so that long texts need little memory for it.
+_BLOCK = 1 << 20
 _VALUES = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -37,6 +48,22 @@ def text_groups(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield group
 
 
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the factor and of its inverse, modulo 2**64, for the places of one block."""
+    powers = np.full(_BLOCK + ROLLED, FACTOR)
+    inverse = np.full(_BLOCK + ROLLED, np.uint64(pow(int(FACTOR), -1, 1 << 64)))
+    powers[0] = inverse[0] = 1
+    return np.cumprod(powers), np.cumprod(inverse)
+
+
+def hash_long(hashes: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+    """Replace the hashes of all spans of ``data`` that are longer than ``ROLLED``."""
+    long = np.flatnonzero(end - start > ROLLED)
+    spans = zip(start[long].tolist(), end[long].tolist(), strict=True)
+    hashes[long] = np.fromiter((xxhash.xxh64_intdigest(data[a:b]) for a, b in spans), np.uint64, len(long))
+
+
 class HashedWords:
     """The words between ``separators`` (a byte table that holds the line feed) in UTF-8 texts.
 
@@ -47,19 +74,26 @@ class HashedWords:
     def __init__(self, texts: list[bytes], separators: np.ndarray):
         self.data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
         self.gaps = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        edges = np.flatnonzero(np.diff(separators[self.data], prepend=True, append=True))
+        apart = separators[self.data]
+        edges = np.flatnonzero(apart[1:] != apart[:-1]) + 1
+        if len(apart) and not apart[0]:
+            edges = np.concatenate(([0], edges))
         self.start, self.end = edges[::2], edges[1::2]
         self.owner = self.owner_of(self.start)
-        powers = np.full(len(self.data), FACTOR)
-        inverse = np.full(len(self.data), np.uint64(pow(int(FACTOR), -1, 1 << 64)))
-        powers[:1] = inverse[:1] = 1
-        self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_VALUES[self.data] * np.cumprod(powers))))
-        self._inverse = np.cumprod(inverse)
         self.hash = self.span_hash(self.start, self.end)
 
     def owner_of(self, at: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.gaps, at, side="right") - 1
 
     def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """The hash of the bytes from ``start`` up to ``end``."""
-        return mixed((self._sums[end] - self._sums[start]) * self._inverse[start])
+        """The hash of the bytes from each start (ascending) up to its end."""
+        powers, inverse = _powers()
+        hashes = np.zeros(len(start), np.uint64)
+        blocks = np.searchsorted(start, np.arange(0, len(self.data) + _BLOCK, _BLOCK))
+        for i, (a, b) in enumerate(zip(blocks, blocks[1:], strict=False)):
+            part = self.data[i * _BLOCK:(i + 1) * _BLOCK + ROLLED]
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_VALUES[part] * powers[:len(part)])))
+            first, last = start[a:b] - i * _BLOCK, end[a:b] - i * _BLOCK
+            hashes[a:b] = mixed((sums[np.minimum(last, len(part))] - sums[first]) * inverse[first])
+        hash_long(hashes, self.data, start, end)
+        return hashes

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from basketry.llm.encoding import tokenizer_path, worker_encoder
 from basketry.llm.packing import pack_documents
+from basketry.llm.repetition import measure
 from basketry.llm.token_counts import count_tokens
 from basketry.llm.token_files import BLOCK, ids_crc32, pack_blocks, read_token_index, unpack_blocks, write_token_file
 
@@ -37,6 +38,18 @@ def test_pieces_encode_as_whole_texts(name, texts):
     assert [x.tolist() for x in encoder.encode(texts)] == encoder.encode_whole(texts)
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_long_regular_words(name):
+    """Made-up words of a regular pattern, alike but for swapped letters, which a polynomial hash confuses."""
+    with open(tokenizer_path(name), encoding="utf-8") as f:
+        encoder = worker_encoder(f.read())
+    for length in (64, 1024, 2048):
+        word = "".join("ab"[i.bit_count() % 2] for i in range(length))
+        texts = [word, word.translate({97: "b", 98: "a"})]
+        assert [x.tolist() for x in encoder.encode(texts)] == encoder.encode_whole(texts)
+        assert measure(["\n".join(texts).encode()])["n_dup_lines"] == [0]
+
+
 def test_counts(spark):
     got = {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit) for r in count_tokens(rows(spark), tokenizer_path(BYTES)).collect()}
     assert got == {i: (len((t or "").encode()), len(ids), len(ids) > 1024)
