@@ -17,6 +17,7 @@ from basketry.llm.packing import pack_documents
 from basketry.llm.quality_model import learn_quality, score_quality
 from basketry.llm.repetition import judge_repetition
 from basketry.llm.simhash import near_copy_groups
+from basketry.llm.sharding import begin_slot_map, shard_records
 from basketry.llm.token_counts import count_tokens
 from basketry.llm.token_files import ids_crc32, read_token_index, write_token_file
 from basketry.llm.url_rules import judge_urls
@@ -99,3 +100,17 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     leaks = add_leaks(docs, _table(spark, tables_dir, "benchmark"))
     return leaks.select("doc_id", F.inline("leaks")).withColumnsRenamed({"start": "first_word"})
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deal all documents into 16 shards of nearly equal bytes; one row per document with its shard and place there."""
+    path = run_folder(spark, "slot-map")
+    begin_slot_map(spark, path, 16)
+    whole = F.coalesce("text", F.lit(""))
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(whole) + 1).cast("long").alias("size"), F.crc32(whole.cast("binary")).alias("text_crc32")
+    )
+    return shard_records(docs, path, 16, key=("doc_id", "text_crc32")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
+    )
