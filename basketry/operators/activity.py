@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import nan_to_null, whole_number_text
@@ -29,6 +29,13 @@ def cutoff_frame(spark: SparkSession, cutoffs: Sequence[str | dt.date]) -> DataF
     return spark.createDataFrame([(d,) for d in sorted(set(days))], "cutoff_date date")
 
 
+def raw_purchases(raw: DataFrame) -> DataFrame:
+    """``customer_id`` (whole-number text) and time ``t`` of every purchase among raw lines."""
+    return raw.filter(raw_purchase_filter()).select(
+        whole_number_text(nan_to_null("customer_id")).alias("customer_id"), F.col("invoice_date").alias("t")
+    )
+
+
 def inactivity_labels(
     raw: DataFrame,
     cutoffs: Sequence[str | dt.date] = DEFAULT_CUTOFFS,
@@ -37,10 +44,7 @@ def inactivity_labels(
 ) -> DataFrame:
     """``(cutoff_date, customer_id, inactive)`` for each cutoff and eligible customer."""
     spark = raw.sparkSession
-    purchases = raw.filter(raw_purchase_filter()).select(
-        whole_number_text(nan_to_null("customer_id")).alias("customer_id"),
-        F.col("invoice_date").alias("t"),
-    )
+    purchases = raw_purchases(raw)
     cuts = cutoff_frame(spark, cutoffs).withColumn("c", F.col("cutoff_date").cast("timestamp_ntz"))
     start = F.col("c") - F.make_dt_interval(F.lit(lookback_days))
     end = F.col("c") + F.make_dt_interval(F.lit(horizon_days))
@@ -71,3 +75,32 @@ def inactivity_rates(
         F.coalesce("_inactive", F.lit(0)).cast("bigint").alias("inactive_customers"),
         F.try_divide(F.col("_inactive").cast("double"), F.col("_eligible").cast("double")).alias("inactivity_rate"),
     ).orderBy("cutoff_date")
+
+
+def rolling_active_customers(raw: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
+    """Customers with a purchase in the ``days`` days up to each day, and how many became active or lapsed on it.
+
+    One row per ``day`` from the first to the last purchase.  Rather than a row per customer and active
+    day, only the ends of each customer's active spans are counted and summed up over the calendar.
+    """
+    bought = raw_purchases(raw).filter("t is not null").select("customer_id", F.to_date("t").alias("day")).distinct()
+    own = Window.partitionBy("customer_id").orderBy("day")
+    gap = lambda a, b: F.coalesce(F.datediff(b, a) > days, F.lit(True)).cast("bigint")
+    begins, ends = gap(F.lag("day").over(own), F.col("day")), gap(F.col("day"), F.lead("day").over(own))
+    marked = bought.select("day", begins.alias("begins"), ends.alias("ends"))
+    none = F.lit(0).cast("bigint")
+    mark = lambda day, purchase, began, ended: F.struct(
+        day.alias("day"), F.lit(purchase).alias("purchase"), began.alias("began"), ended.alias("ended"))
+    marks = marked.select(F.inline(F.array(
+        mark(F.col("day"), True, F.col("begins"), none), mark(F.date_add("day", days), False, none, F.col("ends")),
+    )))
+    per_day = marks.groupBy("day").agg(F.bool_or("purchase").alias("purchase"), F.sum("began").alias("began"), F.sum("ended").alias("ended"))
+    known = F.when(F.col("purchase"), F.col("day"))
+    span = per_day.agg(F.min(known).alias("first"), F.max(known).alias("last")).filter("first is not null")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    # One row per calendar day is left, so a single task can add them up.
+    became, lapsed = F.coalesce("began", none), F.coalesce("ended", none)
+    return calendar.join(per_day, "day", "left").select(
+        "day", F.sum(became - lapsed).over(Window.orderBy("day")).alias("active_customers"),
+        became.alias("became_active"), lapsed.alias("lapsed"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.errors import ContractError
@@ -343,3 +343,23 @@ def agent_win_rates(deals: DataFrame, sales_teams: DataFrame) -> DataFrame:
     return per.join(sales_teams, "sales_agent", "left").withColumn(
         "win_rate", F.try_divide(F.col("won").cast("double"), F.col("closed").cast("double"))
     ).select("sales_agent", "manager", "regional_office", "deals", "closed", "won", "win_rate", "won_value")
+
+
+def closing_curve(deals: DataFrame) -> DataFrame:
+    """Per product, the share of typed deals still open after each number of days on which any closed.
+
+    Deals that are still open count as ``at_risk`` for as long as they have been followed: up to the latest
+    date of all deals.  So young deals don't make closing look slower than it is.  Deals without an engage date,
+    and closed ones without a close date or with one before the engage date, are left out.
+    """
+    last = deals.agg(F.greatest(F.max("engage_date"), F.max("close_date"))).scalar()
+    closed = F.coalesce("is_closed", F.lit(False))
+    lasted = deals.filter("engage_date is not null").select(
+        "product", F.datediff(F.when(closed, F.col("close_date")).otherwise(last), "engage_date").cast("bigint").alias("days"), closed.alias("closed")
+    ).filter("days >= 0")
+    per_day = lasted.groupBy("product", "days").agg(F.count(F.lit(1)).alias("deals"), F.count_if("closed").alias("closed"))
+    # A product has one row per number of days by now, at most as many as the calendar.
+    later = Window.partitionBy("product").orderBy(F.desc("days"))
+    left = per_day.withColumn("at_risk", F.sum("deals").over(later)).filter("closed > 0")
+    share = F.product(1 - F.col("closed") / F.col("at_risk")).over(Window.partitionBy("product").orderBy("days"))
+    return left.select("product", "days", "at_risk", "closed", share.alias("still_open_share"))

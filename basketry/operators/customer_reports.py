@@ -7,6 +7,8 @@ collects a group's values in one place.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -267,3 +269,31 @@ def segment_migration(earlier: DataFrame, later: DataFrame) -> DataFrame:
     total = F.sum("customers").over(Window.partitionBy("from_segment"))
     return moves.select("from_segment", "to_segment", "customers", (F.lit(100.0) * F.col("customers") / total).alias("from_share_pct"),
                         "earlier_spend", "later_spend")
+
+
+def sales_cube(purchases: DataFrame, scored: DataFrame) -> DataFrame:
+    """Net sales, orders, customers and median order value by country, month and segment, with all subtotals.
+
+    ``purchases`` are ``counted_purchases`` with their ``country``, ``scored`` the scored customers.  Null in a
+    dimension stands for all its values together.  Lines are first added up by order and customer, so only
+    those sums are repeated for the eight groupings.  The median comes from mergeable summaries; its rank
+    is off by a ten-thousandth at most.
+    """
+    dimensions = ("country", "month", "segment")
+    month = F.to_date(F.date_trunc("month", "invoice_date")).alias("month")
+    lines = purchases.join(scored.select("customer_id", "segment"), "customer_id")
+    orders = lines.groupBy("country", month, "segment", "customer_id", "invoice_id").agg(
+        F.sum(F.col("effective_line_total").cast("decimal(28,6)")).alias("sales")
+    )
+    groupings = [c for n in range(4) for c in combinations(dimensions, n)]
+
+    def cells(one: str) -> DataFrame:
+        """Sums per cell and order, or per cell and customer."""
+        return orders.groupingSets([[*g, one] for g in groupings], *dimensions, one).agg(F.sum("sales").alias("sales"))
+
+    by_order = cells("invoice_id").select(*dimensions, "sales", F.lit(1).alias("orders"), F.lit(0).alias("customers"))
+    by_customer = cells("customer_id").select(*dimensions, F.lit(None).alias("sales"), F.lit(0).alias("orders"), F.lit(1).alias("customers"))
+    return by_order.unionByName(by_customer).groupBy(*dimensions).agg(
+        F.sum("sales").cast("double").alias("net_sales"), F.sum("orders").alias("orders"), F.sum("customers").alias("customers"),
+        F.percentile_approx(F.col("sales").cast("double"), 0.5, 10_000).alias("median_order_value"),
+    )

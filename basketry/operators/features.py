@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,22 @@ def history_before(transactions: DataFrame, snapshot: str | dt.date) -> DataFram
     return transactions.filter(F.col("invoice_date") < midnight(snapshot))
 
 
+def counted_purchases(
+    transactions: DataFrame, snapshot: str | dt.date = DEFAULT_SNAPSHOT, num_chunks: int | None = None, more: Sequence[str] = ()
+) -> DataFrame:
+    """The purchases before the snapshot that have units left after returns, with these; ``more`` names columns to keep besides.
+
+    History is cut at the snapshot before netting, so a later return cannot
+    change an earlier snapshot.
+    """
+    require_columns(transactions, FEATURE_INPUT_COLUMNS, "customer features")
+    # Netting materializes its input, so keep only the lines and columns it needs:
+    # other lines always end with nothing left, and long text would only widen the scan.
+    needed = [*FEATURE_INPUT_COLUMNS, *[c for c in PROVENANCE_COLUMNS if c in transactions.columns], *more]
+    history = history_before(transactions, snapshot).filter(takes_part()).select(*needed)
+    return net_returns(history, num_chunks=num_chunks).filter(F.col("effective_quantity") > 0)
+
+
 def customer_features(
     transactions: DataFrame,
     snapshot: str | dt.date = DEFAULT_SNAPSHOT,
@@ -27,19 +44,18 @@ def customer_features(
 ) -> DataFrame:
     """One row of purchase behaviour per customer at the snapshot, net of returns.
 
-    History is cut at the snapshot before netting, so a later return cannot
-    change an earlier snapshot.  Only purchases with units left after netting
-    count.  Spend is summed as ``decimal(28,6)``, so the total does not depend
+    Only purchases with units left after netting count (``counted_purchases``).
+    """
+    return features_of(counted_purchases(transactions, snapshot, num_chunks), snapshot)
+
+
+def features_of(kept: DataFrame, snapshot: str | dt.date = DEFAULT_SNAPSHOT) -> DataFrame:
+    """One row per customer over its ``counted_purchases``.
+
+    Spend is summed as ``decimal(28,6)``, so the total does not depend
     on partitioning or summation order.
     """
-    require_columns(transactions, FEATURE_INPUT_COLUMNS, "customer features")
     snap = midnight(snapshot)
-    # Netting materializes its input, so keep only the lines and columns it needs:
-    # other lines always end with nothing left, and long text would only widen the scan.
-    needed = [*FEATURE_INPUT_COLUMNS, *[c for c in PROVENANCE_COLUMNS if c in transactions.columns]]
-    history = history_before(transactions, snapshot).filter(takes_part()).select(*needed)
-    netted = net_returns(history, num_chunks=num_chunks)
-    kept = netted.filter(F.col("effective_quantity") > 0)
     per_customer = kept.groupBy("customer_id").agg(
         F.min("invoice_date").alias("first_purchase_date"),
         F.max("invoice_date").alias("last_purchase_date"),

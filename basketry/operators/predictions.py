@@ -119,9 +119,9 @@ def predict_deals(deals: DataFrame, products: DataFrame, sales_agents: DataFrame
 
     paid = past.filter((F.col("won") > 0) & (F.col("close_value") > 0))
     ratio = F.col("close_value") / F.coalesce("price", F.lit(1.0))
-    ratios = paid.groupBy("product").agg(F.percentile_approx(ratio, 0.5, 10_000).alias("ratio"))
+    ratios = paid.groupBy("product").agg(F.percentile(ratio, 0.5, F.col("won")).alias("ratio"))
     overall = past.agg(F.coalesce((F.sum("won") + 1) / (F.sum("n") + 2), F.lit(0.5))).scalar()
-    any_ratio = paid.agg(F.coalesce(F.percentile_approx(ratio, 0.5, 10_000), F.lit(1.0))).scalar()
+    any_ratio = paid.agg(F.coalesce(F.percentile(ratio, 0.5, F.col("won")), F.lit(1.0))).scalar()
     sought = known.filter((F.col("deal_stage") == "Engaging") | (F.col("is_closed") & (F.col("close_date") >= start)))
     for group in (share("manager"), share("sales_agent"), share("product"), ratios):
         sought = sought.join(group, group.columns[0], "left")

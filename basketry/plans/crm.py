@@ -7,10 +7,12 @@ Each function takes the session and the folder holding ``deals``,
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.errors import ContractError
 from basketry.operators import contracts, crm, ownership, predictions
 from basketry.schemas import (
     CRM_KEYS,
@@ -19,8 +21,10 @@ from basketry.schemas import (
     RETAIL_RAW_COLUMNS,
 )
 from basketry.session import materialize, run_folder
+from basketry.sources.csv_catalog import load_catalog
 from basketry.sources.parquet import read_back, write_table
 from basketry.sources.tables import read_crm_table, read_table
+from basketry.sources.text_fields import MISSING_WORDS
 
 log = logging.getLogger(__name__)
 CRM_TABLES = ("deals", "accounts", "products", "sales_agents")
@@ -31,9 +35,8 @@ def raw_crm(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: read_crm_table(spark, tables_dir, name) for name in CRM_TABLES}
 
 
-def typed_crm(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The four CRM tables validated and typed; each check fails the job on a violation."""
-    raw = raw_crm(spark, tables_dir)
+def typed_crm(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four raw CRM tables validated and typed; each check fails the job on a violation."""
     return {
         "deals": crm.prepare_deals(raw["deals"]),
         "accounts": crm.prepare_accounts(raw["accounts"]),
@@ -47,7 +50,27 @@ def build_crm_tables_at(spark: SparkSession, tables_dir: str, out_dir: str) -> t
 
     Returns the enriched opportunities as written and the build summary.
     """
-    typed = typed_crm(spark, tables_dir)
+    return write_crm_tables(raw_crm(spark, tables_dir), out_dir)
+
+
+def build_crm_from_csv(
+    spark: SparkSession, folder: str, out_dir: str, missing: Sequence[str] = MISSING_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """As ``build_crm_tables_at``, from a folder of CSV files named after the four tables.
+
+    A field that is empty or one of the ``missing`` words is null.  Dates and numbers that can't be read fail the job.
+    """
+    found = load_catalog(spark, folder, missing=missing)
+    if absent := [name for name in CRM_TABLES if name not in found]:
+        raise ContractError(f"No CSV file for these tables: {absent}")
+    # Read once: the checks and the build go over every table several times.
+    return write_crm_tables({name: materialize(found[name], name) for name in CRM_TABLES}, out_dir)
+
+
+def write_crm_tables(raw: Mapping[str, DataFrame], out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Check and type the raw tables, enrich the deals, then write all five tables; see ``build_crm_tables_at``."""
+    spark = raw["deals"].sparkSession
+    typed = typed_crm(raw)
     enriched = crm.enrich_opportunities(
         typed["deals"], typed["accounts"], typed["products"], typed["sales_agents"]
     )
@@ -196,3 +219,8 @@ def expected_deal_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     predicted = materialize(predicted_deals(spark, tables_dir), "predicted-deals")
     log.info("deal predictions: %s", predictions.deal_prediction_quality(predicted).first().asDict())
     return predicted.select("opportunity_id", "sales_agent", "product", "deal_stage", "win_probability", "value_if_won", "expected_value")
+
+
+def deal_closing_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, the share of deals still open after n days, for every n on which some closed."""
+    return crm.closing_curve(materialize(crm_deals(spark, tables_dir).select("product", "engage_date", "close_date", "is_closed"), "deals"))

@@ -204,3 +204,18 @@ companies AS (SELECT account, count(*) AS n FROM accounts GROUP BY account)
 SELECT group_head, sum(n)::BIGINT AS companies, coalesce(sum(closed), 0)::BIGINT AS closed_deals,
        coalesce(sum(won), 0)::BIGINT AS won_deals, coalesce(sum(value), 0) AS won_value
 FROM companies LEFT JOIN heads USING (account) LEFT JOIN sales USING (account) GROUP BY group_head"""
+
+DEAL_CLOSING_CURVE_SQL = "WITH" + TYPED_DEALS_CTE + """,
+lasted AS (
+  SELECT product, is_closed AS closed,
+         date_diff('day', engage_date, CASE WHEN is_closed THEN close_date ELSE (SELECT greatest(max(engage_date), max(close_date)) FROM typed_deals) END) AS days
+  FROM typed_deals WHERE engage_date IS NOT NULL
+),
+steps AS (
+  SELECT c.product, c.days, count(*) AS at_risk, count(*) FILTER (WHERE l.closed AND l.days = c.days) AS closed
+  FROM (SELECT DISTINCT product, days FROM lasted WHERE closed AND days >= 0) c JOIN lasted l ON l.product = c.product AND l.days >= c.days
+  GROUP BY c.product, c.days
+)
+SELECT s.product, s.days, s.at_risk, s.closed,
+       (SELECT product(1 - e.closed / e.at_risk) FROM steps e WHERE e.product = s.product AND e.days <= s.days) AS still_open_share
+FROM steps s"""

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import contracts, customer_reports as reports
-from basketry.operators.features import DEFAULT_SNAPSHOT, customer_features
+from basketry.operators.features import DEFAULT_SNAPSHOT, counted_purchases, customer_features, features_of
+from basketry.operators.returns import net_returns, takes_part
 from basketry.operators.segments import score_customers
 from basketry.operators.segments import metric_scores, segment_actions as _actions
 from basketry.operators.transactions import prepare_transactions
@@ -20,6 +21,7 @@ from basketry.plans.retail import build_transactions_table, prepared_transaction
 from basketry.schemas import (
     FEATURE_COLUMNS,
     FEATURE_INPUT_COLUMNS,
+    PROVENANCE_COLUMNS,
     RFM_INPUT_COLUMNS,
     SCORED_COLUMNS,
     SEGMENT_INPUT_COLUMNS,
@@ -169,8 +171,6 @@ def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of purchased units per product taken back by returns, over all dates."""
-    from basketry.operators.returns import net_returns, takes_part
-
     needed = ["customer_id", "invoice_id", "invoice_date", "stock_code", "quantity", "line_total",
               "is_valid_purchase", "source_file", "sheet_name", "sheet_row"]
     lines = prepared_transactions(spark, tables_dir).filter(takes_part()).select(*needed)
@@ -184,4 +184,14 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, tables_dir: str, earlier: str = "2011-09-10", later: str = "2011-12-10") -> DataFrame:
     """Customers who moved between segments from one snapshot to a later one, with their spend at both."""
-    return reports.segment_migration(scored_at(spark, tables_dir, earlier), scored_at(spark, tables_dir, later))
+    needed = [*FEATURE_INPUT_COLUMNS, *PROVENANCE_COLUMNS]
+    lines = materialize(prepared_transactions(spark, tables_dir).filter(takes_part()).select(*needed), "transactions")
+    scored = [materialize(score_customers(materialize(customer_features(lines, s), "features")), "scored") for s in (earlier, later)]
+    return reports.segment_migration(*scored)
+
+
+def sales_cube(spark: SparkSession, tables_dir: str, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Net sales, orders, customers and median order value by country, month and customer segment, with all subtotals."""
+    purchases = materialize(counted_purchases(prepared_transactions(spark, tables_dir), snapshot, more=["country"]), "purchases")
+    scored = score_customers(materialize(features_of(purchases, snapshot), "features"))
+    return reports.sales_cube(purchases, materialize(scored, "scored"))

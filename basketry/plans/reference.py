@@ -60,6 +60,8 @@ def reference_sql() -> dict[str, str]:
         "crm_value_by_stage": crm_sql.CRM_VALUE_BY_STAGE_SQL,
         "crm_missing_by_stage": crm_sql.CRM_MISSING_BY_STAGE_SQL,
         "crm_quarter_outcomes": crm_sql.CRM_QUARTER_OUTCOMES_SQL,
+        "rolling_active_customers": retail_sql.ROLLING_ACTIVE_CUSTOMERS_SQL,
+        "deal_closing_curve": crm_sql.DEAL_CLOSING_CURVE_SQL,
         "weekly_net_sales": retail_sql.WEEKLY_NET_SALES_SQL,
         "return_matches": retail_sql.RETURN_MATCHES_SQL,
         "cross_sell_pairs": retail_sql.CROSS_SELL_PAIRS_SQL,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketry.operators import audits, baskets, predictions, transactions as tx
 from basketry.operators.activity import inactivity_labels as _labels
 from basketry.operators.activity import inactivity_rates as _rates
+from basketry.operators.activity import rolling_active_customers as _rolling
 from basketry.operators.ranking import side_by_side
 from basketry.operators.returns import match_returns
 from basketry.operators.returns import net_returns as _net
@@ -147,6 +148,11 @@ def inactivity_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rates(read_retail_lines(spark, tables_dir))
 
 
+def rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every day, customers who bought in the 90 days up to it, and those who became active or lapsed on it."""
+    return _rolling(read_retail_lines(spark, tables_dir))
+
+
 def parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the transactions twice into a not-yet-existing nested folder and read them back."""
     prepared = prepared_transactions(spark, tables_dir)

@@ -254,3 +254,18 @@ SELECT product, companion, orders_together, orders_together / total.n AS support
        orders_together / p.n * total.n / c.n AS lift
 FROM pairs JOIN products p ON p.stock_code = product JOIN products c ON c.stock_code = companion, total
 WHERE orders_together / total.n >= 0.01"""
+
+ROLLING_ACTIVE_CUSTOMERS_SQL = f"""
+WITH purchases AS ({_RAW_PURCHASES}
+),
+bought AS (SELECT DISTINCT customer_id, CAST(invoice_date AS DATE) AS bought_on FROM purchases WHERE invoice_date IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(bought_on), max(bought_on), INTERVAL 1 DAY)) AS DATE) AS day FROM bought),
+active AS (SELECT DISTINCT day, customer_id FROM days JOIN bought ON bought_on <= day AND bought_on > day - 90),
+changes AS (
+  SELECT coalesce(t.day, y.day + 1) AS day, t.day IS NOT NULL AS now, y.day IS NOT NULL AS before
+  FROM active t FULL JOIN active y ON t.customer_id = y.customer_id AND t.day = y.day + 1
+)
+SELECT days.day, count(*) FILTER (WHERE now) AS active_customers, count(*) FILTER (WHERE now AND NOT before) AS became_active,
+       count(*) FILTER (WHERE before AND NOT now) AS lapsed
+FROM days LEFT JOIN changes ON days.day = changes.day
+GROUP BY days.day"""

@@ -4,23 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from basketry.schemas import RETAIL_RAW_SCHEMA
-
-
-def _typed(text: Column, field: T.StructField, date_format: str) -> Column:
-    """The text as the field's type; text that can't be read fails the job."""
-    if isinstance(field.dataType, T.StringType):
-        return text
-    if isinstance(field.dataType, T.TimestampNTZType):
-        value = F.to_timestamp_ntz(text, F.lit(date_format))
-    else:
-        value = text.try_cast(field.dataType)
-    message = F.concat(F.lit(f"Unreadable value in column {field.name}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(message).cast(field.dataType)))
+from basketry.sources.text_fields import known_text, typed_text
 
 
 def read_retail_csv(spark: SparkSession, folder: str, date_format: str = "yyyy-MM-dd HH:mm:ss", missing: Sequence[str] = (),
@@ -37,5 +25,4 @@ def read_retail_csv(spark: SparkSession, folder: str, date_format: str = "yyyy-M
     rows = spark.read.schema(text).csv(
         folder, header=True, enforceSchema=False, mode="FAILFAST", multiLine=True, quote='"', escape='"', recursiveFileLookup=True,
     )
-    known = {f.name: F.when(~F.col(f.name).isin("", *missing), F.col(f.name)) for f in schema.fields}
-    return rows.select(*[_typed(known[f.name], f, date_format).alias(f.name) for f in schema.fields])
+    return rows.select(*[typed_text(known_text(f.name, missing), f, date_format).alias(f.name) for f in schema.fields])

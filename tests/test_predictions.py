@@ -115,6 +115,9 @@ def test_predict_deals_learns_from_earlier_deals_only(spark):
     assert found["D900"].win_probability > 0.8 > 0.5 > found["D901"].win_probability == found["D902"].win_probability
     assert found["D900"].value_if_won == 90.0
     assert deal_prediction_quality(predicted).first().closed_deals == 1
+    values = [100.0] * 9 + [10.0, 20.0]
+    won = spark.createDataFrame([deal(i, "Ann", "Won", "2017-05-01", v) for i, v in enumerate(values)] + rows[-3:], deals.schema)
+    assert {r.value_if_won for r in predict_deals(won, products, agents).collect()} == {100.0}
 
 
 def test_weekly_sales_forecast_knows_only_earlier_weeks(spark):

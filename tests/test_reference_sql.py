@@ -13,7 +13,7 @@ MODULES = (retail, customers, crm)
 # Queries also checked on the table copy with nulls, repeated rows and repeated keys.
 ODD = ("net_returns", "build_customer_scoring", "segment_summary", "metric_distributions", "retail_quality",
        "duplicate_summary", "inactivity_rates", "crm_value_by_stage", "crm_table_profile", "build_crm_tables",
-       "return_matches", "cross_sell_pairs", "account_group_sales")
+       "return_matches", "cross_sell_pairs", "account_group_sales", "rolling_active_customers", "deal_closing_curve")
 
 
 def job(name):

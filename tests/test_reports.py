@@ -1,13 +1,15 @@
 """Reports on small made-up tables that break the rules, with rows worked out by hand."""
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import crm as crm_operators
 from basketry.operators.audits import overview_approx
-from basketry.operators.customer_reports import cohort_retention, segment_migration
+from basketry.operators.contracts import required_column_report
+from basketry.operators.customer_reports import cohort_retention, sales_cube, scoring_checks, segment_migration
 from basketry.operators.segments import SEGMENT_ACTIONS
 from basketry.operators.transactions import cast_retail_types
 from basketry.plans import crm
@@ -104,3 +106,48 @@ def test_large_ids_and_fractions(spark):
 
 def test_actions_differ():
     assert len(set(SEGMENT_ACTIONS)) == 8 and all(SEGMENT_ACTIONS)
+
+
+def test_missing_columns_are_reported_per_stage(spark):
+    have = spark.createDataFrame([(1, 2)], "a int, b int")
+    found = required_column_report(spark, {"first": (have, ["a", "b"]), "second": (have, ["a", "c", "d"])})
+    assert rows(found) == [("second", "c"), ("second", "d")]
+
+
+def test_scoring_checks_find_every_fault(spark):
+    """Invented scores: a sound table, then one with a repeated id, a null, a wrong total and a score of 6."""
+    columns = "customer_id string, recency_score long, frequency_score long, monetary_score long, rfm_score long, segment string"
+    sound = [("a", 1, 2, 3, 6, "X"), ("b", 5, 5, 5, 15, "Y")]
+    check = lambda more: scoring_checks(spark.createDataFrame(sound + more, columns)).first().asDict()
+    good = {"rows": 2, "unique_customers": True, "column_count": 6, "null_cells": 0, "scores_in_range": True,
+            "total_matches": True, "segments_present": 2}
+    assert check([]) == good
+    assert check([("a", 1, 1, 1, 3, "X")]) == good | {"rows": 3, "unique_customers": False}
+    assert check([("c", 1, 1, 1, 4, "X")]) == good | {"rows": 3, "total_matches": False}
+    assert check([("c", 6, 1, 1, 8, "X")]) == good | {"rows": 3, "scores_in_range": False}
+    assert check([("c", 1, 1, 1, 3, None)]) == good | {"rows": 3, "null_cells": 1}
+    assert check([(None, 1, 1, 1, 3, "X")]) == good | {"rows": 3, "null_cells": 1, "unique_customers": False}
+
+
+def test_sales_cube(spark):
+    # Invented purchases: one order spans two countries, one customer buys in two months.
+    month = lambda m: dt.datetime(2020, m, 3, 10)
+    lines = [("a", "1", month(1), "FR", 10.0), ("a", "1", month(1), "FR", 5.0), ("a", "1", month(1), "DE", 1.0),
+             ("a", "2", month(2), "FR", 7.0), ("b", "3", month(1), "FR", 2.0), ("c", "4", month(1), "FR", 4.0)]
+    segments = {"a": "X", "b": "Y", "c": "X"}
+    purchases = spark.createDataFrame(lines, "customer_id string, invoice_id string, invoice_date timestamp_ntz, country string, effective_line_total double")
+    found = sales_cube(purchases, spark.createDataFrame(list(segments.items()), "customer_id string, segment string")).collect()
+    cells = {}
+    for customer, invoice, when, country, total in lines:
+        own = (country, when.date().replace(day=1), segments[customer])
+        for mask in range(8):
+            cell = tuple(v if mask >> i & 1 else None for i, v in enumerate(own))
+            cells.setdefault(cell, []).append((invoice, customer, total))
+    assert {tuple(r)[:3] for r in found} == set(cells) and len(found) == len(cells)
+    for r in found:
+        own = cells[tuple(r)[:3]]
+        orders = {}
+        for invoice, _, total in own:
+            orders[invoice] = orders.get(invoice, 0) + total
+        assert (r.net_sales, r.orders, r.customers) == (sum(orders.values()), len(orders), len({c for _, c, _ in own}))
+        assert r.median_order_value == statistics.median_low(orders.values())

@@ -6,6 +6,7 @@ import pytest
 
 from basketry import ContractError
 from basketry.sources.csv_catalog import catalog_rows, load_catalog
+from basketry.sources.text_fields import MISSING_WORDS
 from basketry.sources.parquet import read_back, write_table
 from basketry.sources.retail_csv import read_retail_csv
 from basketry.sources.workbook import read_workbooks
@@ -204,3 +205,31 @@ def test_retail_csv_reads_line_breaks_dates_and_missing_words(spark, scratch):
                 "code,n,t\na,1,\n", "code,n,t,cost\na,1,,1\n", "code,n,t,price,more\na,1,,1,1\n"):
         with pytest.raises(Exception):
             read(bad)
+
+
+def test_missing_words_in_every_column(spark, scratch):
+    # A made-up product export with several words for a missing value, quoted and not.
+    with open(os.path.join(scratch, "products.csv"), "w", encoding="utf-8") as fh:
+        fh.write('product,series,sales_price\nNova,NA,N/A\n"null","n/a ",1e3\nna,"",\n"a, ""b""\nc",NaN,"nan"\n')
+    found = load_catalog(spark, scratch, missing=MISSING_WORDS)["products"]
+    assert dict(found.dtypes)["sales_price"] == "double"
+    assert [tuple(r) for r in found.collect()] == [
+        ("Nova", None, None), (None, "n/a ", 1000.0), ("na", None, None), ('a, "b"\nc', None, None)]
+    assert load_catalog(spark, scratch)["products"].filter("series = 'NA'").count() == 1
+    with open(os.path.join(scratch, "products.csv"), "a", encoding="utf-8") as fh:
+        fh.write("Nova,N,cheap\n")
+    with pytest.raises(Exception, match="cheap"):
+        load_catalog(spark, scratch, missing=MISSING_WORDS)["products"].collect()
+
+
+def test_several_tasks_read_one_large_file(spark, scratch):
+    with open(os.path.join(scratch, "notes.csv"), "w", encoding="utf-8") as fh:
+        fh.write("a,b\n" + "".join(f"{i},{'x' * 50}\n" for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        found = load_catalog(spark, scratch, multi_line=False)["notes"]
+        assert found.count() == 20_000 and found.rdd.getNumPartitions() > 3
+        assert load_catalog(spark, scratch)["notes"].rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.audits import quality_counts
 from basketry.operators.transactions import prepare_transactions
+from basketry.streaming.inactivity import inactive_customers, start_inactivity_stream
 from basketry.streaming.quality import current_counters, start_quality_stream
 from basketry.streaming.transactions import compact_transactions, read_transactions, start_transactions_stream
 from lines import RAW_COLUMNS
@@ -66,3 +67,20 @@ def test_new_checkpoint_on_existing_output_changes_nothing(spark, scratch):
     compact_transactions(spark, table, f"{scratch}/compact")
     assert rows_match([tuple(r) for r in read_transactions(spark, f"{scratch}/compact").collect()], expected) is None
     assert spark.read.parquet(f"{scratch}/compact/lines").count() == len(expected)
+
+
+def test_late_purchases_correct_what_was_reported(spark, scratch):
+    """Made-up purchases, in days; those of the second round fill a pause and end another."""
+    src, times, ckpt = (os.path.join(scratch, p) for p in ("src", "times", "ckpt"))
+    at = lambda days: T + dt.timedelta(days=days)
+    line = lambda customer, days, quantity=1: ("1", "P1", "Mug", quantity, at(days), 1.5, customer, "X", "f.xlsx", "S", days)
+
+    def feed(lines):
+        _feed(spark, [lines], src)
+        start_inactivity_stream(spark, src, times, ckpt, max_files_per_trigger=1).awaitTermination()
+        return {(r.customer_id, (r.last_purchase_at - T).days): r.returned_at and (r.returned_at - T).days
+                for r in inactive_customers(spark, times).collect()}
+
+    first = [line(1.0, 0), line(1.0, 200), line(2.0, 0), line(2.0, 90), line(3.0, 111), line(3.0, 112), line(None, 201, -1)]
+    assert feed(first) == {("1", 0): 200, ("2", 0): 90, ("2", 90): None}
+    assert feed([line(1.0, 80), line(2.0, 89), line(3.0, 250), line(2.0, 90)]) == {("1", 80): 200, ("2", 90): None, ("3", 112): 250}
