@@ -49,30 +49,31 @@ def net_returns(
     ``order_columns`` break ties between lines with the same timestamp; by
     default the source position.  Lines that neither buy nor return, and
     returns whose line total is unknown, keep 0.
+
+    Most keys have no return, so their purchases keep all units; only lines of the others are scanned.
     """
-    purchase = F.coalesce(F.col("is_valid_purchase"), F.lit(False))
-    is_return = F.col("customer_id").isNotNull() & (F.col("quantity") < 0) & F.col("line_total").isNotNull()
-    base_cols = lines.columns
-
-    # Every line goes through the scan, so the input is computed once; lines that
-    # neither buy nor return carry d = 0, which leaves the running values unchanged.
-    scan_input = lines.withColumns({
-        "_price_key": price_key("line_total", "quantity"),
-        "_d": F.when(purchase | is_return, F.col("quantity")).otherwise(F.lit(0)).cast("bigint"),
-    })
-    order = [F.col("invoice_date").desc_nulls_first()] + [F.col(c).desc_nulls_last() for c in order_columns]
-    scanned = ordered_scan(
-        scan_input, MATCH_KEYS, order, "_d", "_run", "_peak", num_chunks=num_chunks
-    )
-    kept = F.when(
-        purchase, F.greatest(F.lit(0), F.col("_run") - F.col("_peak"))
-    ).otherwise(F.lit(0)).cast("bigint")
-    out = scanned.select(*base_cols, kept.alias("effective_quantity"))
+    stored = materialize(lines.withColumn("_key", F.struct("customer_id", "stock_code", price_key("line_total", "quantity"))), "lines")
+    part = takes_part()
+    returned = stored.filter(part & (F.col("quantity") < 0)).select("_key").distinct().withColumn("_returned", F.lit(True))
+    # Structs with a null inside are equal, so keys need no null-safe comparison.
+    keyed = stored.join(returned, "_key", "left").withColumn("_returned", part & F.col("_returned").isNotNull())
+    scanned = scan_returns(keyed.filter("_returned").select(*lines.columns), order_columns, num_chunks)
+    bought = F.when(F.coalesce("is_valid_purchase", F.lit(False)), F.col("quantity")).otherwise(0).cast("bigint")
+    others = keyed.filter(~F.col("_returned")).select(*lines.columns, bought.alias("effective_quantity"))
     eff_total = F.when(
         F.col("effective_quantity") > 0,
         F.col("line_total") * F.col("effective_quantity") / F.col("quantity"),
     ).otherwise(F.lit(0.0))
-    return out.withColumn("effective_line_total", eff_total)
+    return scanned.unionByName(others).withColumn("effective_line_total", eff_total)
+
+
+def scan_returns(lines: DataFrame, order_columns: Sequence[str] = PROVENANCE_COLUMNS, num_chunks: int | None = None) -> DataFrame:
+    """Add ``effective_quantity`` to purchases and returns by the running values of each key."""
+    scan_input = lines.withColumns({"_price_key": price_key("line_total", "quantity"), "_d": F.col("quantity").cast("bigint")})
+    order = [F.col("invoice_date").desc_nulls_first()] + [F.col(c).desc_nulls_last() for c in order_columns]
+    scanned = ordered_scan(scan_input, MATCH_KEYS, order, "_d", "_run", "_peak", num_chunks=num_chunks)
+    kept = F.when(F.col("is_valid_purchase"), F.greatest(F.lit(0), F.col("_run") - F.col("_peak"))).otherwise(0).cast("bigint")
+    return scanned.select(*lines.columns, kept.alias("effective_quantity"))
 
 
 def _matcher(line_type: pa.DataType):
@@ -113,7 +114,7 @@ def match_returns(lines: DataFrame, num_chunks: int | None = None) -> DataFrame:
     keyed = lines.filter(takes_part()).select(*details, "is_valid_purchase", price_key("line_total", "quantity").alias("_price_key"))
     returned = keyed.filter("quantity < 0").select(*[F.col(k).alias(f"r{k}") for k in MATCH_KEYS]).distinct()
     same = [F.col(k).eqNullSafe(F.col(f"r{k}")) for k in MATCH_KEYS]
-    netted = net_returns(keyed.join(returned, same, "left_semi"), num_chunks=num_chunks)
+    netted = scan_returns(keyed.join(returned, same, "left_semi"), num_chunks=num_chunks)
 
     order = [F.col("invoice_date").asc_nulls_last(), *[F.col(c).asc_nulls_first() for c in PROVENANCE_COLUMNS]]
     lost = F.when(F.col("quantity") > 0, F.col("quantity") - F.col("effective_quantity"))
