@@ -5,7 +5,8 @@ places of the same pair in the templates.  A pair at word p of a document and
 word q of a template votes for the diagonal p - q: a copy of the template puts
 all its votes on one diagonal, and a word added or left out moves the rest to
 the next.  Votes are bit masks of template places, so repeated rows change
-nothing.  Neighbouring diagonals are merged and the span they cover is verified.
+nothing.  Neighbouring diagonals are merged and the span they cover is verified: hardly any word of the
+template may be missing there, and hardly any foreign word may stand between its words.
 """
 
 from __future__ import annotations
@@ -70,15 +71,20 @@ def license_matches(docs: DataFrame) -> DataFrame:
     pairs = docs.select("doc_id", "text_hash", F.posexplode(_pair_hashes(F.col("words"))).alias("at", "hash"))
     key = ["doc_id", "text_hash", "template", "label", "exact", "pairs"]
     votes = pairs.join(F.broadcast(_templates(docs.sparkSession)), "hash").withColumn("diagonal", F.col("at") - F.col("place"))
-    lines = votes.groupBy(*key, "diagonal").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("mask"))
+    lines = votes.groupBy(*key, "diagonal").agg(
+        F.bit_or(F.expr("shiftleft(1L, place)")).alias("mask"), F.min("at").alias("first"), F.max("at").alias("last")
+    )
     lines = lines.filter((F.bit_count("mask") == F.col("pairs")) | ~F.col("exact") & (F.bit_count("mask") >= MIN_VOTES))
 
     order = Window.partitionBy(*key).orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > MAX_SHIFT, F.lit(True)) | F.col("exact")
     runs = lines.withColumn("apart", apart).withColumn("run", F.sum(F.col("apart").cast("int")).over(order))
-    spans = runs.groupBy(*key, "run").agg(F.min("diagonal").alias("start"), F.bit_or("mask").alias("mask"))
+    spans = runs.groupBy(*key, "run").agg(
+        F.min("diagonal").alias("start"), F.bit_or("mask").alias("mask"), (F.max("last") - F.min("first") + 1).alias("length")
+    )
     share = F.bit_count("mask") / F.col("pairs")
-    return spans.withColumn("share", share).filter(F.col("share") >= MIN_SHARE).select(
+    compact = F.col("length") <= (2 - MIN_SHARE) * F.col("pairs") + MAX_SHIFT
+    return spans.withColumn("share", share).filter((F.col("share") >= MIN_SHARE) & compact).select(
         "doc_id", "text_hash", "label", "exact", F.greatest("start", F.lit(0)).alias("start"), "share"
     )
 

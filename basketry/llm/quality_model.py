@@ -126,7 +126,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
             yield pa.array([ngram_features(t.as_py().encode()).tobytes() for t in texts], pa.binary())
 
     # The broadcast side holds at most max_rows ids, so no text is shuffled.
-    texts = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", F.coalesce("text", F.lit("")).alias("text"))
     found = texts.select("doc_id", "quality", features("text").alias("features"))
     rows = found.groupBy("doc_id", "quality").agg(F.min("features").alias("features")).toArrow().to_pylist()
     rows.sort(key=lambda r: (r["doc_id"], r["quality"]))

@@ -5,13 +5,14 @@ import random
 from datetime import datetime
 
 import numpy as np
+import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from basketry.llm import decontamination
+from basketry.llm import decontamination, revisits
 from basketry.llm.decontamination import ItemIndex, add_leaks, edits
-from basketry.llm.jobs import quality_scores
+from basketry.llm.jobs import held_out, quality_scores
 from basketry.llm.quality_model import fit_quality_model, learn_quality
 from basketry.llm.revisits import canonical_url, resolve_revisits
 
@@ -26,6 +27,16 @@ def test_held_out_accuracy(spark, data_dir):
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.93
 
 
+def test_held_out_labels_teach_nothing(spark, data_dir, scratch):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
+    labels = spark.read.parquet(os.path.join(data_dir, "sf0.001", "labels.parquet"))
+    for name, quality in (("as_given", F.col("quality")), ("flipped", F.when(held_out(), 1 - F.col("quality")).otherwise(F.col("quality")))):
+        docs.write.parquet(f"{scratch}/{name}/documents.parquet")
+        labels.withColumn("quality", quality).write.parquet(f"{scratch}/{name}/labels.parquet")
+    scores = lambda name: quality_scores(spark, f"{scratch}/{name}").orderBy("doc_id").collect()
+    assert scores("as_given") == scores("flipped")
+
+
 def test_model_without_two_classes():
     assert fit_quality_model([], np.array([], bool)).score(b"any") == 0.5
     assert fit_quality_model([np.array([1], np.int32)] * 20, np.ones(20, bool)).score(b"") > 0.9
@@ -161,6 +172,45 @@ def test_revisits(spark):
     assert [r[0] for r in urls.collect()] == ["mailto:x", "a.b/"]
 
 
+@pytest.mark.parametrize("per_task", [revisits.REVISITS_PER_TASK, 3])
+def test_revisits_against_a_search(spark, monkeypatch, per_task):
+    """Made-up captures of three addresses, one with most of them; ``per_task`` 3 splits responses with many revisits."""
+    monkeypatch.setattr(revisits, "REVISITS_PER_TASK", per_task)
+    rng = random.Random(6)
+    rows = []
+    for i in range(300):
+        full = rng.random() < 0.1
+        status = rng.choice([200, 200, 500]) if full else 304
+        tag = [("ETag", rng.choice("ab"))] if rng.random() < 0.7 else None
+        when = datetime(2024, 1, 1, 0, rng.randrange(60))
+        rows.append((f"r{i:03}", f"http://{rng.choice('xxxxyz')}.org/", when, "response" if full else "revisit", status, tag, f"text {i}" if full else None))
+    schema = "record_id string, url string, captured_at timestamp, kind string, status int, headers array<struct<name:string,value:string>>, payload string"
+    want = {}
+    for name, url, when, kind, _, tag, _ in rows:
+        if kind == "revisit":
+            earlier = [(r[2], r[0], r[5], r[6]) for r in rows if r[1] == url and r[3] == "response" and r[4] == 200 and r[2] <= when]
+            _, source, old, payload = max(earlier, default=(None, None, None, None))
+            changed = bool(source and tag and old and tag != old)
+            want[name] = ("missing", None, None) if not source else ("changed", None, None) if changed else ("resolved", source, payload)
+    found = resolve_revisits(spark.createDataFrame(rows, schema).repartition(4)).collect()
+    assert len(found) == len(want)
+    assert {r.record_id: (r.outcome, r.response_id, r.payload) for r in found} == want
+
+
+def test_stages_keep_the_columns_of_documents(spark, data_dir):
+    """Columns named like those that the stages work with, a null text and repeated rows."""
+    folder = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(60)
+    docs = docs.union(docs.limit(5)).union(docs.limit(1).withColumn("text", F.lit(None).cast("string")))
+    own = {c: F.concat(F.lit(c), F.col("doc_id")) for c in ("quality", "score", "predicted", "n_words", "kept", "leaks", "start")}
+    docs = docs.withColumns(own)
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert rows and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in own), name
+
+
 def test_pipeline(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -39,10 +39,11 @@ def test_licenses(spark):
     notice = next(n for n, label in NOTICES.items() if label == "bsd")
     changed = notice.replace("source and", "source or", 1).replace("with or without", "with or, perhaps, without")
     texts = [None, "", "MIT License. The mit-license!", "mit", "under CC BY-NC 4.0", f"x {notice} y", f"a b {changed}", "apache\nLICENSE apache license",
+             " foo bar ".join(" ".join(notice.split()[i:i + 3]) for i in range(0, 21, 2)),
              "gnu general public", notice[: len(notice) // 2], "of the " * 300, "mit license"]
-    docs = spark.createDataFrame([(None if i == 11 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    docs = spark.createDataFrame([(None if i == 12 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     for r in scan_licenses(docs).collect():
-        text = texts[11 if r.doc_id is None else r.doc_id] or ""
+        text = texts[12 if r.doc_id is None else r.doc_id] or ""
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
         places = [(i, label) for p, label in PHRASES.items() for i in range(len(words)) if words[i:i + p.count(" ") + 1] == p.split()]
         starts = [i for i, _ in places]
