@@ -1,12 +1,18 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before kept, stored as Parquet.  The first four
-return whole documents; the last returns the pieces that fill the sequences.
+return whole documents with all their columns; the last returns the pieces that fill the sequences.
+
+A null text counts as empty, so the first two stages reject it.  Of repeated rows, as of near-copies,
+one stays: that with the smallest id, then the smallest hash of its text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.llm.decontamination import add_leaks
 from basketry.llm.encoding import tokenizer_path
@@ -18,16 +24,23 @@ from basketry.llm.simhash import drop_near_copies
 from basketry.session import materialize
 
 
+def keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The documents that meet a condition on what ``judge`` adds, with all their own columns, whatever their names."""
+    own = {c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "text")}
+    kept = judge(docs.withColumnsRenamed(own)).filter(condition)
+    return kept.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from the ``labels`` table, doesn't reject."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter(~held_out())
-    scored = score_quality(docs, learn_quality(docs, labels))
-    return scored.filter("predicted = 1").select(*docs.columns)
+    model = learn_quality(docs, labels)
+    return keep(docs, lambda own: score_quality(own, model), "predicted = 1")
 
 
 def keep_unrepetitive(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents long enough that don't repeat themselves."""
-    return judge_repetition(docs).filter("kept").select(*docs.columns)
+    return keep(docs, judge_repetition, "kept")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,7 +51,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no item of the ``benchmark`` table."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return add_leaks(docs, benchmark).filter("size(leaks) = 0").select(*docs.columns)
+    return keep(docs, lambda own: add_leaks(own, benchmark), "size(leaks) = 0")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
