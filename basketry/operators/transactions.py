@@ -101,6 +101,12 @@ def cast_retail_types(renamed: DataFrame, validate: bool = True) -> DataFrame:
     return renamed.select(*cols)
 
 
+def line_hash(typed: DataFrame) -> Column:
+    """A 64-bit hash of the business columns, equal for exact copies: -0.0 is folded into 0.0, as grouping does."""
+    business = [c for c in TRANSACTION_COLUMNS if c in typed.columns]
+    return F.xxhash64(*[F.col(c) + F.lit(0.0) if isinstance(typed.schema[c].dataType, T.DoubleType) else F.col(c) for c in business])
+
+
 def remove_exact_copies(typed: DataFrame) -> DataFrame:
     """Keep one line per distinct combination of the business columns.
 
@@ -115,12 +121,8 @@ def remove_exact_copies(typed: DataFrame) -> DataFrame:
         return typed.dropDuplicates(business)
     first = F.min(F.struct(*[F.col(c) for c in provenance])).alias("_first")
     # A leading 64-bit hash of the line lets the sort behind this aggregation settle
-    # almost every comparison on a fixed-width prefix instead of on long text.  It is
-    # a function of the grouped columns (with -0.0 folded into 0.0, as grouping does),
-    # so the groups are unchanged.
-    hashed = [F.col(c) + F.lit(0.0) if isinstance(typed.schema[c].dataType, T.DoubleType) else F.col(c)
-              for c in business]
-    grouped = typed.groupBy(F.xxhash64(*hashed).alias("_line_hash"), *business).agg(first)
+    # almost every comparison on a fixed-width prefix instead of on long text.
+    grouped = typed.groupBy(line_hash(typed).alias("_line_hash"), *business).agg(first)
     return grouped.select(
         *[F.col(c) for c in business], *[F.col(f"_first.{c}").alias(c) for c in provenance]
     ).select(*typed.columns)
