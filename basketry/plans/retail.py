@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import audits, baskets, predictions, transactions as tx
+from basketry.operators import audits, baskets, customer_value, predictions, transactions as tx
 from basketry.operators.activity import inactivity_labels as _labels
 from basketry.operators.activity import inactivity_rates as _rates
 from basketry.operators.activity import rolling_active_customers as _rolling
@@ -193,3 +193,10 @@ def inactivity_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     risks = materialize(predictions.inactivity_risk(read_retail_lines(spark, tables_dir)), "inactivity-risks")
     log.info("inactivity risks: %s", predictions.inactivity_risk_quality(risks).first().asDict())
     return risks
+
+
+def customer_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each customer will spend in the next 90 days; logs how good the same forecast was for a past period."""
+    forecasts = materialize(customer_value.customer_value_forecast(prepared_transactions(spark, tables_dir)), "value-forecasts")
+    log.info("spend forecasts: %s", customer_value.value_forecast_quality(forecasts).first().asDict())
+    return forecasts
