@@ -15,7 +15,7 @@ from basketry.session import materialize
 ORDERS = 1000
 
 
-def _count_together(n_products: int):
+def count_together(n_products: int):
     """Counts, for the orders of one task, how many hold each two products: the product of a 0/1 matrix with itself."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +54,7 @@ def cross_sell_pairs(transactions: DataFrame, min_support: float = 0.01) -> Data
     numbered = F.broadcast(held.sparkSession.createDataFrame(products, "number int, stock_code string, n bigint"))
 
     baskets = held.join(numbered, "stock_code").groupBy("invoice_id").agg(F.collect_list("number").alias("numbers"))
-    counted = baskets.select("numbers").mapInArrow(_count_together(len(products)), "a int, b int, n bigint")
+    counted = baskets.select("numbers").mapInArrow(count_together(len(products)), "a int, b int, n bigint")
     pairs = counted.groupBy("a", "b").agg(F.sum("n").alias("orders_together"))
     pairs = pairs.withColumn("support", F.col("orders_together") / F.lit(max(orders, 1))).filter(F.col("support") >= min_support)
     both = F.array(F.struct(F.col("a").alias("p"), F.col("b").alias("c")), F.struct(F.col("b").alias("p"), F.col("a").alias("c")))

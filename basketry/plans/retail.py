@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import audits, baskets, customer_value, predictions, transactions as tx
+from basketry.operators import audits, baskets, customer_value, predictions, recommendations, transactions as tx
 from basketry.operators.activity import inactivity_labels as _labels
 from basketry.operators.activity import inactivity_rates as _rates
 from basketry.operators.activity import rolling_active_customers as _rolling
@@ -200,3 +200,11 @@ def customer_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     forecasts = materialize(customer_value.customer_value_forecast(prepared_transactions(spark, tables_dir)), "value-forecasts")
     log.info("spend forecasts: %s", customer_value.value_forecast_quality(forecasts).first().asDict())
     return forecasts
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each customer that it hasn't bought; logs how many of earlier ones were then bought."""
+    transactions = materialize(prepared_transactions(spark, tables_dir), "transactions")
+    found = materialize(recommendations.product_recommendations(transactions), "recommendations")
+    log.info("recommendations: %s", recommendations.recommendation_hits(found, transactions).first().asDict())
+    return found
