@@ -71,14 +71,14 @@ def recommend_products(purchases: DataFrame, n: int = 10, model_products: int =
     products = materialize(placed.select(F.col("place").cast("bigint").alias("place"), "stock_code", "buyers"), "products")
     owned = materialize(held.join(products, "stock_code").select("customer_id", "place"), "customer-places")
 
-    top = products.filter(F.col("place") <= model_products).orderBy("place").select("buyers").toPandas()["buyers"].to_numpy()
+    top = products.filter(F.col("place") <= model_products).orderBy("place").select("buyers").toArrow()["buyers"].to_numpy()
     numbers = F.collect_list(F.when(F.col("place") <= model_products, (F.col("place") - 1).cast("int"))).alias("numbers")
     baskets = materialize(owned.groupBy("customer_id").agg(numbers, F.count_if(F.col("place") > model_products).alias("rare")), "baskets")
     pairs = baskets.select("numbers").mapInArrow(count_together(len(top)), "a int, b int, n bigint")
     # At most half of model_products squared.
-    pairs = pairs.groupBy("a", "b").agg(F.sum("n").alias("n")).toPandas()
+    a, b, counted = (column.to_numpy() for column in pairs.groupBy("a", "b").agg(F.sum("n").alias("n")).toArrow().columns)
     together = np.zeros((len(top), len(top)))
-    together[pairs["a"], pairs["b"]] = together[pairs["b"], pairs["a"]] = pairs["n"]
+    together[a, b] = together[b, a] = counted
 
     scorer = _scorer(together, top, baskets.count(), n)
     scored = materialize(baskets.select("customer_id", "numbers").mapInArrow(scorer, "customer_id string, place bigint, score double"), "scored")
