@@ -23,6 +23,8 @@ from basketry.schemas import TRANSACTIONS_SCHEMA
 from basketry.session import materialize, run_folder
 from basketry.sources.parquet import read_back, write_table
 from basketry.sources.tables import read_retail_lines
+from basketry.sources.text_dates import infer_dates
+from basketry.sources.workbook import read_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +52,18 @@ def build_transactions_table(
     Returns the written table and the build summary.  The write replaces
     earlier output at ``out_path``.
     """
-    raw = read_retail_lines(spark, tables_dir)
+    return write_transactions(read_retail_lines(spark, tables_dir), out_path)
+
+
+def build_transactions_from_workbooks(spark: SparkSession, folder: str, out_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The same from a folder of workbooks, whose dates may be text in a format found per sheet (``infer_dates``)."""
+    lines = read_workbooks(spark, folder, keep_date_text=True)
+    return write_transactions(materialize(infer_dates(lines, "invoice_date"), "workbook-lines"), out_path)
+
+
+def write_transactions(raw: DataFrame, out_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Prepare raw lines and write them, replacing earlier output; returns the written table and the build summary."""
+    spark = raw.sparkSession
     prepared = tx.prepare_transactions(raw)
     out_path = out_path or f"{run_folder(spark, 'transactions')}/transactions"
     write_table(prepared, out_path)

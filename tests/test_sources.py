@@ -85,6 +85,17 @@ def test_workbook_reader_keeps_positions_and_types(spark, scratch):
     assert (out[1]["invoice"], out[1]["price"], out[1]["description"]) == ("C536379", None, None)
 
 
+def test_text_dates_stay_apart_from_date_cells(spark, scratch):
+    # Made-up invoice lines, one dated by a date cell and one by text.
+    rows = ('<row r="2"><c r="A2"><v>1</v></c><c r="D2"><v>40148.3125</v></c></row>'
+            '<row r="3"><c r="A3"><v>2</v></c><c r="D3" t="inlineStr"><is><t>31/12/2009 7:45</t></is></c></row>')
+    _workbook(os.path.join(scratch, "book.xlsx"), {"Year 1": rows, "Year 2": rows})
+    lines = read_workbooks(spark, scratch, keep_date_text=True)
+    found = sorted((r.sheet_name, r.invoice, r.invoice_date, r.invoice_date_text) for r in lines.collect())
+    cell = dt.datetime(2009, 12, 1, 7, 30)
+    assert found == [(s, *line) for s in ("Year 1", "Year 2") for line in (("1", cell, None), ("2", None, "31/12/2009 7:45"))]
+
+
 def test_csv_value_that_does_not_fit_its_type_fails(spark, scratch):
     # A made-up product export with text where a price belongs.
     with open(os.path.join(scratch, "products.csv"), "w", encoding="utf-8") as fh:
