@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -30,6 +30,10 @@ from basketry.schemas import PROVENANCE_COLUMNS
 from basketry.session import materialize
 
 MATCH_KEYS = ("customer_id", "stock_code", "_price_key")
+#: Into how many independent parts the open units of a key that crosses chunks are cut.
+LEVEL_BANDS = 64
+#: Unpaired purchases handed back to Spark at once.
+_OPEN_ROWS = 8192
 
 
 def takes_part(customer_id: str = "customer_id") -> "F.Column":
@@ -77,7 +81,10 @@ def scan_returns(lines: DataFrame, order_columns: Sequence[str] = PROVENANCE_COL
 
 
 def _matcher(line_type: pa.DataType):
-    """Pair the returns of sorted ``(units, line)`` rows, negative for returns, with the newest purchases still open."""
+    """Pair the returns of sorted ``(units, line)`` rows, negative for returns, with the newest purchases still open.
+
+    What finds no partner comes out with the other side null.
+    """
     kind = pa.struct([("returned", line_type), ("purchased", line_type), ("units", pa.int64())])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,17 +95,58 @@ def _matcher(line_type: pa.DataType):
                 if units > 0:
                     purchases.append([units, line])
                 while units < 0:
-                    taken = min(-units, purchases[-1][0])
-                    pairs.append({"returned": line, "purchased": purchases[-1][1], "units": taken})
+                    open_units, purchased = purchases[-1] if purchases else (-units, None)
+                    taken = min(-units, open_units)
+                    pairs.append({"returned": line, "purchased": purchased, "units": taken})
                     units += taken
-                    purchases[-1][0] -= taken
-                    if not purchases[-1][0]:
+                    if taken < open_units:
+                        purchases[-1][0] -= taken
+                    elif purchases:
                         purchases.pop()
             yield pa.RecordBatch.from_struct_array(pa.array(pairs, kind))
+        for start in range(0, len(purchases), _OPEN_ROWS):
+            rest = [{"returned": None, "purchased": line, "units": units} for units, line in purchases[start:start + _OPEN_ROWS]]
+            yield pa.RecordBatch.from_struct_array(pa.array(rest, kind))
 
     return match
 
 
+def _pair(lines: DataFrame) -> DataFrame:
+    """Run the matcher over each partition of sorted ``units`` and ``line`` rows."""
+    kind = lines.schema["line"].dataType
+    return lines.select("units", "line").mapInArrow(
+        _matcher(to_arrow_type(kind)), f"returned {kind.simpleString()}, purchased {kind.simpleString()}, units bigint"
+    )
+
+
+def _pair_levels(lines: DataFrame, order: Sequence[Column], num_chunks: int | None) -> DataFrame:
+    """Pair lines of few but possibly large keys, whose purchased units are all returned.
+
+    Open units pile up, and each return takes the topmost.  So units at different levels of the pile
+    never meet: each key's levels are cut into ``LEVEL_BANDS`` bands holding about as many lines each,
+    every line is cut at the bands' edges, and bands are paired independently.
+    """
+    piled = ordered_scan(lines, MATCH_KEYS, order, "units", "_open", num_chunks=num_chunks)
+    before = F.col("_open") - F.col("units")
+    piled = materialize(piled.withColumns({"_low": F.least("_open", before), "_high": F.greatest("_open", before)}), "open-units")
+    cuts = piled.groupBy(*[F.col(k).alias(f"c{k}") for k in MATCH_KEYS]).agg(
+        F.percentile_approx("_low", [i / LEVEL_BANDS for i in range(1, LEVEL_BANDS)]).alias("_cuts")
+    )
+    edges = F.array_distinct(F.concat(F.array(F.lit(0).cast("bigint")), "_cuts"))
+    same = [F.col(k).eqNullSafe(F.col(f"c{k}")) for k in MATCH_KEYS]
+
+    def part(low: Column, band: Column) -> Column:
+        high = F.coalesce(F.get("_edges", band + 1), F.col("_high"))
+        return F.struct(band.alias("_band"), (F.least("_high", high) - F.greatest("_low", low)).alias("_part"))
+
+    # Only keys that cross a chunk's edge get here, so the broadcast has fewer rows than there are chunks.
+    banded = piled.join(F.broadcast(cuts.withColumn("_edges", edges).drop("_cuts")), same).select(
+        *lines.columns, F.inline(F.filter(F.transform("_edges", part), lambda p: p["_part"] > 0))
+    ).withColumn("units", F.signum("units").cast("bigint") * F.col("_part"))
+    spread = banded.repartition(*MATCH_KEYS, "_band").sortWithinPartitions(*MATCH_KEYS, "_band", *order)
+    return _pair(spread).groupBy("returned", "purchased").agg(F.sum("units").alias("units"))
+
+
 def match_returns(lines: DataFrame, num_chunks: int | None = None) -> DataFrame:
     """Which purchase lines every return takes its units from, by the rule of ``net_returns``.
 
@@ -106,9 +154,9 @@ def match_returns(lines: DataFrame, num_chunks: int | None = None) -> DataFrame:
     ``days_to_return``; units that match no purchase make one more row per return, its purchase columns null.
 
     Running sums, which split hot keys, first tell how many units each purchase
-    loses and each return finds.  Lines without any drop out, and what is left of a key falls
-    into blocks in which all purchased units are returned.  Blocks are independent,
-    so a hot key spreads over tasks, and a task holds only the purchases open at one time.
+    loses and each return finds.  Lines without any drop out.  The others are paired within
+    chunks of keys and time, which split hot keys too; what is left, units returned in a later chunk
+    than they were bought in, is paired by level (``_pair_levels``).
     """
     details = ["customer_id", "stock_code", "invoice_id", *PROVENANCE_COLUMNS, "invoice_date", "line_total", "quantity"]
     keyed = lines.filter(takes_part()).select(*details, "is_valid_purchase", price_key("line_total", "quantity").alias("_price_key"))
@@ -121,22 +169,27 @@ def match_returns(lines: DataFrame, num_chunks: int | None = None) -> DataFrame:
     scanned = ordered_scan(netted.withColumn("_d", -F.col("quantity")), MATCH_KEYS, order, "_d", "_run", "_peak", num_chunks)
     unmatched = F.when(F.col("quantity") < 0, F.greatest(F.lit(0), F.col("_run") - F.col("_peak"))).otherwise(0)
     line = F.struct(*details).alias("line")
+    sorting = [*MATCH_KEYS, "invoice_date", *PROVENANCE_COLUMNS]
     found = materialize(scanned.select(
-        *MATCH_KEYS, *[c for c in ("invoice_date", *PROVENANCE_COLUMNS)], line, unmatched.cast("bigint").alias("unmatched"),
+        *sorting, line, unmatched.cast("bigint").alias("unmatched"),
         F.coalesce(lost, F.col("quantity") + unmatched).cast("bigint").alias("units"),
     ).filter("units <> 0 or unmatched > 0"), "returned-units")
 
-    opened = ordered_scan(found.filter("units <> 0").drop("unmatched"), MATCH_KEYS, order, "units", "_open", num_chunks=num_chunks)
-    first = opened.withColumn("_first", (F.col("_open") == F.col("units")).cast("int")).drop("_open")
-    blocks = ordered_scan(first, MATCH_KEYS, order, "_first", "_block", num_chunks=num_chunks)
-    spread = blocks.repartition(*MATCH_KEYS, "_block").sortWithinPartitions(*MATCH_KEYS, "_block", *order).select("units", "line")
-    kind = found.schema["line"].dataType
-    pairs = spread.mapInArrow(_matcher(to_arrow_type(kind)), f"returned {kind.simpleString()}, purchased {kind.simpleString()}, units bigint")
+    by_time = [*[F.col(k).asc_nulls_first() for k in MATCH_KEYS], *order]
+    moved = found.filter("units <> 0")
+    chunks = moved.repartitionByRange(num_chunks, *by_time) if num_chunks else moved.repartitionByRange(*by_time)
+    # Every key's units balance, so the matcher's pile is empty when a key ends and keys can't mix.
+    paired = materialize(_pair(chunks.sortWithinPartitions(*by_time)), "paired-units")
+    whole = F.col("returned").isNotNull() & F.col("purchased").isNotNull()
+    line = F.coalesce("returned", "purchased")
+    rest = paired.filter(~whole).select(
+        line.alias("line"), F.when(F.col("returned").isNull(), F.col("units")).otherwise(-F.col("units")).alias("units")
+    ).select("line.*", "line", "units").withColumn("_price_key", price_key("line_total", "quantity")).select(*sorting, "line", "units")
     alone = found.filter("unmatched > 0").select(
-        F.col("line").alias("returned"), F.lit(None).cast(kind).alias("purchased"), F.col("unmatched").alias("units")
+        F.col("line").alias("returned"), F.lit(None).cast(found.schema["line"].dataType).alias("purchased"), F.col("unmatched").alias("units")
     )
     sides = [F.col(f"{side}ed.{c}").alias(f"{side}_{c}") for side in ("return", "purchas") for c in ("invoice_id", *PROVENANCE_COLUMNS)]
-    return pairs.unionByName(alone).select(
+    return paired.filter(whole).unionByName(_pair_levels(rest, order, num_chunks)).unionByName(alone).select(
         "returned.customer_id", "returned.stock_code", *sides, "units",
         (F.col("purchased.line_total") * F.col("units") / F.col("purchased.quantity")).alias("matched_value"),
         F.datediff("returned.invoice_date", "purchased.invoice_date").cast("bigint").alias("days_to_return"),

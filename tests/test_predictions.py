@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from basketry.operators.baskets import cross_sell_pairs
 from basketry.operators.ownership import account_group_sales, group_heads
 from basketry.operators.predictions import (
@@ -49,9 +51,12 @@ def test_match_returns_takes_newest_purchases_first(spark):
     ]
 
 
-def test_match_returns_equals_a_stack_for_a_hot_key_over_many_chunks(spark):
-    rng = random.Random(4)
-    quantities = [rng.choice((1, 2, 5, 9, -1, -2, -4, -11)) for _ in range(400)]
+@pytest.mark.parametrize("quantities", [
+    random.Random(4).choices((1, 2, 5, 9, -1, -2, -4, -11), k=400),
+    [1, *[q for i in range(150) for q in (i % 9 + 1, -(i % 9) - 1)], -1],
+    [*[i % 5 + 1 for i in range(200)], *[-3] * 200],
+], ids=["mixed", "first bought is last returned", "all returned after the last purchase"])
+def test_match_returns_equals_a_stack_for_a_hot_key_over_many_chunks(spark, quantities):
     rows = [(("C" if q < 0 else "") + f"I{i:03}", day("2011-01-01", i // 60, i % 60), "P", q, 2.0 * q) for i, q in enumerate(quantities)]
     expected, purchases = [], []
     for i, q in enumerate(quantities):
