@@ -7,9 +7,13 @@ forms, so an equality join finds all pairs that can be near, and their exact dis
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.session import materialize
+
 
 def _shortened(names: Column) -> Column:
     """Every name of an array with each one of its characters left out."""
@@ -36,18 +40,33 @@ def nearest_keys(values: DataFrame, keys: DataFrame, max_edits: int = 2) -> Data
 
     ``values`` has ``column_name``, ``value`` and any other columns, which stay; ``keys`` has ``column_name`` and
     ``key``, and only keys of the same column are compared.  An edit inserts, deletes or replaces one character.
+
+    Names have far fewer forms with one deletion than with two, so more are tried only for values without a nearer key.
     """
-    form = lambda c: F.explode(F.transform(deletion_forms(F.col(c), max_edits), lambda name: F.xxhash64(name))).alias("form")
-    near = (
-        values.select("column_name", "value", form("value"))
-        .join(keys.filter("key is not null").distinct().select("column_name", "key", form("key")), ["column_name", "form"])
-        .select("column_name", "value", "key").distinct()
-        .withColumn("edits", F.levenshtein("value", "key").cast("bigint")).filter(F.col("edits") <= max_edits)
-    )
+    tasks = values.sparkSession.sparkContext.defaultParallelism
+    open_values = materialize(values.select("column_name", "value").distinct(), "unmatched-names")
+    known = materialize(keys.filter("key is not null").select("column_name", "key").distinct(), "valid-names")
+    found = []
+    for deletions in range(min(1, max_edits), max_edits + 1):
+        # Spark doesn't foresee how many forms a name has, so it would broadcast them all.
+        pairs = _forms(open_values, "value", deletions, tasks).join(_forms(known, "key", deletions, tasks).hint("merge"), ["column_name", "form"])
+        near = (
+            pairs.select("column_name", "value", "key").distinct()
+            .withColumn("edits", F.levenshtein("value", "key").cast("bigint")).filter(F.col("edits") <= deletions)
+        )
+        found.append(materialize(near, "near-names"))
+        open_values = open_values.join(found[-1], ["column_name", "value"], "left_anti")
+    near = reduce(DataFrame.unionByName, found)
     best = near.groupBy("column_name", "value").agg(F.min("edits").alias("edits"))
-    found = near.join(best, ["column_name", "value", "edits"]).withColumnRenamed("key", "suggestion")
+    nearest = near.join(best, ["column_name", "value", "edits"]).withColumnRenamed("key", "suggestion")
     rest = [c for c in values.columns if c not in ("column_name", "value")]
-    return values.join(found, ["column_name", "value"], "left").select("column_name", "value", "suggestion", "edits", *rest)
+    return values.join(nearest, ["column_name", "value"], "left").select("column_name", "value", "suggestion", "edits", *rest)
+
+
+def _forms(names: DataFrame, name: str, deletions: int, tasks: int) -> DataFrame:
+    """A row with the hash of each deletion form of every name, made in ``tasks`` tasks."""
+    hashes = F.transform(deletion_forms(F.col(name), deletions), lambda form: F.xxhash64(form))
+    return names.repartition(tasks, "column_name", name).select("column_name", name, F.explode(hashes).alias("form"))
 
 
 def suggest_reference_fixes(deals: DataFrame, tables: dict[str, DataFrame], references: tuple, max_edits: int = 2) -> DataFrame:

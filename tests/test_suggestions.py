@@ -2,6 +2,7 @@
 
 import random
 
+from basketry.operators import suggestions
 from basketry.operators.suggestions import nearest_keys, suggest_reference_fixes
 
 
@@ -39,3 +40,16 @@ def test_only_unmatched_values_get_suggestions(spark):
     found = suggest_reference_fixes(deals, {"products": products}, (("product", "products", "name"),))
     assert sorted(map(tuple, found.collect()), key=str) == [
         ("product", "Lmp", "Lamp", 1, 2), ("product", "Something else", None, None, 1)]
+
+
+def test_forms_of_names_are_not_broadcast(spark, monkeypatch):
+    plans = []
+    store = suggestions.materialize
+    monkeypatch.setattr(suggestions, "materialize", lambda df, name: (plans.append(df._jdf.queryExecution().toString()), store(df, name))[1])
+    # Invented names.
+    values = spark.createDataFrame([("product", "Lmp"), ("product", "Lmmpp")], "column_name string, value string")
+    keys = spark.createDataFrame([("product", "Lamp")], "column_name string, key string")
+    found = nearest_keys(values, keys)
+    assert sorted(map(tuple, found.collect())) == [("product", "Lmmpp", "Lamp", 2), ("product", "Lmp", "Lamp", 1)]
+    with_forms = [plan for plan in plans if "levenshtein" in plan]
+    assert with_forms and all("SortMergeJoin" in plan for plan in with_forms)
