@@ -1,5 +1,7 @@
 import datetime as dt
+import io
 import os
+import tracemalloc
 import zipfile
 
 import pytest
@@ -9,7 +11,7 @@ from basketry.sources.csv_catalog import catalog_rows, load_catalog
 from basketry.sources.text_fields import MISSING_WORDS
 from basketry.sources.parquet import read_back, write_table
 from basketry.sources.retail_csv import read_retail_csv
-from basketry.sources.workbook import read_workbooks
+from basketry.sources.workbook import _rows, _shared_strings, read_workbooks
 from lines import day, transactions
 
 
@@ -244,3 +246,25 @@ def test_several_tasks_read_one_large_file(spark, scratch):
         assert load_catalog(spark, scratch)["notes"].rdd.getNumPartitions() == 1
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_memory_does_not_grow_with_the_rows_of_a_sheet():
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as zf:
+        rows = "".join(f'<row r="{r}"><c r="A{r}"><v>{r}</v></c></row>' for r in range(1, 50_001))
+        zf.writestr("sheet.xml", SHEET.format(rows=rows))
+    with zipfile.ZipFile(packed) as zf:
+        tracemalloc.start()
+        try:
+            assert sum(1 for _ in _rows(zf, "sheet.xml", ["invoice", "stock_code"])) == 50_001
+            assert tracemalloc.get_traced_memory()[1] < 3_000_000
+        finally:
+            tracemalloc.stop()
+
+
+def test_shared_strings_keep_their_order():
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as zf:
+        zf.writestr("xl/sharedStrings.xml", '<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+                    "<si><t>a</t></si><si><r><t>b</t></r><r><t>c</t></r></si><si><t/></si></sst>")
+        assert _shared_strings(zf) == ["a", "bc", ""]
