@@ -120,9 +120,10 @@ def remove_exact_copies(typed: DataFrame) -> DataFrame:
     if not provenance:
         return typed.dropDuplicates(business)
     first = F.min(F.struct(*[F.col(c) for c in provenance])).alias("_first")
-    # A leading 64-bit hash of the line lets the sort behind this aggregation settle
-    # almost every comparison on a fixed-width prefix instead of on long text.
-    grouped = typed.groupBy(line_hash(typed).alias("_line_hash"), *business).agg(first)
+    # Spark sorts for this by the columns in their order.  Times settle most comparisons on a fixed-width
+    # prefix, and lines of one invoice stay together, so they compress well when they move.
+    in_time = sorted(business, key=lambda c: c != "invoice_date")
+    grouped = typed.groupBy(*in_time).agg(first)
     return grouped.select(
         *[F.col(c) for c in business], *[F.col(f"_first.{c}").alias(c) for c in provenance]
     ).select(*typed.columns)

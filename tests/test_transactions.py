@@ -94,3 +94,11 @@ def test_raw_lines_stored_as_text_are_cast_strictly(spark, scratch):
     df.write.parquet(f"{scratch}/retail_lines.parquet")
     out = tx.prepare_transactions(read_retail_lines(spark, scratch)).first()
     assert (out["quantity"], out["unit_price"], out["customer_id"], out["line_total"]) == (3, 2.5, "77", 7.5)
+
+
+def test_copies_are_grouped_in_time_order_without_a_hash(spark):
+    typed = tx.cast_retail_types(tx.rename_retail_columns(raw(spark, [line(row=3), line(row=2), line(row=4, desc=None)])))
+    out = tx.remove_exact_copies(typed)
+    assert sorted(r["sheet_row"] for r in out.collect()) == [2, 4]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [invoice_date" in plan and "xxhash64" not in plan
