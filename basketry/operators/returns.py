@@ -56,11 +56,14 @@ def net_returns(
 
     Most keys have no return, so their purchases keep all units; only lines of the others are scanned.
     """
-    stored = materialize(lines.withColumn("_key", F.struct("customer_id", "stock_code", price_key("line_total", "quantity"))), "lines")
+    # Keys are compared by hash: one that equals another's by chance only has its lines scanned too.
+    # Adding 0.0 gives -0.0 the hash of 0.0.
+    keyed = lines.withColumn("_key", F.xxhash64("customer_id", "stock_code", price_key("line_total", "quantity") + F.lit(0.0)))
     part = takes_part()
-    returned = stored.filter(part & (F.col("quantity") < 0)).select("_key").distinct().withColumn("_returned", F.lit(True))
-    # Structs with a null inside are equal, so keys need no null-safe comparison.
-    keyed = stored.join(returned, "_key", "left").withColumn("_returned", part & F.col("_returned").isNotNull())
+    returned = keyed.filter(part & (F.col("quantity") < 0)).select("_key").distinct().withColumn("_returned", F.lit(True))
+    # Stored after the join, so that all lines move once for both uses below.
+    found = part & F.col("_returned").isNotNull()
+    keyed = materialize(keyed.join(returned, "_key", "left").select(*lines.columns, found.alias("_returned")), "lines")
     scanned = scan_returns(keyed.filter("_returned").select(*lines.columns), order_columns, num_chunks)
     bought = F.when(F.coalesce("is_valid_purchase", F.lit(False)), F.col("quantity")).otherwise(0).cast("bigint")
     others = keyed.filter(~F.col("_returned")).select(*lines.columns, bought.alias("effective_quantity"))

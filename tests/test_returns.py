@@ -2,6 +2,7 @@
 
 import random
 
+from basketry.operators import returns
 from basketry.operators.returns import net_returns
 from basketry.schemas import TRANSACTIONS_SCHEMA
 from lines import day, transactions
@@ -154,3 +155,12 @@ def test_adaptive_chunks_match_a_single_chunk(spark, data_dir):
             spark.conf.set(k, v)
     assert merged == single
     assert sum(single.values()) > 0
+
+
+def test_lines_are_stored_with_the_mark_of_returned_keys(spark, monkeypatch):
+    # So neither use of the lines has to move them again for a join with these keys.
+    stored, store = [], returns.materialize
+    monkeypatch.setattr(returns, "materialize", lambda df, name: (stored.append(store(df, name)), stored[-1])[1])
+    rows = [("1", day("2021-01-01"), "P1", 5, 10.0), ("C1", day("2021-01-02"), "P1", -2, -4.0), ("2", day("2021-01-03"), "P2", 3, 3.0)]
+    assert effective(spark, rows) == [3, 0, 3]
+    assert [r["_returned"] for r in stored[0].orderBy("sheet_row").collect()] == [True, True, False]
