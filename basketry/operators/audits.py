@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions import cancellation_flag, nan_to_null
-from basketry.operators.transactions import raw_purchase_filter
+from basketry.operators.transactions import group_copies, raw_purchase_filter
 from basketry.schemas import PROVENANCE_COLUMNS, RETAIL_RAW_COLUMNS
 
 # lg of the register count of the distinct-count sketches (2**14 registers, about 0.8% error).
@@ -94,7 +94,7 @@ def overview_approx(raw: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
 
 def copy_groups(raw: DataFrame, columns: Sequence[str] = RETAIL_RAW_COLUMNS) -> DataFrame:
     """One row per distinct combination of the business columns, with its row count."""
-    return raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return group_copies(raw, columns, F.count(F.lit(1)).alias("_copies"))
 
 
 def quality_counts(raw: DataFrame) -> DataFrame:

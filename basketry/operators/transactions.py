@@ -8,7 +8,9 @@ along and give the source order that decides which copy survives.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +26,10 @@ from basketry.schemas import (
 
 TEXT_COLUMNS = ("invoice_id", "stock_code", "description", "country")
 FLAG_NAMES = ("is_cancellation", "line_total", "is_valid_purchase")
+#: Into how many buckets lines are counted to find groups with very many copies.
+BUCKETS = 1 << 16
+#: A bucket is crowded if it holds this many times the average, and at least so many lines.
+CROWDED, CROWDED_LINES = 8, 10_000
 
 
 def rename_retail_columns(raw: DataFrame, validate: bool = True) -> DataFrame:
@@ -107,23 +113,40 @@ def line_hash(typed: DataFrame) -> Column:
     return F.xxhash64(*[F.col(c) + F.lit(0.0) if isinstance(typed.schema[c].dataType, T.DoubleType) else F.col(c) for c in business])
 
 
+def group_copies(lines: DataFrame, columns: Sequence[str], copies: Column) -> DataFrame:
+    """One row per distinct combination of ``columns`` with the aggregate ``copies``, as ``groupBy`` gives it.
+
+    Most lines have few copies or none, so grouping them before they move would only fill memory and
+    spill: they move first.  Only lines in crowded buckets, where one group may hold a large share of all
+    lines, are grouped in every task before they move.
+    """
+    # Grouping takes -0.0 for 0.0, but hashing doesn't, so lines are spread by the other columns.
+    spread_by = [c for c in columns if not isinstance(_dtype(lines, c), T.DoubleType)]
+    bucketed = lines.withColumn("_bucket", F.pmod(F.hash(*spread_by), F.lit(BUCKETS)))
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_lines"))
+    # The window holds one row per bucket, and at most BUCKETS / CROWDED of them stay.
+    average = F.sum("_lines").over(Window.partitionBy(F.lit(0))) / BUCKETS
+    limit = F.greatest(F.lit(CROWDED_LINES), CROWDED * average)
+    crowded = F.broadcast(sizes.withColumn("_limit", limit).filter("_lines >= _limit").select("_bucket"))
+    few = bucketed.join(crowded, "_bucket", "left_anti").repartition(*spread_by)
+    many = bucketed.join(crowded, "_bucket", "left_semi")
+    return few.groupBy(*columns).agg(copies).unionByName(many.groupBy(*columns).agg(copies))
+
+
 def remove_exact_copies(typed: DataFrame) -> DataFrame:
     """Keep one line per distinct combination of the business columns.
 
     Nulls compare equal and text compares exactly.  The survivor is the copy
-    first in source order, with its provenance.  The aggregation is a plain
-    ``groupBy`` whose ``min`` combines map-side, so a group of copies holding
-    a large share of the rows is pre-reduced in every task before the shuffle.
+    first in source order, with its provenance.
     """
     business = [c for c in TRANSACTION_COLUMNS if c in typed.columns]
     provenance = [c for c in PROVENANCE_COLUMNS if c in typed.columns]
     if not provenance:
         return typed.dropDuplicates(business)
     first = F.min(F.struct(*[F.col(c) for c in provenance])).alias("_first")
-    # Spark sorts for this by the columns in their order.  Times settle most comparisons on a fixed-width
-    # prefix, and lines of one invoice stay together, so they compress well when they move.
+    # Spark sorts for this by the columns in their order.  Times settle most comparisons on a fixed-width prefix.
     in_time = sorted(business, key=lambda c: c != "invoice_date")
-    grouped = typed.groupBy(*in_time).agg(first)
+    grouped = group_copies(typed, in_time, first)
     return grouped.select(
         *[F.col(c) for c in business], *[F.col(f"_first.{c}").alias(c) for c in provenance]
     ).select(*typed.columns)

@@ -102,3 +102,19 @@ def test_copies_are_grouped_in_time_order_without_a_hash(spark):
     assert sorted(r["sheet_row"] for r in out.collect()) == [2, 4]
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [invoice_date" in plan and "xxhash64" not in plan
+
+
+def test_lines_move_before_their_copies_are_grouped(spark):
+    # The grouping before a move holds all lines of a task in memory; only crowded buckets may need it.
+    typed = tx.cast_retail_types(tx.rename_retail_columns(raw(spark, [line(row=3), line(row=2)])), validate=False)
+    plan = tx.remove_exact_copies(typed)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [invoice_date" in plan
+
+
+def test_a_crowded_group_and_single_lines_are_grouped_alike(spark):
+    # Made-up lines: one group of 12,000 copies, half of them with a negative zero as price, and 50 single lines.
+    many = spark.range(12_000).selectExpr("'1' invoice", "CAST(NULL AS string) item", "IF(id % 2 = 0, 0D, -0D) price", "id + 5 row")
+    single = spark.range(50).selectExpr("CAST(id + 2 AS string) invoice", "'P' item", "1D price", "id row")
+    out = tx.group_copies(many.unionByName(single), ["invoice", "item", "price"], F.struct(F.count("*"), F.min("row")).alias("found"))
+    found = {r["invoice"]: tuple(r["found"]) for r in out.collect()}
+    assert out.count() == 51 and found["1"] == (12_000, 5) and found["51"] == (1, 49)
