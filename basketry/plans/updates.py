@@ -46,9 +46,9 @@ def _latest(spark: SparkSession, store: str) -> Row | None:
 
 
 def _stored_lines(spark: SparkSession, store: str) -> DataFrame:
-    """All stored lines with their ``line_hash``; a line that got an earlier position is there more than once."""
+    """All stored lines with their ``line_hash``; one that got an earlier position is there again, not ``is_new``."""
     fields = [TRANSACTIONS_SCHEMA[c] for c in LINE_COLUMNS]
-    schema = ", ".join(["line_hash bigint", *[f"{f.name} {f.dataType.simpleString()}" for f in fields]])
+    schema = ", ".join(["line_hash bigint", *[f"{f.name} {f.dataType.simpleString()}" for f in fields], "is_new boolean"])
     runs = [r.run for r in deliveries(spark, store).select("run").collect()]
     if not runs:
         return spark.createDataFrame([], schema)
@@ -56,7 +56,11 @@ def _stored_lines(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _flagged(lines: DataFrame) -> DataFrame:
-    return tx.add_line_flags(tx.remove_exact_copies(lines.select(*LINE_COLUMNS)))
+    """Transactions from stored lines.  Only those stored again have copies, so all others needn't move."""
+    again = materialize(lines.filter("not is_new").select("line_hash").distinct(), "lines-stored-again")
+    once = lines.join(again, "line_hash", "left_anti").select(*LINE_COLUMNS)
+    copies = lines.join(again, "line_hash", "left_semi").select(*LINE_COLUMNS)
+    return tx.add_line_flags(once.unionByName(tx.remove_exact_copies(copies)))
 
 
 def stored_transactions(spark: SparkSession, store: str) -> DataFrame:
@@ -73,21 +77,22 @@ def stored_table(spark: SparkSession, store: str, name: str) -> DataFrame:
 
 
 def missing_lines(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Delivered lines that the store lacks (``is_new``) or holds at a later position only.
+    """Lines of a delivery without copies that the store lacks (``is_new``) or holds at a later position only.
 
-    Stored lines are first cut to those with the hash of a delivered line, so
-    only about as many as the delivery has are compared column by column.
+    Only lines whose hash is on both sides are compared column by column; all others are new and needn't move.
     """
-    copies = stored.join(delivered.select("line_hash"), "line_hash", "left_semi")
-    both = delivered.withColumn("_stored", F.lit(False)).unionByName(copies.withColumn("_stored", F.lit(True)))
+    shared = materialize(delivered.select("line_hash").join(stored.select("line_hash"), "line_hash", "left_semi").distinct(), "shared-hashes")
+    known = stored.join(shared, "line_hash", "left_semi").drop("is_new").withColumn("_stored", F.lit(True))
+    both = delivered.join(shared, "line_hash", "left_semi").withColumn("_stored", F.lit(False)).unionByName(known)
     position = F.struct(*PROVENANCE_COLUMNS)
-    found = both.groupBy("line_hash", *TRANSACTION_COLUMNS).agg(
+    found = both.repartition("line_hash").groupBy("line_hash", *TRANSACTION_COLUMNS).agg(
         F.min(position).alias("_first"), F.min(F.when(F.col("_stored"), position)).alias("_known")
     )
     is_new = F.col("_known").isNull()
-    return found.filter(is_new | (F.col("_first") < F.col("_known"))).select(
+    moved = found.filter(is_new | (F.col("_first") < F.col("_known"))).select(
         "line_hash", *TRANSACTION_COLUMNS, *[F.col(f"_first.{c}").alias(c) for c in PROVENANCE_COLUMNS], is_new.alias("is_new")
     )
+    return delivered.join(shared, "line_hash", "left_anti").withColumn("is_new", F.lit(True)).unionByName(moved)
 
 
 def apply_delivery(spark: SparkSession, raw: DataFrame, store: str, snapshot: str | dt.date = DEFAULT_SNAPSHOT) -> DataFrame:
@@ -112,7 +117,7 @@ def apply_delivery(spark: SparkSession, raw: DataFrame, store: str, snapshot: st
         passed = stored.filter((F.col("invoice_date") >= between[0]) & (F.col("invoice_date") < between[1]))
         touched = touched.unionByName(passed.select("customer_id"))
     touched = materialize(touched.filter("customer_id is not null").distinct(), "touched-customers")
-    lines = stored.unionByName(missing.drop("is_new")).join(touched, "customer_id", "left_semi")
+    lines = stored.unionByName(missing).join(touched, "customer_id", "left_semi")
     features = customer_features(_flagged(lines), day)
     if latest:
         passed_days = (day - latest.snapshot).days
