@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,10 +124,9 @@ def group_copies(lines: DataFrame, columns: Sequence[str], copies: Column) -> Da
     spread_by = [c for c in columns if not isinstance(_dtype(lines, c), T.DoubleType)]
     bucketed = lines.withColumn("_bucket", F.pmod(F.hash(*spread_by), F.lit(BUCKETS)))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_lines"))
-    # The window holds one row per bucket, and at most BUCKETS / CROWDED of them stay.
-    average = F.sum("_lines").over(Window.partitionBy(F.lit(0))) / BUCKETS
-    limit = F.greatest(F.lit(CROWDED_LINES), CROWDED * average)
-    crowded = F.broadcast(sizes.withColumn("_limit", limit).filter("_lines >= _limit").select("_bucket"))
+    average = sizes.agg(F.sum("_lines") / BUCKETS).scalar()
+    # At most BUCKETS / CROWDED rows.
+    crowded = F.broadcast(sizes.filter(F.col("_lines") >= F.greatest(F.lit(CROWDED_LINES), CROWDED * average)).select("_bucket"))
     few = bucketed.join(crowded, "_bucket", "left_anti").repartition(*spread_by)
     many = bucketed.join(crowded, "_bucket", "left_semi")
     return few.groupBy(*columns).agg(copies).unionByName(many.groupBy(*columns).agg(copies))
