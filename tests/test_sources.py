@@ -5,13 +5,14 @@ import tracemalloc
 import zipfile
 
 import pytest
+from pyspark.sql.types import LongType
 
 from basketry import ContractError
 from basketry.sources.csv_catalog import catalog_rows, load_catalog
 from basketry.sources.text_fields import MISSING_WORDS
 from basketry.sources.parquet import read_back, write_table
 from basketry.sources.retail_csv import read_retail_csv
-from basketry.sources.workbook import _rows, _shared_strings, read_workbooks
+from basketry.sources.workbook import _rows, _shared_strings, decode_sheet, read_workbooks, split_sheets
 from lines import day, transactions
 
 
@@ -192,6 +193,26 @@ def test_workbook_headers_are_mapped_and_checked(spark, scratch):
             read(bad)
 
 
+def test_workbooks_are_read_in_place_not_loaded_whole(spark, scratch):
+    _workbook(os.path.join(scratch, "a book.xlsx"), {"Year 1": '<row r="2"><c r="C2"><v>6</v></c></row>', "Year 2": '<row r="2"><c r="C2"><v>7</v></c></row>'})
+    # Spark now refuses to load any file of more than 10 bytes.
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "10")
+    try:
+        found = [(r.source_file, r.sheet_name, r.quantity) for r in read_workbooks(spark, scratch).collect()]
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert sorted(found) == [("a book.xlsx", "Year 1", 6), ("a book.xlsx", "Year 2", 7)]
+
+
+def test_loaded_workbooks_split_into_their_sheets(scratch):
+    path = os.path.join(scratch, "book.xlsx")
+    _workbook(path, {"Year 1": '<row r="2"><c r="C2"><v>6</v></c></row>', "Year 2": '<row r="2"><c r="C2"><v>7</v></c></row>'})
+    with open(path, "rb") as fh:
+        sheets = dict(split_sheets(fh.read()))
+    found = [batch["quantity"] for i, sheet in sheets.items() for batch in decode_sheet(sheet, "book.xlsx", i, {"quantity": LongType()})]
+    assert found == [[6], [7]] and dict(split_sheets(path)) == {0: None, 1: None}
+
+
 def test_workbook_fraction_in_a_whole_number_column_fails(spark, scratch):
     _workbook(os.path.join(scratch, "book.xlsx"), {"S": '<row r="2"><c r="C2"><v>2.5</v></c></row>'})
     with pytest.raises(Exception, match="2.5 is not a whole number"):
