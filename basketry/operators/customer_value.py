@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.features import counted_purchases
-from basketry.operators.returns import takes_part
+from basketry.operators.returns import mark_returned, takes_part
 from basketry.schemas import FEATURE_INPUT_COLUMNS, PROVENANCE_COLUMNS
 from basketry.session import materialize
 
@@ -67,13 +67,13 @@ def customer_value_forecast(transactions: DataFrame, evaluated: str = EVALUATED_
     before each cutoff only, so no forecast knows of later ones.
     """
     needed = [*FEATURE_INPUT_COLUMNS, *PROVENANCE_COLUMNS]
-    lines = materialize(transactions.filter(takes_part()).select(*needed), "transactions")
+    lines = mark_returned(transactions.filter(takes_part()).select(*needed))
     end = dt.date.fromisoformat(evaluated) + dt.timedelta(PERIOD_DAYS)
     later = counted_purchases(lines, end).filter(F.col("invoice_date") >= F.lit(evaluated).cast("timestamp_ntz"))
     actual = later.groupBy("customer_id").agg(_total("effective_line_total").cast("double").alias("actual_spend"))
 
     def forecast(cutoff: str) -> DataFrame:
-        own = expected_spend(materialize(counted_purchases(lines, cutoff), "purchases"), cutoff)
+        own = expected_spend(counted_purchases(lines, cutoff), cutoff)
         return own.withColumn("cutoff_date", F.lit(cutoff).cast("date"))
 
     tested = forecast(evaluated).join(actual, "customer_id", "left").withColumn("actual_spend", F.coalesce("actual_spend", F.lit(0.0)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import midnight
 from basketry.operators.contracts import require_columns
-from basketry.operators.returns import net_returns, takes_part
+from basketry.operators.returns import RETURNED, net_returns, takes_part
 from basketry.schemas import FEATURE_COLUMNS, FEATURE_INPUT_COLUMNS, PROVENANCE_COLUMNS
 
 DEFAULT_SNAPSHOT = "2011-12-10"
@@ -32,7 +32,7 @@ def counted_purchases(
     require_columns(transactions, FEATURE_INPUT_COLUMNS, "customer features")
     # Netting materializes its input, so keep only the lines and columns it needs:
     # other lines always end with nothing left, and long text would only widen the scan.
-    needed = [*FEATURE_INPUT_COLUMNS, *[c for c in PROVENANCE_COLUMNS if c in transactions.columns], *more]
+    needed = [*FEATURE_INPUT_COLUMNS, *[c for c in (*PROVENANCE_COLUMNS, RETURNED) if c in transactions.columns], *more]
     history = history_before(transactions, snapshot).filter(takes_part()).select(*needed)
     return net_returns(history, num_chunks=num_chunks).filter(F.col("effective_quantity") > 0)
 

@@ -30,6 +30,8 @@ from basketry.schemas import PROVENANCE_COLUMNS
 from basketry.session import materialize
 
 MATCH_KEYS = ("customer_id", "stock_code", "_price_key")
+#: Marks lines whose key has a return.
+RETURNED = "_returned"
 #: Into how many independent parts the open units of a key that crosses chunks are cut.
 LEVEL_BANDS = 64
 #: Unpaired purchases handed back to Spark at once.
@@ -43,6 +45,21 @@ def takes_part(customer_id: str = "customer_id") -> "F.Column":
     return purchase | is_return
 
 
+def mark_returned(lines: DataFrame) -> DataFrame:
+    """Store the lines with a mark on purchases and returns whose key has any return.
+
+    ``net_returns`` then nets any part of them, such as those before a date, without looking for returns again.
+    """
+    # Keys are compared by hash: one that equals another's by chance only has its lines scanned too.
+    # Adding 0.0 gives -0.0 the hash of 0.0.
+    keyed = lines.withColumn("_key", F.xxhash64("customer_id", "stock_code", price_key("line_total", "quantity") + F.lit(0.0)))
+    part = takes_part()
+    returned = keyed.filter(part & (F.col("quantity") < 0)).select("_key").distinct().withColumn(RETURNED, F.lit(True))
+    # Stored after the join, so that all lines move once for every use.
+    found = part & F.col(RETURNED).isNotNull()
+    return materialize(keyed.join(returned, "_key", "left").select(*lines.columns, found.alias(RETURNED)), "lines")
+
+
 def net_returns(
     lines: DataFrame,
     order_columns: Sequence[str] = PROVENANCE_COLUMNS,
@@ -55,18 +72,13 @@ def net_returns(
     returns whose line total is unknown, keep 0.
 
     Most keys have no return, so their purchases keep all units; only lines of the others are scanned.
+    To net several parts of the same lines, mark them first (``mark_returned``).
     """
-    # Keys are compared by hash: one that equals another's by chance only has its lines scanned too.
-    # Adding 0.0 gives -0.0 the hash of 0.0.
-    keyed = lines.withColumn("_key", F.xxhash64("customer_id", "stock_code", price_key("line_total", "quantity") + F.lit(0.0)))
-    part = takes_part()
-    returned = keyed.filter(part & (F.col("quantity") < 0)).select("_key").distinct().withColumn("_returned", F.lit(True))
-    # Stored after the join, so that all lines move once for both uses below.
-    found = part & F.col("_returned").isNotNull()
-    keyed = materialize(keyed.join(returned, "_key", "left").select(*lines.columns, found.alias("_returned")), "lines")
-    scanned = scan_returns(keyed.filter("_returned").select(*lines.columns), order_columns, num_chunks)
+    marked = lines if RETURNED in lines.columns else mark_returned(lines)
+    columns = [c for c in lines.columns if c != RETURNED]
+    scanned = scan_returns(marked.filter(RETURNED).select(*columns), order_columns, num_chunks)
     bought = F.when(F.coalesce("is_valid_purchase", F.lit(False)), F.col("quantity")).otherwise(0).cast("bigint")
-    others = keyed.filter(~F.col("_returned")).select(*lines.columns, bought.alias("effective_quantity"))
+    others = marked.filter(~F.col(RETURNED)).select(*columns, bought.alias("effective_quantity"))
     eff_total = F.when(
         F.col("effective_quantity") > 0,
         F.col("line_total") * F.col("effective_quantity") / F.col("quantity"),

@@ -37,6 +37,22 @@ def test_full_partial_and_future(spark):
     assert effective(spark, partial) == [6, 0]
 
 
+def test_marked_lines_are_stored_once_for_every_part(spark, monkeypatch):
+    # Made-up lines: P1 is returned on two days, P2 never.
+    lines = transactions(spark, [
+        ("1", day("2021-01-01"), "P1", 5, 10.0), ("2", day("2021-01-02"), "P2", 4, 8.0), ("C3", day("2021-01-03"), "P1", -2, -4.0),
+        ("4", day("2021-01-04"), "P1", 1, 2.0), ("C5", day("2021-01-05"), "P1", -3, -6.0),
+    ])
+    stored, store = [], returns.materialize
+    monkeypatch.setattr(returns, "materialize", lambda df, name: stored.append(name) or store(df, name))
+    marked = returns.mark_returned(lines)
+    for days, expected in {2: [5, 4], 3: [3, 4, 0], 4: [3, 4, 0, 1], 5: [1, 4, 0, 0, 0]}.items():
+        out = net_returns(marked.filter(f"day(invoice_date) <= {days}"))
+        assert [r["effective_quantity"] for r in out.orderBy("sheet_row").collect()] == expected
+        assert out.columns == [*lines.columns, "effective_quantity", "effective_line_total"]
+    assert stored == ["lines"]
+
+
 def test_tied_timestamps_follow_source_order(spark):
     t = day("2021-01-01")
     assert effective(spark, [("C1", t, "P1", -2, -4.0), ("1", t, "P1", 5, 10.0)]) == [0, 5]
