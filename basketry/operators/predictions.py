@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketry.functions import midnight, nan_to_null, whole_number_text
 from basketry.operators.activity import HORIZON_DAYS, LOOKBACK_DAYS, cutoff_frame, inactivity_labels
 from basketry.operators.contracts import require_references
-from basketry.operators.returns import net_returns, takes_part
+from basketry.operators.returns import mark_returned, net_returns, takes_part
 from basketry.operators.transactions import raw_purchase_filter
 from basketry.session import materialize
 
@@ -172,7 +172,7 @@ def weekly_sales_forecast(transactions: DataFrame, weeks: int = 8) -> DataFrame:
     """
     needed = ["customer_id", "stock_code", "invoice_date", "quantity", "line_total", "is_valid_purchase",
               "source_file", "sheet_name", "sheet_row"]
-    lines = materialize(transactions.select(*needed), "sales-lines")
+    lines = mark_returned(transactions.select(*needed))
     latest = lines.agg(F.max("invoice_date")).first()[0]
     if latest is None:
         return lines.sparkSession.createDataFrame([], "week_start date, actual_net_sales double, forecast_net_sales double")
