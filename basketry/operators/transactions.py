@@ -124,12 +124,13 @@ def group_copies(lines: DataFrame, columns: Sequence[str], copies: Column) -> Da
     spread_by = [c for c in columns if not isinstance(_dtype(lines, c), T.DoubleType)]
     bucketed = lines.withColumn("_bucket", F.pmod(F.hash(*spread_by), F.lit(BUCKETS)))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_lines"))
-    average = sizes.agg(F.sum("_lines") / BUCKETS).scalar()
-    # At most BUCKETS / CROWDED rows.
-    crowded = F.broadcast(sizes.filter(F.col("_lines") >= F.greatest(F.lit(CROWDED_LINES), CROWDED * average)).select("_bucket"))
-    few = bucketed.join(crowded, "_bucket", "left_anti").repartition(*spread_by)
-    many = bucketed.join(crowded, "_bucket", "left_semi")
-    return few.groupBy(*columns).agg(copies).unionByName(many.groupBy(*columns).agg(copies))
+    # Counted once, because every further use would read all lines again.  At most BUCKETS numbers come back.
+    large = F.collect_list(F.when(F.col("_lines") >= CROWDED_LINES, F.struct("_bucket", "_lines")))
+    total, large = sizes.agg(F.sum("_lines"), large).first()
+    crowded = [bucket for bucket, size in large if size >= CROWDED * total / BUCKETS]
+    is_crowded = F.col("_bucket").isin(crowded)
+    few = bucketed.filter(~is_crowded).repartition(*spread_by).groupBy(*columns).agg(copies)
+    return few.unionByName(bucketed.filter(is_crowded).groupBy(*columns).agg(copies)) if crowded else few
 
 
 def remove_exact_copies(typed: DataFrame) -> DataFrame:

@@ -111,6 +111,13 @@ def test_lines_move_before_their_copies_are_grouped(spark):
     assert "RepartitionByExpression [invoice_date" in plan
 
 
+def test_lines_without_crowded_buckets_are_read_once_for_grouping(spark):
+    lines = spark.range(50).selectExpr("CAST(id % 40 AS string) invoice")
+    out = tx.group_copies(lines, ["invoice"], F.count("*").alias("copies"))
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert out.count() == 40 and out.filter("copies = 2").count() == 10
+
+
 def test_a_crowded_group_and_single_lines_are_grouped_alike(spark):
     # Made-up lines: one group of 12,000 copies, half of them with a negative zero as price, and 50 single lines.
     many = spark.range(12_000).selectExpr("'1' invoice", "CAST(NULL AS string) item", "IF(id % 2 = 0, 0D, -0D) price", "id + 5 row")
