@@ -26,6 +26,8 @@ from basketry.schemas import (
 
 TEXT_COLUMNS = ("invoice_id", "stock_code", "description", "country")
 FLAG_NAMES = ("is_cancellation", "line_total", "is_valid_purchase")
+#: Columns that all lines of an invoice share, raw or renamed.
+INVOICE_COLUMNS = ("invoice_date", "invoice", "invoice_id")
 #: Into how many buckets lines are counted to find groups with very many copies.
 BUCKETS = 1 << 16
 #: A bucket is crowded if it holds this many times the average, and at least so many lines.
@@ -118,10 +120,12 @@ def group_copies(lines: DataFrame, columns: Sequence[str], copies: Column) -> Da
 
     Most lines have few copies or none, so grouping them before they move would only fill memory and
     spill: they move first.  Only lines in crowded buckets, where one group may hold a large share of all
-    lines, are grouped in every task before they move.
+    lines, are grouped in every task before they move.  An invoice's lines move together, because their common
+    values then lie side by side and compress well.
     """
-    # Grouping takes -0.0 for 0.0, but hashing doesn't, so lines are spread by the other columns.
-    spread_by = [c for c in columns if not isinstance(_dtype(lines, c), T.DoubleType)]
+    # Grouping takes -0.0 for 0.0, but hashing doesn't, so lines are never spread by doubles.
+    hashable = [c for c in columns if not isinstance(_dtype(lines, c), T.DoubleType)]
+    spread_by = [c for c in hashable if c in INVOICE_COLUMNS] or hashable
     bucketed = lines.withColumn("_bucket", F.pmod(F.hash(*spread_by), F.lit(BUCKETS)))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_lines"))
     # Counted once, because every further use would read all lines again.  At most BUCKETS numbers come back.

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,6 +112,21 @@ def test_lines_move_before_their_copies_are_grouped(spark):
     assert "RepartitionByExpression [invoice_date" in plan
 
 
+def test_lines_of_an_invoice_move_together(spark):
+    lines = spark.range(400).selectExpr("CAST(id % 20 AS string) invoice", "CAST(id AS string) item")
+    out = tx.group_copies(lines, ["invoice", "item"], F.count("*").alias("copies"))
+    assert re.search(r"RepartitionByExpression \[invoice#\d+\]", out._jdf.queryExecution().optimizedPlan().toString())
+    assert out.count() == 400
+
+
+def test_lines_without_an_invoice_are_spread_by_their_other_columns(spark):
+    # Made-up lines: 12,000 different ones and their copies, all without an invoice number.
+    lines = spark.range(24_000).selectExpr("CAST(NULL AS string) invoice", "CAST(id % 12000 AS string) item")
+    out = tx.group_copies(lines, ["invoice", "item"], F.count("*").alias("copies"))
+    assert out.filter("copies = 2").count() == out.count() == 12_000
+    assert "Repartition" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_lines_without_crowded_buckets_are_read_once_for_grouping(spark):
     lines = spark.range(50).selectExpr("CAST(id % 40 AS string) invoice")
     out = tx.group_copies(lines, ["invoice"], F.count("*").alias("copies"))
