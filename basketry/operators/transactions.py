@@ -9,6 +9,8 @@ along and give the source order that decides which copy survives.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,29 +117,55 @@ def line_hash(typed: DataFrame) -> Column:
     return F.xxhash64(*[F.col(c) + F.lit(0.0) if isinstance(typed.schema[c].dataType, T.DoubleType) else F.col(c) for c in business])
 
 
-def group_copies(lines: DataFrame, columns: Sequence[str], copies: Column) -> DataFrame:
+def _spread_by(lines: DataFrame, columns: Sequence[str]) -> list[str]:
+    """By which of ``columns`` lines move to be grouped: those that all lines of an invoice share, if there are any."""
+    # Grouping takes -0.0 for 0.0, but hashing doesn't, so lines are never spread by doubles.
+    hashable = [c for c in columns if not isinstance(_dtype(lines, c), T.DoubleType)]
+    return [c for c in hashable if c in INVOICE_COLUMNS] or hashable
+
+
+def _bucket(spread_by: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*spread_by), F.lit(BUCKETS)).alias("_bucket")
+
+
+def count_lines(lines: DataFrame, columns: Sequence[str], failed: Column | None = None) -> tuple[int, int, list[int]]:
+    """In one pass: how many lines there are, how many of them ``failed``, and the crowded buckets of ``group_copies``."""
+    sizes = lines.groupBy(_bucket(_spread_by(lines, columns))).agg(
+        F.count(F.lit(1)).alias("_lines"), F.count_if(F.lit(False) if failed is None else failed).alias("_failed")
+    )
+    # At most BUCKETS numbers come back.
+    large = F.collect_list(F.when(F.col("_lines") >= CROWDED_LINES, F.struct("_bucket", "_lines")))
+    total, failures, large = sizes.agg(F.sum("_lines"), F.sum("_failed"), large).first()
+    return total or 0, failures or 0, [bucket for bucket, size in large if size >= CROWDED * total / BUCKETS]
+
+
+def group_copies(lines: DataFrame, columns: Sequence[str], copies: Column, crowded: Sequence[int] | None = None) -> DataFrame:
     """One row per distinct combination of ``columns`` with the aggregate ``copies``, as ``groupBy`` gives it.
 
     Most lines have few copies or none, so grouping them before they move would only fill memory and
     spill: they move first.  Only lines in crowded buckets, where one group may hold a large share of all
     lines, are grouped in every task before they move.  An invoice's lines move together, because their common
-    values then lie side by side and compress well.
+    values then lie side by side and compress well.  ``crowded`` buckets are counted here unless they are known
+    from ``count_lines``.
     """
-    # Grouping takes -0.0 for 0.0, but hashing doesn't, so lines are never spread by doubles.
-    hashable = [c for c in columns if not isinstance(_dtype(lines, c), T.DoubleType)]
-    spread_by = [c for c in hashable if c in INVOICE_COLUMNS] or hashable
-    bucketed = lines.withColumn("_bucket", F.pmod(F.hash(*spread_by), F.lit(BUCKETS)))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_lines"))
-    # Counted once, because every further use would read all lines again.  At most BUCKETS numbers come back.
-    large = F.collect_list(F.when(F.col("_lines") >= CROWDED_LINES, F.struct("_bucket", "_lines")))
-    total, large = sizes.agg(F.sum("_lines"), large).first()
-    crowded = [bucket for bucket, size in large if size >= CROWDED * total / BUCKETS]
+    spread_by = _spread_by(lines, columns)
+    if crowded is None:
+        crowded = count_lines(lines, columns)[2]
+    bucketed = lines.withColumn("_bucket", _bucket(spread_by))
     is_crowded = F.col("_bucket").isin(crowded)
     few = bucketed.filter(~is_crowded).repartition(*spread_by).groupBy(*columns).agg(copies)
     return few.unionByName(bucketed.filter(is_crowded).groupBy(*columns).agg(copies)) if crowded else few
 
 
-def remove_exact_copies(typed: DataFrame) -> DataFrame:
+def _in_time(typed: DataFrame) -> list[str]:
+    """The business columns in the order in which copies are grouped.
+
+    Spark sorts for this by the columns in their order.  Times settle most comparisons on a fixed-width prefix.
+    """
+    return sorted([c for c in TRANSACTION_COLUMNS if c in typed.columns], key=lambda c: c != "invoice_date")
+
+
+def remove_exact_copies(typed: DataFrame, crowded: Sequence[int] | None = None) -> DataFrame:
     """Keep one line per distinct combination of the business columns.
 
     Nulls compare equal and text compares exactly.  The survivor is the copy
@@ -148,14 +176,26 @@ def remove_exact_copies(typed: DataFrame) -> DataFrame:
     if not provenance:
         return typed.dropDuplicates(business)
     first = F.min(F.struct(*[F.col(c) for c in provenance])).alias("_first")
-    # Spark sorts for this by the columns in their order.  Times settle most comparisons on a fixed-width prefix.
-    in_time = sorted(business, key=lambda c: c != "invoice_date")
-    grouped = group_copies(typed, in_time, first)
+    grouped = group_copies(typed, _in_time(typed), first, crowded)
     return grouped.select(
         *[F.col(c) for c in business], *[F.col(f"_first.{c}").alias(c) for c in provenance]
     ).select(*typed.columns)
 
 
+def distinct_lines(renamed: DataFrame) -> tuple[DataFrame, int]:
+    """Renamed lines cast strictly and without exact copies, and how many there were with these.
+
+    The lines are those of ``cast_retail_types`` and ``remove_exact_copies``, but are read once instead of twice
+    before they move: the same pass counts them, failed casts and crowded buckets.
+    """
+    failed = reduce(or_, [bad for _, bad in _typed_columns(renamed).values()])
+    typed = cast_retail_types(renamed.withColumn("_failed", failed), validate=False)
+    total, failures, crowded = count_lines(typed, _in_time(typed), F.col("_failed"))
+    if failures:
+        cast_retail_types(renamed)  # fails and names the columns
+    return remove_exact_copies(typed.drop("_failed"), crowded), total
+
+
 def add_line_flags(typed: DataFrame) -> DataFrame:
     """Add ``is_cancellation``, ``line_total`` and ``is_valid_purchase`` after the business columns."""
     cancel = cancellation_flag("invoice_id")

@@ -105,18 +105,19 @@ def apply_delivery(spark: SparkSession, raw: DataFrame, store: str, snapshot: st
     day = dt.date.fromisoformat(str(snapshot))
     latest = _latest(spark, store)
     run = f"runs/{uuid.uuid4().hex}"
-    delivered = tx.remove_exact_copies(tx.cast_retail_types(tx.rename_retail_columns(raw)).select(*LINE_COLUMNS))
+    delivered, received = tx.distinct_lines(tx.rename_retail_columns(raw).select(*LINE_COLUMNS))
     delivered = materialize(delivered.withColumn("line_hash", tx.line_hash(delivered)), "delivered-lines")
     stored = _stored_lines(spark, store)
     write_table(missing_lines(stored, delivered), f"{store}/{run}/lines")
     missing = read_back(spark, f"{store}/{run}/lines")
 
-    touched = missing.select("customer_id")
+    # New lines are counted per customer on the way, those without one too; null joins nothing below.
+    touched = missing.select("customer_id", "is_new")
     if latest:
         between = [midnight(d) for d in sorted((latest.snapshot, day))]
         passed = stored.filter((F.col("invoice_date") >= between[0]) & (F.col("invoice_date") < between[1]))
-        touched = touched.unionByName(passed.select("customer_id"))
-    touched = materialize(touched.filter("customer_id is not null").distinct(), "touched-customers")
+        touched = touched.unionByName(passed.select("customer_id", F.lit(False).alias("is_new")))
+    touched = materialize(touched.groupBy("customer_id").agg(F.count_if("is_new").alias("new_lines")), "touched-customers")
     lines = stored.unionByName(missing).join(touched, "customer_id", "left_semi")
     features = customer_features(_flagged(lines), day)
     if latest:
@@ -131,7 +132,7 @@ def apply_delivery(spark: SparkSession, raw: DataFrame, store: str, snapshot: st
     features = read_back(spark, f"{store}/{run}/customer_features", FEATURE_COLUMNS)
     build_scoring_tables(spark, features, f"{store}/{run}/customer_scoring", f"{store}/{run}/segment_summary")
 
-    received, new = raw.count(), missing.filter("is_new").count()
+    new = touched.agg(F.sum("new_lines")).first()[0] or 0
     row = (latest.number + 1 if latest else 1, run, day, received, new, received - new)
     spark.createDataFrame([row], _LOG).coalesce(1).write.mode("append").parquet(f"{store}/deliveries")
     return stored_table(spark, store, "customer_scoring").select(*SCORED_COLUMNS)

@@ -105,6 +105,16 @@ def test_copies_are_grouped_in_time_order_without_a_hash(spark):
     assert "Aggregate [invoice_date" in plan and "xxhash64" not in plan
 
 
+def test_distinct_lines_are_typed_lines_without_copies(spark):
+    lines = tx.rename_retail_columns(raw(spark, [line(row=3), line(row=2), line(row=4, desc=None, customer=None, when=None)]))
+    found, total = tx.distinct_lines(lines)
+    assert total == 3 and tx.distinct_lines(lines.limit(0))[1] == 0
+    assert found.schema == tx.cast_retail_types(lines).schema
+    assert sorted(found.collect(), key=str) == sorted(tx.remove_exact_copies(tx.cast_retail_types(lines)).collect(), key=str)
+    with pytest.raises(ContractError, match="customer_id': 1"):
+        tx.distinct_lines(tx.rename_retail_columns(raw(spark, [line(), line(customer=456.5)])))
+
+
 def test_lines_move_before_their_copies_are_grouped(spark):
     # The grouping before a move holds all lines of a task in memory; only crowded buckets may need it.
     typed = tx.cast_retail_types(tx.rename_retail_columns(raw(spark, [line(row=3), line(row=2)])), validate=False)

@@ -63,3 +63,18 @@ def test_a_failing_delivery_changes_nothing(spark, scratch):
         apply_delivery(spark, spark.createDataFrame(fractional, RAW_COLUMNS), store, "2021-07-01")
     assert stored_table(spark, store, "customer_scoring").collect() == before
     assert deliveries(spark, store).count() == 1
+
+
+def test_delivered_lines_are_read_once_to_count_and_once_to_store_them(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = made_up_lines(40, seed=6)
+    begin_store(spark, f"{scratch}/store")
+    apply_delivery(spark, spark.createDataFrame(lines, RAW_COLUMNS).mapInArrow(counted, RAW_COLUMNS), f"{scratch}/store", "2021-07-01")
+    assert read.value == 2 * len(lines)
+    assert deliveries(spark, f"{scratch}/store").first().received_lines == len(lines)
