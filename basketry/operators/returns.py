Store lines of returned products apart for segment migration

Symptom: segment_migration nets returns at two snapshots. Each time it read all purchases and returns twice, only to pick the few whose product was ever returned.
Evidence: 5,320,853 rows were read for 569,794 lines; 63,366 of 462,653 purchases and returns needed netting.
Fix: these lines are stored once more on their own, and both snapshots pick them from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1803 -> 1502 s, shuffle 8.66 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 3.70 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 604 -> 636 MB; at 6 GB of input CPU 8289 -> 8618 s, shuffle 59.87 -> 59.85 GB, spill 6.56 -> 6.56 GB, read 53.77 -> 37.54 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1480 -> 1601 s, shuffle 6.03 -> 8.55 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 4.76 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 634 -> 604 MB.

@@ -60,6 +60,19 @@ def mark_returned(lines: DataFrame) -> DataFrame:
     return materialize(keyed.join(returned, "_key", "left").select(*lines.columns, found.alias(RETURNED)), "lines")
 
 
+def store_returned_apart(marked: DataFrame) -> DataFrame:
+    """Marked lines, with those of returned keys stored once more, apart from all others.
+
+    This pays if several parts are netted: each netting reads the lines of returned keys twice, to find
+    the edges of their ranges and to spread them, and these are few.
+    """
+    columns = [c for c in marked.columns if c != RETURNED]
+    returned = materialize(marked.filter(RETURNED).select(*columns), "returned-lines")
+    others = marked.filter(~F.col(RETURNED)).select(*columns)
+    # The marks are constants, so a filter by them leaves out one of the tables.
+    return returned.withColumn(RETURNED, F.lit(True)).unionByName(others.withColumn(RETURNED, F.lit(False)))
+
+
 def net_returns(
     lines: DataFrame,
     order_columns: Sequence[str] = PROVENANCE_COLUMNS,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import contracts, customer_reports as reports
 from basketry.operators.features import DEFAULT_SNAPSHOT, counted_purchases, customer_features, features_of
-from basketry.operators.returns import mark_returned, net_returns, takes_part
+from basketry.operators.returns import mark_returned, net_returns, store_returned_apart, takes_part
 from basketry.operators.segments import score_customers
 from basketry.operators.segments import metric_scores, segment_actions as _actions
 from basketry.operators.transactions import prepare_transactions
@@ -185,7 +185,7 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_migration(spark: SparkSession, tables_dir: str, earlier: str = "2011-09-10", later: str = "2011-12-10") -> DataFrame:
     """Customers who moved between segments from one snapshot to a later one, with their spend at both."""
     needed = [*FEATURE_INPUT_COLUMNS, *PROVENANCE_COLUMNS]
-    lines = mark_returned(prepared_transactions(spark, tables_dir).filter(takes_part()).select(*needed))
+    lines = store_returned_apart(mark_returned(prepared_transactions(spark, tables_dir).filter(takes_part()).select(*needed)))
     scored = [materialize(score_customers(materialize(customer_features(lines, s), "features")), "scored") for s in (earlier, later)]
     return reports.segment_migration(*scored)
 

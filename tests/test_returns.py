@@ -53,6 +53,20 @@ def test_marked_lines_are_stored_once_for_every_part(spark, monkeypatch):
     assert stored == ["lines"]
 
 
+def test_lines_of_returned_keys_are_read_apart_from_others(spark):
+    # Made-up lines: only P1 is returned; one purchase has no product, one line no customer, one no date.
+    marked = returns.mark_returned(transactions(spark, [
+        ("1", day("2021-01-01"), "P1", 5, 10.0), ("2", day("2021-01-02"), "P2", 4, 8.0), ("C3", day("2021-01-03"), "P1", -2, -4.0),
+        ("4", day("2021-01-04"), None, 3, 6.0), ("5", day("2021-01-05"), "P1", 1, 2.0, None), ("6", None, "P1", 1, 2.0),
+    ]))
+    apart = returns.store_returned_apart(marked)
+    assert apart.columns == marked.columns and sorted(apart.collect(), key=str) == sorted(marked.collect(), key=str)
+    assert not set(apart.filter(returns.RETURNED).inputFiles()) & set(marked.inputFiles())
+    for part in ("day(invoice_date) <= 2", "day(invoice_date) <= 5", "true"):
+        expected, found = (sorted(net_returns(lines.filter(part)).collect(), key=str) for lines in (marked, apart))
+        assert found == expected
+
+
 def test_tied_timestamps_follow_source_order(spark):
     t = day("2021-01-01")
     assert effective(spark, [("C1", t, "P1", -2, -4.0), ("1", t, "P1", 5, 10.0)]) == [0, 5]
