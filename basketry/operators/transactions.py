@@ -214,13 +214,9 @@ def add_line_flags(typed: DataFrame) -> DataFrame:
 
 def prepare_transactions(raw: DataFrame, validate: bool = True) -> DataFrame:
     """Rename, cast, deduplicate and flag raw retail lines, in that order."""
-    return (
-        raw.transform(lambda d: rename_retail_columns(d, validate))
-
-        .transform(lambda d: cast_retail_types(d, validate))
-        .transform(remove_exact_copies)
-        .transform(add_line_flags)
-    )
+    renamed = rename_retail_columns(raw, validate)
+    lines = distinct_lines(renamed)[0] if validate else remove_exact_copies(cast_retail_types(renamed, validate))
+    return add_line_flags(lines)
 
 
 def raw_purchase_filter() -> Column:

@@ -83,6 +83,20 @@ def test_prepare_chain(spark):
     assert sorted(r["line_total"] for r in df.collect()) == [-5.0, 20.0]
 
 
+def test_raw_lines_are_read_once_before_they_are_prepared(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = raw(spark, [line(), line(row=3), line(row=4, desc=None, customer=None)]).mapInArrow(counted, RAW_COLUMNS)
+    prepared = tx.prepare_transactions(lines)
+    assert read.value == 3
+    assert sorted(r["sheet_row"] for r in prepared.collect()) == [2, 4]
+
+
 def test_raw_lines_stored_as_text_are_cast_strictly(spark, scratch):
     from basketry.sources.tables import read_retail_lines
 
